@@ -141,7 +141,7 @@ def zero_fill(hourly: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES
 
 
 def series_summary(
-    lines: DataFrame,
+    lines: DataFrame | None,
     hourly: DataFrame,
     windows: DataFrame | None,
     params: PlanParams | None,
@@ -150,18 +150,24 @@ def series_summary(
     """One row per series with a line: totals, peak over the zero-filled hours, SKU, resources.
 
     The windows come from ``params`` (one window for all) or from a
-    ``windows`` table keyed like the series.
+    ``windows`` table holding ``window_start``, ``n_hours`` and
+    ``block_size`` keyed by some of the series keys (a request, a month).
+    Without ``lines`` the resource ids are left empty.
     """
     totals = series_totals(hourly, keys)
     if params is not None:
         totals = with_window(totals, params)
     else:
-        totals = totals.join(windows, list(keys), "inner")
-    summary = totals.join(series_resources(lines, keys), list(keys), "left")
+        on = [c for c in windows.columns if c in keys]
+        totals = totals.join(windows.select(*on, *WINDOW_COLUMNS), on, "inner")
+    if lines is not None:
+        totals = totals.join(series_resources(lines, keys), list(keys), "left")
+    else:
+        totals = totals.withColumn("resource_ids", F.lit(None).cast("array<string>"))
     peak = F.when(F.col("busy_hours") < F.col("n_hours"), F.greatest(F.col("peak_busy"), F.lit(0.0))).otherwise(
         F.col("peak_busy")
     )
-    return summary.select(
+    return totals.select(
         *keys,
         *WINDOW_COLUMNS,
         "total_usage",

@@ -15,7 +15,19 @@ from capacity_planner.operators.series import (
     series_summary,
     zero_fill,
 )
-from capacity_planner.operators.sizing import AS_WRITTEN, DOCUMENTED, recommend
+from capacity_planner.operators import costing
+from capacity_planner.operators.sizing import (
+    AS_WRITTEN,
+    DOCUMENTED,
+    breakeven_rank,
+    levels_at_ranks,
+    rank_hours,
+    recommend,
+)
+from capacity_planner.operators.sizing import blocks as blocks_of
+from capacity_planner.operators.sizing import breakeven_levels as size_rows
+from capacity_planner.operators.sizing import series_offers as attach_offers
+from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
 from capacity_planner.params import PlanParams, STANDARD_PLAN
 from capacity_planner.plans import inputs
 from capacity_planner.sources.offers_table import read_offers
@@ -83,9 +95,6 @@ def recommend_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_for_account(usage, offers, params, AS_WRITTEN)
 
 
-ACCOUNT_SERIES = ["line_item_usage_account_id", *SERIES]
-
-
 def recommend_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations for every account at once over the standard window."""
     usage = inputs.sizing_usage(spark, tables_dir)
@@ -106,3 +115,82 @@ def recommend_pooled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
     offers = inputs.stored_offers(spark, tables_dir)
     params = PlanParams(start=STANDARD_PLAN.start, end=STANDARD_PLAN.end, block_size=STANDARD_PLAN.block_size)
     return recommend_for_account(usage, offers, params)
+
+
+# ---------------------------------------------------------------------------
+# Series-offer views of the standard sizing run.
+
+def _sized_standard(spark: SparkSession, tables_dir: str):
+    s = standard_series(spark, tables_dir)
+    joined = attach_offers(s.summary, inputs.offers(spark, tables_dir))
+    ranked = rank_hours(s.filled)
+    return s, size_rows(joined, ranked), ranked
+
+
+def breakeven_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and offer of its SKU: the breakeven level and whole blocks."""
+    _, sized, _ = _sized_standard(spark, tables_dir)
+    return sized.where(F.col("o_sku").isNotNull()).select(
+        *SERIES,
+        F.col("o_leaseterm").alias("leaseterm"),
+        F.col("o_purchaseoption").alias("purchaseoption"),
+        F.col("o_breakevenpercentage").alias("breakevenpercentage"),
+        "level",
+        "blocks",
+    )
+
+
+def series_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usage series with the offers of its SKU; series without offers keep one row."""
+    s = standard_series(spark, tables_dir)
+    joined = attach_offers(s.summary, inputs.offers(spark, tables_dir))
+    return joined.select(
+        *SERIES,
+        "sku",
+        F.col("o_leaseterm").alias("leaseterm"),
+        F.col("o_purchaseoption").alias("purchaseoption"),
+        F.col("o_offeringclass").alias("offeringclass"),
+        F.col("o_key").alias("key"),
+        F.col("o_breakevenpercentage").alias("breakevenpercentage"),
+    )
+
+
+# Breakeven shares of the sensitivity grid: 0.05, 0.10, ..., 1.00.
+BREAKEVEN_GRID = [k / 20 for k in range(1, 21)]
+
+
+def blocks_by_breakeven_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommended blocks of each series for breakeven shares from 0.05 to 1.00."""
+    s = standard_series(spark, tables_dir)
+    grid = s.summary.select(
+        *SERIES, "n_hours", "block_size", F.explode(F.array(*[F.lit(b) for b in BREAKEVEN_GRID])).alias("breakeven")
+    )
+    demands = grid.withColumn("__k", breakeven_rank(F.col("breakeven"), F.col("n_hours")))
+    leveled = levels_at_ranks(demands, rank_hours(s.filled), SERIES)
+    return leveled.select(
+        *SERIES, "breakeven", "level", blocks_of(F.col("level"), F.col("block_size")).alias("blocks")
+    )
+
+
+def window_cost_at_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window's cost all on demand and with the recommended reservation plus overflow."""
+    s, sized, _ = _sized_standard(spark, tables_dir)
+    return costing.window_costs(sized, s.filled)
+
+
+def cheapest_block_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The block count with the cheapest window, next to the rounded-down recommendation."""
+    s, sized, ranked = _sized_standard(spark, tables_dir)
+    return costing.cheapest_blocks(sized, s.filled, ranked)
+
+
+def reservation_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fully the recommended reservation would have been used in the window."""
+    s, sized, _ = _sized_standard(spark, tables_dir)
+    return costing.reservation_utilization(sized, s.filled)
+
+
+def overage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose usage exceeds the recommended reservation."""
+    s, sized, _ = _sized_standard(spark, tables_dir)
+    return costing.overage_hours(sized, s.filled)
