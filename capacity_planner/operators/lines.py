@@ -94,9 +94,9 @@ def late_arrival_profile(usage: DataFrame) -> DataFrame:
         F.floor(hours_between(F.col(VERSION), F.col("line_item_usage_start_date")) / F.lit(24.0)).alias("lag_days")
     )
     per_lag = lags.groupBy("lag_days").agg(F.count(F.lit(1)).alias("lines"))
-    # One row per distinct lag in days: a small table, so the global
-    # windows below run over at most a few hundred rows.
-    total = F.sum("lines").over(Window.partitionBy())
+    total = per_lag.agg(F.sum("lines")).scalar()
+    # One row per distinct lag in days: a small table, so the running sum
+    # over it in lag order touches at most a few hundred rows.
     running = F.sum("lines").over(Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0))
     return per_lag.select(
         F.col("lag_days").cast("long").alias("lag_days"),
@@ -114,7 +114,7 @@ def line_quality_reason() -> Column:
     region = F.col("product_region")
     return (
         F.when(amount.isNull(), F.lit("null_amount"))
-        .when(term.isNotNull() & (F.trim(term) == ""), F.lit("blank_pricing_term"))
+        .when(F.coalesce(term.rlike(r"^\s*$"), F.lit(False)), F.lit("blank_pricing_term"))
         .when((region == "") & ~F.coalesce(item_type.isin("Tax", "Credit"), F.lit(False)), F.lit("blank_region"))
         .when(
             F.coalesce(item_type.isin("Usage", "DiscountedUsage"), F.lit(False))

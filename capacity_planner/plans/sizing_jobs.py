@@ -23,14 +23,18 @@ from capacity_planner.operators.sizing import (
     levels_at_ranks,
     rank_hours,
     recommend,
+    recommendation_columns,
+    usage_maps,
 )
+from capacity_planner.operators.validation import validate_requests
 from capacity_planner.operators.sizing import blocks as blocks_of
 from capacity_planner.operators.sizing import breakeven_levels as size_rows
 from capacity_planner.operators.sizing import series_offers as attach_offers
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
-from capacity_planner.params import PlanParams, STANDARD_PLAN
+from capacity_planner.params import STANDARD_PLAN, USAGE_SPAN, PlanParams
 from capacity_planner.plans import inputs
 from capacity_planner.sources.offers_table import read_offers
+from capacity_planner.sources.tables import read_table
 from capacity_planner.sources.usage_report import read_usage_report
 
 
@@ -194,3 +198,188 @@ def overage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours whose usage exceeds the recommended reservation."""
     s, sized, _ = _sized_standard(spark, tables_dir)
     return costing.overage_hours(sized, s.filled)
+
+
+# ---------------------------------------------------------------------------
+# Many windows in one run: planning requests, calendar months, rolling windows.
+
+
+def _windowed_recommendation(
+    lines: DataFrame,
+    windows: DataFrame,
+    offers: DataFrame,
+    keys: list[str],
+    with_resources: bool = True,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Summary, zero-filled hours and sized series-offer rows for per-series windows."""
+    hourly = hourly_usage(lines, keys)
+    summary = series_summary(lines if with_resources else None, hourly, windows, None, keys)
+    filled = zero_fill(hourly, summary, keys)
+    sized = size_rows(attach_offers(summary, offers, keys), rank_hours(filled, keys), keys)
+    return summary, filled, sized
+
+
+def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid planning requests with their window columns."""
+    requests = read_table(spark, tables_dir, "plan_requests")
+    checked = validate_requests(requests, inputs.usage_lines(spark, tables_dir)).where(F.col("valid"))
+    return checked.select(
+        "request_id",
+        "account_id",
+        F.col("start_date").cast("timestamp_ntz").alias("window_start"),
+        F.col("end_date").cast("timestamp_ntz").alias("window_end"),
+        (F.datediff("end_date", "start_date") * F.lit(24)).alias("n_hours"),
+        "block_size",
+    )
+
+
+REQUEST_SERIES = ["request_id", *SERIES]
+
+
+def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations for every valid planning request, each with its own account, window and block.
+
+    Capacity lines are joined to requests on account *and day*: every
+    request is expanded to the days of its window (at most a few months), so
+    a hot account's lines spread over one join key per day instead of one.
+    """
+    usage = inputs.sizing_usage(spark, tables_dir)
+    offers = inputs.stored_offers(spark, tables_dir)
+    windows = request_windows(spark, tables_dir)
+    lines = capacity_lines(usage).withColumn("__day", F.to_date("hour"))
+    request_days = windows.select(
+        "request_id",
+        F.col("account_id").alias("line_item_usage_account_id"),
+        F.explode(
+            F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))
+        ).alias("__day"),
+    )
+    scoped = lines.join(request_days, ["line_item_usage_account_id", "__day"], "inner")
+    summary, filled, sized = _windowed_recommendation(scoped, windows, offers, REQUEST_SERIES)
+    with_map = sized.join(usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
+    return with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
+
+
+def write_request_results(results: DataFrame, path: str) -> None:
+    """Store results keyed by request: rerunning a request replaces exactly its rows."""
+    (
+        results.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("request_id")
+        .parquet(path)
+    )
+
+
+def _month_windows(spark: SparkSession, months: list[dt.date], block_size: int) -> DataFrame:
+    rows = [(m,) for m in months]
+    df = spark.createDataFrame(rows, "month date")
+    return F.broadcast(
+        df.select(
+            "month",
+            F.col("month").cast("timestamp_ntz").alias("window_start"),
+            (F.datediff(F.add_months("month", 1), F.col("month")) * F.lit(24)).alias("n_hours"),
+            F.lit(block_size).alias("block_size"),
+        )
+    )
+
+
+MONTH_SERIES = ["month", "line_item_usage_account_id", *SERIES]
+
+
+def monthly_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks for every account and calendar month of the usage span."""
+    usage = inputs.usage_lines(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
+    start, end = USAGE_SPAN
+    months = []
+    m = start.replace(day=1)
+    while m < end:
+        months.append(m)
+        m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    params = PlanParams(start=start, end=end, block_size=STANDARD_PLAN.block_size)
+    lines = capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month"))
+    windows = _month_windows(spark, months, STANDARD_PLAN.block_size)
+    _, _, sized = _windowed_recommendation(lines, windows, offers, MONTH_SERIES, with_resources=False)
+    return sized.select(
+        "month",
+        F.col("line_item_usage_account_id").alias("account_id"),
+        *SERIES,
+        F.col("o_leaseterm").alias("leaseterm"),
+        F.col("o_purchaseoption").alias("purchaseoption"),
+        "level",
+        "blocks",
+    )
+
+
+ROLLING_SERIES = ["window_end", *SERIES]
+
+
+def rolling_window_recommendations(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Breakeven levels over a sliding 30-day window ending on every day of the span.
+
+    Each hour of usage belongs to the ``days`` windows that contain it; the
+    hourly series (not the line items) is replicated once per window, and
+    every window is then sized like a single one.
+    """
+    usage = inputs.usage_lines(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
+    start, end = USAGE_SPAN
+    first_end = start + dt.timedelta(days=days)
+    params = PlanParams(
+        start=start, end=end, account_id=STANDARD_PLAN.account_id, block_size=STANDARD_PLAN.block_size
+    )
+    lines = capacity_lines(usage, params)
+    hourly = hourly_usage(lines)
+    day = F.to_date("hour")
+    lo = F.greatest(F.date_add(day, 1), F.lit(first_end))
+    hi = F.least(F.date_add(day, days), F.lit(end))
+    replicated = hourly.where(lo <= hi).withColumn("window_end", F.explode(F.sequence(lo, hi)))
+    ends = spark.range((end - first_end).days + 1).select(
+        F.date_add(F.lit(first_end), F.col("id").cast("int")).alias("window_end")
+    )
+    windows = F.broadcast(
+        ends.select(
+            "window_end",
+            F.date_sub("window_end", days).cast("timestamp_ntz").alias("window_start"),
+            F.lit(days * 24).alias("n_hours"),
+            F.lit(STANDARD_PLAN.block_size).alias("block_size"),
+        )
+    )
+    summary = series_summary(None, replicated.drop("lines"), windows, None, ROLLING_SERIES)
+    filled = zero_fill(replicated, summary, ROLLING_SERIES)
+    sized = size_rows(attach_offers(summary, offers, ROLLING_SERIES), rank_hours(filled, ROLLING_SERIES), ROLLING_SERIES)
+    return sized.where(F.col("o_sku").isNotNull()).select(
+        "window_end",
+        *SERIES,
+        F.col("o_leaseterm").alias("leaseterm"),
+        F.col("o_purchaseoption").alias("purchaseoption"),
+        "level",
+        "blocks",
+    )
+
+
+def unpriced_usage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity series that no offer prices, and why."""
+    usage = inputs.usage_lines(spark, tables_dir)
+    params = PlanParams(start=STANDARD_PLAN.start, end=STANDARD_PLAN.end, block_size=STANDARD_PLAN.block_size)
+    lines = capacity_lines(usage, params)
+    series = lines.groupBy(*ACCOUNT_SERIES).agg(
+        F.max("product_sku").alias("sku"),
+        F.sum("line_item_usage_amount").alias("total_usage"),
+    )
+    offered = inputs.offers(spark, tables_dir).select(F.col("sku").alias("__offer_sku")).distinct()
+    listed = inputs.raw_rates(spark, tables_dir).select(F.col("sku").alias("__listed_sku")).distinct()
+    unpriced = series.join(offered, series["sku"] == offered["__offer_sku"], "left_anti")
+    flagged = unpriced.join(listed, unpriced["sku"] == listed["__listed_sku"], "left")
+    reason = (
+        F.when(F.col("sku").isNull(), F.lit("no_sku"))
+        .when(F.col("__listed_sku").isNull(), F.lit("unknown_sku"))
+        .otherwise(F.lit("no_paid_on_demand_rate"))
+    )
+    return flagged.select(
+        F.col("line_item_usage_account_id").alias("account_id"),
+        *SERIES,
+        "sku",
+        reason.alias("reason"),
+        "total_usage",
+    )
