@@ -32,10 +32,12 @@ def current_lines(usage: DataFrame, where: Column | None = None) -> DataFrame:
     if where is None:
         w = Window.partitionBy(ID).orderBy(F.col(VERSION).desc())
         return usage.withColumn("__v", F.row_number().over(w)).where(F.col("__v") == 1).drop("__v")
-    candidates = usage.where(where)
-    versions = usage.select(ID, F.col(VERSION).alias("__later")).join(
-        candidates.select(ID), ID, "left_semi"
-    )
+    return latest_among(usage, usage.where(where))
+
+
+def latest_among(usage: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows of ``candidates`` (a subset of ``usage``) that are their line item's latest version, each once."""
+    versions = usage.select(ID, F.col(VERSION).alias("__later")).join(candidates.select(ID), ID, "left_semi")
     latest = versions.groupBy(ID).agg(F.max("__later").alias("__latest"))
     current = (
         candidates.join(latest, ID, "inner")

@@ -1,0 +1,71 @@
+"""Append-only tables keyed by micro-batch, read back as an upsert view.
+
+Without a transactional table format, exactly-once output follows from two
+rules: every micro-batch writes only its own folder (``batch_id=N``), with
+overwrite, so a batch replayed after a failure replaces its earlier partial
+output instead of adding to it; and readers resolve each key to the row of
+the newest batch (merge on read).  A stream's checkpoint records which
+batches are committed; a restarted query replays the first uncommitted one.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BATCH = "batch_id"
+
+
+class BatchLog:
+    """Rows appended per micro-batch under ``<path>/batch_id=N``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema=None):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={int(batch_id)}"))
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+
+    def read(self) -> DataFrame:
+        """All rows with their ``batch_id``; empty with the given schema before the first batch."""
+        if not self.exists():
+            if self.schema is None:
+                raise FileNotFoundError(self.path)
+            return self.spark.createDataFrame([], self.schema).withColumn(BATCH, F.lit(0).cast("int"))
+        return self.spark.read.parquet(self.path)
+
+
+class UpsertTable(BatchLog):
+    """A table keyed by ``keys``: the row of the newest batch wins; rows flagged deleted vanish."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], deleted: str | None = None, schema=None):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.deleted = deleted
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
+        latest = rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", BATCH)
+        if self.deleted is not None:
+            latest = latest.where(~F.col(self.deleted)).drop(self.deleted)
+        return latest
+
+
+class SnapshotTable(BatchLog):
+    """A result replaced as a whole by every batch: readers see the newest batch only."""
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        newest = rows.agg(F.max(BATCH)).scalar()
+        return rows.where(F.col(BATCH) == newest).drop(BATCH)
