@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 UNTAGGED = "untagged"
 
@@ -34,7 +35,7 @@ def _tag_normaliser():
 
         return values.map(one)
 
-    return pandas_udf(canonical, "string")
+    return pandas_udf(canonical, StringType())
 
 
 _canonical_tags = _tag_normaliser()

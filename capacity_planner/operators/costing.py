@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.series import SERIES
 from capacity_planner.operators.sizing import levels_at_ranks
 from capacity_planner.params import HOURS_PER_YEAR
@@ -31,7 +32,7 @@ def hourly_reserved_cost(sized: DataFrame) -> Column:
 
 def with_hours(sized: DataFrame, filled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each sized series-offer row repeated for every hour of its series (offers per SKU are few)."""
-    return sized.join(filled.select(*keys, "hour", "usage"), list(keys), "inner")
+    return join_keys(sized, filled.select(*keys, "hour", "usage"), keys, "inner")
 
 
 def window_costs(sized: DataFrame, filled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -103,7 +104,7 @@ def cheapest_blocks(sized: DataFrame, filled: DataFrame, ranked: DataFrame, keys
             )
         ).alias("k"),
     )
-    hours = candidates.join(filled.select(*keys, "hour", "usage"), list(keys), "inner")
+    hours = join_keys(candidates, filled.select(*keys, "hour", "usage"), keys, "inner")
     costs = hours.groupBy(*keys, *OFFER_KEYS, "k").agg(
         F.first("recommended_blocks").alias("recommended_blocks"),
         F.first("n_hours").alias("n"),

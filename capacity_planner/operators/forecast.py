@@ -15,9 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.profiles import linear_trend
 
-HOUR_STEP = F.expr("INTERVAL 1 HOUR")
+
+
+def hour_step():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _how(hour_col: str = "hour"):
@@ -36,16 +40,16 @@ def forecast_hours(
     with_origin = filled.withColumn("__origin", F.lit(origin).cast("timestamp_ntz"))
     trend = linear_trend(with_origin, "__origin", keys)
     t = F.timestamp_diff("HOUR", F.lit(origin).cast("timestamp_ntz"), F.col("hour")).cast("double")
-    fitted = with_origin.join(trend, list(keys), "inner").withColumn(
+    fitted = join_keys(with_origin, trend, keys, "inner").withColumn(
         "__fit",
         F.coalesce(F.col("intercept"), F.lit(0.0)) + F.coalesce(F.col("slope_per_day") / F.lit(24.0), F.lit(0.0)) * t,
     )
     season = fitted.groupBy(*keys, _how().alias("how")).agg(F.avg(F.col("usage") - F.col("__fit")).alias("season"))
     start = F.lit(horizon_start).cast("timestamp_ntz")
     last = F.lit(horizon_start + dt.timedelta(hours=horizon_hours - 1)).cast("timestamp_ntz")
-    future = trend.select(*keys, "intercept", "slope_per_day", F.explode(F.sequence(start, last, HOUR_STEP)).alias("hour"))
+    future = trend.select(*keys, "intercept", "slope_per_day", F.explode(F.sequence(start, last, hour_step())).alias("hour"))
     future = future.withColumn("how", _how())
-    projected = future.join(season, [*keys, "how"], "left")
+    projected = join_keys(future, season, [*keys, "how"], "left")
     value = (
         F.coalesce(F.col("intercept"), F.lit(0.0))
         + F.coalesce(F.col("slope_per_day") / F.lit(24.0), F.lit(0.0)) * t

@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.columns import hour_of, is_capacity_usage_type
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.lines import current_lines
 from capacity_planner.params import DEFAULT_SERVICE_CODE, PlanParams
 
 SERIES = ["product_region", "product_usagetype"]
 WINDOW_COLUMNS = ["window_start", "n_hours", "block_size"]
-HOUR_STEP = F.expr("INTERVAL 1 HOUR")
+
+
+def hour_step():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def capacity_predicate(service_code: str = DEFAULT_SERVICE_CODE) -> Column:
@@ -125,7 +129,7 @@ def series_resources(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 def hour_spine(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every hour of each series' window: ``window_start`` and the ``n_hours - 1`` hours after it."""
     last = F.col("window_start") + F.make_dt_interval(F.lit(0), F.col("n_hours") - 1, F.lit(0), F.lit(0))
-    return series.select(*keys, F.explode(F.sequence(F.col("window_start"), last, HOUR_STEP)).alias("hour"))
+    return series.select(*keys, F.explode(F.sequence(F.col("window_start"), last, hour_step())).alias("hour"))
 
 
 def zero_fill(hourly: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -136,7 +140,7 @@ def zero_fill(hourly: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES
     aggregation, so only the generated hours move in the join.
     """
     spine = hour_spine(series, keys)
-    filled = spine.join(hourly.select(*keys, "hour", "usage"), [*keys, "hour"], "left")
+    filled = join_keys(spine, hourly.select(*keys, "hour", "usage"), [*keys, "hour"], "left")
     return filled.withColumn("usage", F.coalesce(F.col("usage"), F.lit(0.0)))
 
 
@@ -161,7 +165,7 @@ def series_summary(
         on = [c for c in windows.columns if c in keys]
         totals = totals.join(windows.select(*on, *WINDOW_COLUMNS), on, "inner")
     if lines is not None:
-        totals = totals.join(series_resources(lines, keys), list(keys), "left")
+        totals = join_keys(totals, series_resources(lines, keys), keys, "left")
     else:
         totals = totals.withColumn("resource_ids", F.lit(None).cast("array<string>"))
     peak = F.when(F.col("busy_hours") < F.col("n_hours"), F.greatest(F.col("peak_busy"), F.lit(0.0))).otherwise(

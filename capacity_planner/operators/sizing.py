@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.series import SERIES
 from capacity_planner.schemas import OFFER_COLUMNS, RECOMMENDATION_COLUMNS
 
@@ -38,7 +39,7 @@ def dense_level_curve(filled: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     counts = floored.groupBy(*keys, "__f").agg(F.count(F.lit(1)).alias("n"))
     bounds = counts.groupBy(*keys).agg(F.min("__f").alias("lo"), F.max("__f").alias("hi"))
     levels = bounds.select(*keys, F.explode(F.sequence("lo", "hi")).alias("level"))
-    dense = levels.join(counts.withColumnRenamed("__f", "level"), [*keys, "level"], "left")
+    dense = join_keys(levels, counts.withColumnRenamed("__f", "level"), [*keys, "level"], "left")
     w = Window.partitionBy(*keys).orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
     return dense.select(
         *keys, "level", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("long").alias("hours_at_or_above")
@@ -69,7 +70,7 @@ def levels_at_ranks(
 ) -> DataFrame:
     """Attach the value at each demanded rank of the series (NULL when the rank does not exist)."""
     values = ranked.select(*keys, F.col("pos").alias(rank_col), F.col("usage").alias(out))
-    return demands.join(values, [*keys, rank_col], "left")
+    return join_keys(demands, values, [*keys, rank_col], "left")
 
 
 def blocks(level: Column, block_size: Column) -> Column:
@@ -155,7 +156,7 @@ def recommend(
     """
     joined = series_offers(summary, offers, keys)
     sized = breakeven_levels(joined, rank_hours(filled, keys), keys, rule)
-    with_map = sized.join(usage_maps(filled, keys), list(keys), "left")
+    with_map = join_keys(sized, usage_maps(filled, keys), keys, "left")
     out = with_map.select(*leading, *recommendation_columns(keys))
     assert [c for c in out.columns[len(leading):]] == RECOMMENDATION_COLUMNS
     return out

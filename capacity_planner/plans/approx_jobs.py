@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.series import SERIES, capacity_lines
 from capacity_planner.operators.sizing import blocks as blocks_of
 from capacity_planner.operators.sizing import breakeven_rank
@@ -106,7 +107,7 @@ def approx_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = F.floor(ascending.cast("double") / n.cast("double") * F.lit(1000.0)).cast("int")
     valid = b.isNotNull() & (b > 0) & (b <= 1)
     level = F.when(valid, F.element_at(F.col("__grid"), index + 1))
-    joined = rows.join(sketches, list(ACCOUNT_SERIES), "left")
+    joined = join_keys(rows, sketches, ACCOUNT_SERIES, "left")
     return joined.select(
         F.col("line_item_usage_account_id").alias("account_id"),
         *SERIES,

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.forecast import forecast_hours, level_shifts
 from capacity_planner.operators.series import SERIES, with_window
 from capacity_planner.operators.sizing import breakeven_levels as size_rows
@@ -42,11 +43,8 @@ def forecast_based_recommendation(spark: SparkSession, tables_dir: str) -> DataF
         end=horizon_start.date() + dt.timedelta(days=HORIZON_DAYS),
         block_size=STANDARD_PLAN.block_size,
     )
-    summary = with_window(
-        s.summary.select(*ACCOUNT_SERIES, "sku"), horizon
-    ).join(
-        projected.groupBy(*ACCOUNT_SERIES).agg(F.sum("usage").alias("forecast_total")), list(ACCOUNT_SERIES), "inner"
-    )
+    totals = projected.groupBy(*ACCOUNT_SERIES).agg(F.sum("usage").alias("forecast_total"))
+    summary = join_keys(with_window(s.summary.select(*ACCOUNT_SERIES, "sku"), horizon), totals, ACCOUNT_SERIES)
     sized = size_rows(attach_offers(summary, inputs.offers(spark, tables_dir), ACCOUNT_SERIES), rank_hours(projected, ACCOUNT_SERIES), ACCOUNT_SERIES)
     return sized.select(
         F.col("line_item_usage_account_id").alias("account_id"),

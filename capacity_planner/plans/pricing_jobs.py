@@ -113,3 +113,112 @@ def append_offers(spark: SparkSession, tables_dir: str, overwrite: bool = False)
     create_table(offers, name, scratch_path(spark, "offers-table"))
     stored = append_to_table(offers, name, overwrite=overwrite)
     return stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("dup_count"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) that states what the jobs
+# above return; the test suite compares each job with it.
+
+# Rate rows with NULL read as '' and the price parsed.
+RATES_SQL = """
+rates AS (
+    SELECT sku,
+           coalesce(termtype, '') AS termtype,
+           coalesce(pricedescription, '') AS pricedescription,
+           coalesce(endingrange, '') AS endingrange,
+           coalesce(offertermcode, '') AS offertermcode,
+           coalesce(ratecode, '') AS ratecode,
+           coalesce(leasecontractlength, '') AS leasecontractlength,
+           coalesce(purchaseoption, '') AS purchaseoption,
+           coalesce(offeringclass, '') AS offeringclass,
+           coalesce("group", '') AS platform,
+           coalesce(usagetype, '') AS usagetype,
+           coalesce(location, '') AS location,
+           coalesce(servicename, '') AS servicename,
+           coalesce(servicecode, '') AS servicecode,
+           TRY_CAST(priceperunit AS DOUBLE) AS price
+    FROM rate_card
+),
+paid AS (
+    SELECT * FROM rates
+    WHERE termtype = 'OnDemand' AND endingrange = 'Inf' AND NOT contains(pricedescription, '(free tier)')
+)
+"""
+
+PAID_ON_DEMAND_RATES_SQL = f"""
+WITH {RATES_SQL}
+SELECT sku, max(price) AS rate, count(*) AS n_rates FROM paid GROUP BY sku
+"""
+
+UNPRICED_RESERVED_SKUS_SQL = f"""
+WITH {RATES_SQL}
+SELECT sku, max(servicecode) AS servicecode, count(*) AS n_reserved_rows
+FROM rates
+WHERE termtype = 'Reserved' AND sku NOT IN (SELECT sku FROM paid)
+GROUP BY sku
+"""
+
+RESERVED_FEE_COMPONENTS_SQL = f"""
+WITH {RATES_SQL}
+SELECT sku, usagetype, leasecontractlength, purchaseoption, location,
+       max(CASE WHEN pricedescription = 'Upfront Fee' THEN price END) AS upfrontfee,
+       max(CASE WHEN pricedescription <> 'Upfront Fee' THEN price END) AS recurring,
+       count(DISTINCT offeringclass) AS n_classes
+FROM rates WHERE termtype = 'Reserved'
+GROUP BY sku, usagetype, leasecontractlength, purchaseoption, location
+"""
+
+OFFERS_SQL = f"""
+{RATES_SQL},
+rate AS (SELECT sku, max(price) AS ondemandhourlycost FROM paid GROUP BY sku),
+grouped AS (
+    SELECT sku, usagetype, leasecontractlength, purchaseoption, location, servicename,
+           max(offertermcode) AS offertermcode, max(ratecode) AS ratecode, max(platform) AS platform,
+           max(offeringclass) AS offeringclass,
+           max(CASE WHEN pricedescription = 'Upfront Fee' THEN price END) AS upfrontfee,
+           max(CASE WHEN pricedescription <> 'Upfront Fee' THEN price END) AS adjustedpriceperunit
+    FROM rates WHERE termtype = 'Reserved'
+    GROUP BY sku, usagetype, leasecontractlength, purchaseoption, location, servicename
+),
+priced AS (
+    SELECT g.*, r.ondemandhourlycost,
+           coalesce(regexp_extract(g.usagetype, '^([A-Za-z]{{2,3}}[0-9]*)-', 1), '') AS abbr,
+           TRY_CAST(nullif(regexp_extract(g.leasecontractlength, '^([0-9]+)', 1), '') AS INTEGER) AS leaseterm
+    FROM grouped g JOIN rate r USING (sku)
+),
+costed AS (
+    SELECT p.*, rp.region_code AS region,
+           p.leaseterm * 8760 * p.adjustedpriceperunit + p.upfrontfee AS reservedinstancecost,
+           p.leaseterm * 8760 * p.ondemandhourlycost AS ondemandcostforterm
+    FROM priced p LEFT JOIN region_prefixes rp ON rp.abbr = p.abbr
+),
+offers AS (
+    SELECT sku, offertermcode, ratecode, platform, usagetype, region, servicename AS service,
+           adjustedpriceperunit, ondemandhourlycost,
+           reservedinstancecost / nullif(ondemandcostforterm, 0) AS breakevenpercentage,
+           upfrontfee, leaseterm, purchaseoption, offeringclass,
+           CAST(leaseterm AS VARCHAR) || '::' || upper(replace(purchaseoption, ' ', '')) || '::' || upper(offeringclass) AS key,
+           reservedinstancecost, ondemandcostforterm,
+           ondemandcostforterm - reservedinstancecost AS costsavings,
+           100.0 * (ondemandcostforterm - reservedinstancecost) / nullif(ondemandcostforterm, 0) AS percentsavings
+    FROM costed
+)
+"""
+
+FORMAT_PRICE_LIST_SQL = f"""
+WITH {OFFERS_SQL}
+SELECT * FROM offers
+"""
+
+USAGE_TYPE_REGIONS_SQL = r"""
+WITH types AS (
+    SELECT usagetype FROM rate_card WHERE usagetype IS NOT NULL
+    UNION
+    SELECT product_usagetype FROM usage_lines WHERE product_usagetype IS NOT NULL
+),
+parsed AS (
+    SELECT usagetype, coalesce(regexp_extract(usagetype, '^([A-Za-z]{2,3}[0-9]*)-', 1), '') AS abbr FROM types
+)
+SELECT p.usagetype, p.abbr, r.region_code, r.region_code IS NOT NULL AS known
+FROM parsed p LEFT JOIN region_prefixes r ON r.abbr = p.abbr
+"""

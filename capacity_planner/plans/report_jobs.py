@@ -223,3 +223,150 @@ def cost_by_team_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
         "team", "cost", F.col("lines").cast("long").alias("lines"),
         F.coalesce(F.col("resources"), F.lit(0)).cast("long").alias("resources"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) that states what the jobs
+# above return; the test suite compares each job with it.
+
+CURRENT_LINES_SQL = """
+current_lines AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY line_item_id ORDER BY delivered_at DESC) AS rn
+        FROM usage_lines
+    ) WHERE rn = 1
+)
+"""
+
+CAPACITY_TYPE_SQL = r"regexp_matches(product_usagetype, '\b(ReadCapacityUnit-Hrs|WriteCapacityUnit-Hrs)')"
+
+CURATE_USAGE_REPORT_SQL = f"""
+WITH {CURRENT_LINES_SQL}
+SELECT * FROM current_lines
+"""
+
+DUPLICATE_LINE_ITEMS_SQL = """
+SELECT line_item_id, delivered_at, count(*) AS copies
+FROM usage_lines GROUP BY ALL HAVING count(*) > 1
+"""
+
+RESTATED_LINE_ITEMS_SQL = """
+WITH versions AS (
+    SELECT DISTINCT ON (line_item_id, delivered_at) line_item_id, delivered_at,
+           line_item_usage_amount AS amount, line_item_unblended_cost AS cost
+    FROM usage_lines
+)
+SELECT line_item_id, count(*) AS versions,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at,
+       arg_min_null(amount, delivered_at) AS first_amount, arg_max_null(amount, delivered_at) AS last_amount,
+       arg_min_null(cost, delivered_at) AS first_cost, arg_max_null(cost, delivered_at) AS last_cost,
+       arg_max_null(cost, delivered_at) - arg_min_null(cost, delivered_at) AS cost_change
+FROM versions GROUP BY line_item_id HAVING count(*) >= 2
+"""
+
+REPORT_FRESHNESS_SQL = f"""
+WITH {CURRENT_LINES_SQL}
+SELECT line_item_usage_account_id, max(line_item_usage_start_date) AS latest_usage_start,
+       max(delivered_at) AS latest_delivery, count(*) AS lines,
+       count(*) FILTER (WHERE product_servicecode = 'KeyValueDB' AND {CAPACITY_TYPE_SQL}) AS capacity_lines
+FROM current_lines GROUP BY ALL
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH firsts AS (
+    SELECT line_item_id, arg_min(line_item_usage_start_date, delivered_at) AS start_date, min(delivered_at) AS first_at
+    FROM usage_lines GROUP BY line_item_id
+),
+lags AS (
+    SELECT CAST(floor(date_diff('microsecond', start_date, first_at) / 3600000000.0 / 24.0) AS BIGINT) AS lag_days
+    FROM firsts
+),
+per_lag AS (SELECT lag_days, count(*) AS lines FROM lags GROUP BY lag_days)
+SELECT lag_days, lines, lines / sum(lines) OVER () AS share,
+       sum(lines) OVER (ORDER BY lag_days) / sum(lines) OVER () AS cumulative_share
+FROM per_lag
+"""
+
+VALIDATE_PLAN_REQUESTS_SQL = """
+WITH known AS (SELECT DISTINCT line_item_usage_account_id AS account_id FROM usage_lines),
+ordered AS (
+    SELECT r.*, k.account_id IS NOT NULL AS is_known,
+           row_number() OVER (PARTITION BY r.account_id, r.start_date, r.end_date, r.block_size
+                              ORDER BY r.requested_at, r.request_id) AS nth
+    FROM plan_requests r LEFT JOIN known k ON k.account_id = r.account_id
+),
+reasons AS (
+    SELECT request_id,
+           CASE WHEN end_date <= start_date THEN 'empty_window'
+                WHEN block_size <= 0 THEN 'bad_block'
+                WHEN NOT is_known THEN 'unknown_account'
+                WHEN nth > 1 THEN 'repeat' END AS reason
+    FROM ordered
+)
+SELECT request_id, reason IS NULL AS valid, reason FROM reasons
+"""
+
+USAGE_TYPE_CATALOG_SQL = f"""
+WITH {CURRENT_LINES_SQL}
+SELECT product_usagetype,
+       CASE WHEN NOT {CAPACITY_TYPE_SQL} THEN 'other'
+            WHEN regexp_matches(product_usagetype, '\\bReadCapacityUnit-Hrs') THEN 'read_capacity'
+            ELSE 'write_capacity' END AS kind,
+       max(product_servicecode) AS servicecode, count(*) AS lines,
+       count(DISTINCT line_item_usage_account_id) AS accounts, sum(line_item_usage_amount) AS total_amount
+FROM current_lines WHERE product_usagetype IS NOT NULL GROUP BY product_usagetype
+"""
+
+CAPACITY_COST_BY_ACCOUNT_MONTH_SQL = f"""
+WITH {CURRENT_LINES_SQL}
+SELECT line_item_usage_account_id AS account_id, CAST(date_trunc('month', line_item_usage_start_date) AS DATE) AS month,
+       sum(line_item_unblended_cost) AS total_cost,
+       coalesce(sum(line_item_unblended_cost) FILTER (WHERE product_servicecode = 'KeyValueDB' AND {CAPACITY_TYPE_SQL}), 0.0) AS capacity_cost,
+       coalesce(sum(line_item_usage_amount) FILTER (WHERE product_servicecode = 'KeyValueDB' AND {CAPACITY_TYPE_SQL}), 0.0) AS capacity_units
+FROM current_lines GROUP BY ALL
+"""
+
+BILLED_VS_LIST_COST_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+rate AS (
+    SELECT sku, max(TRY_CAST(priceperunit AS DOUBLE)) AS rate FROM rate_card
+    WHERE coalesce(termtype, '') = 'OnDemand' AND coalesce(endingrange, '') = 'Inf'
+      AND NOT contains(coalesce(pricedescription, ''), '(free tier)')
+    GROUP BY sku
+)
+SELECT c.line_item_usage_account_id AS account_id, c.product_sku,
+       CAST(date_trunc('month', c.line_item_usage_start_date) AS DATE) AS month,
+       sum(c.line_item_unblended_cost) AS billed, sum(c.line_item_usage_amount * r.rate) AS listed,
+       sum(c.line_item_unblended_cost) - sum(c.line_item_usage_amount * r.rate) AS difference
+FROM current_lines c JOIN rate r ON r.sku = c.product_sku
+WHERE c.line_item_line_item_type = 'Usage' AND c.pricing_term = 'OnDemand'
+  AND c.line_item_usage_amount IS NOT NULL AND r.rate IS NOT NULL
+GROUP BY ALL
+"""
+
+QUARANTINE_USAGE_LINES_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+checked AS (
+    SELECT line_item_id, line_item_usage_account_id,
+           CASE WHEN line_item_usage_amount IS NULL THEN 'null_amount'
+                WHEN regexp_matches(pricing_term, '^\\s*$') THEN 'blank_pricing_term'
+                WHEN product_region = '' AND line_item_line_item_type NOT IN ('Tax', 'Credit') THEN 'blank_region'
+                WHEN line_item_line_item_type IN ('Usage', 'DiscountedUsage') AND line_item_resource_id IS NULL THEN 'no_resource'
+                WHEN line_item_usage_amount < 0 AND line_item_line_item_type <> 'Refund' THEN 'negative_amount'
+                WHEN NOT (line_item_usage_end_date > line_item_usage_start_date) THEN 'bad_interval' END AS reason
+    FROM current_lines
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+TABLE_LIFESPANS_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+kv AS (
+    SELECT *, date_trunc('hour', line_item_usage_start_date) AS hour FROM current_lines
+    WHERE product_servicecode = 'KeyValueDB' AND line_item_resource_id IS NOT NULL
+)
+SELECT line_item_resource_id, max(line_item_usage_account_id) AS account_id, min(hour) AS first_hour,
+       max(hour) AS last_hour, count(DISTINCT hour) AS billed_hours,
+       coalesce(list_sort(list(DISTINCT product_usagetype) FILTER (WHERE product_usagetype IS NOT NULL)), []) AS usage_types
+FROM kv GROUP BY line_item_resource_id
+"""

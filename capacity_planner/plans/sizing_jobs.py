@@ -15,6 +15,7 @@ from capacity_planner.operators.series import (
     series_summary,
     zero_fill,
 )
+from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators import costing
 from capacity_planner.operators.sizing import (
     AS_WRITTEN,
@@ -33,6 +34,8 @@ from capacity_planner.operators.sizing import series_offers as attach_offers
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
 from capacity_planner.params import STANDARD_PLAN, USAGE_SPAN, PlanParams
 from capacity_planner.plans import inputs
+from capacity_planner.plans import pricing_jobs as pricing_sql
+from capacity_planner.plans import usage_jobs as usage_sql
 from capacity_planner.sources.offers_table import read_offers
 from capacity_planner.sources.tables import read_table
 from capacity_planner.sources.usage_report import read_usage_report
@@ -256,7 +259,7 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     scoped = lines.join(request_days, ["line_item_usage_account_id", "__day"], "inner")
     summary, filled, sized = _windowed_recommendation(scoped, windows, offers, REQUEST_SERIES)
-    with_map = sized.join(usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
+    with_map = join_keys(sized, usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
     return with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
 
 
@@ -383,3 +386,56 @@ def unpriced_usage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         reason.alias("reason"),
         "total_usage",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) that states what the jobs
+# above return; the test suite compares each job with it.  The breakeven
+# level is stated as the ceil(b * N)-th largest hour, independently of the
+# window-and-join plan used above.
+
+SERIES_OFFERS_SQL = f"""
+WITH {usage_sql.STANDARD_SERIES_SQL}, {pricing_sql.OFFERS_SQL},
+sku AS (SELECT product_region, product_usagetype, max(product_sku) AS sku FROM capacity GROUP BY ALL)
+SELECT s.product_region, s.product_usagetype, s.sku, o.leaseterm, o.purchaseoption, o.offeringclass, o.key,
+       o.breakevenpercentage
+FROM sku s LEFT JOIN offers o ON o.sku = s.sku
+"""
+
+BREAKEVEN_LEVELS_SQL = f"""
+WITH {usage_sql.STANDARD_SERIES_SQL}, {pricing_sql.OFFERS_SQL},
+sku AS (SELECT product_region, product_usagetype, max(product_sku) AS sku FROM capacity GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY product_region, product_usagetype ORDER BY usage DESC) AS pos
+    FROM filled
+),
+demand AS (
+    SELECT s.product_region, s.product_usagetype, o.leaseterm, o.purchaseoption, o.breakevenpercentage,
+           CASE WHEN o.breakevenpercentage IS NULL THEN NULL
+                WHEN o.breakevenpercentage * 720.0 <= 0 THEN 1
+                ELSE CAST(ceil(o.breakevenpercentage * 720.0) AS BIGINT) END AS k
+    FROM sku s JOIN offers o ON o.sku = s.sku
+)
+SELECT d.product_region, d.product_usagetype, d.leaseterm, d.purchaseoption, d.breakevenpercentage,
+       r.usage AS level, coalesce(CAST(floor(r.usage / 100) AS BIGINT), 0) AS blocks
+FROM demand d LEFT JOIN ranked r
+  ON r.product_region IS NOT DISTINCT FROM d.product_region
+ AND r.product_usagetype IS NOT DISTINCT FROM d.product_usagetype
+ AND r.pos = d.k
+"""
+
+BLOCKS_BY_BREAKEVEN_GRID_SQL = f"""
+WITH {usage_sql.STANDARD_SERIES_SQL},
+grid AS (SELECT k / 20 AS breakeven FROM range(1, 21) t(k)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY product_region, product_usagetype ORDER BY usage DESC) AS pos
+    FROM filled
+)
+SELECT s.product_region, s.product_usagetype, g.breakeven, r.usage AS level,
+       coalesce(CAST(floor(r.usage / 100) AS BIGINT), 0) AS blocks
+FROM series s CROSS JOIN grid g
+LEFT JOIN ranked r
+  ON r.product_region IS NOT DISTINCT FROM s.product_region
+ AND r.product_usagetype IS NOT DISTINCT FROM s.product_usagetype
+ AND r.pos = CAST(ceil(g.breakeven * 720.0) AS BIGINT)
+"""
