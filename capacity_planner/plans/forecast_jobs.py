@@ -16,6 +16,7 @@ from capacity_planner.operators.sizing import series_offers as attach_offers
 from capacity_planner.params import PlanParams, STANDARD_PLAN
 from capacity_planner.plans import inputs
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, span_series
+from capacity_planner.sources.tables import materialize
 
 HORIZON_DAYS = 30
 
@@ -23,7 +24,7 @@ HORIZON_DAYS = 30
 def _forecast(spark: SparkSession, tables_dir: str):
     s = span_series(spark, tables_dir)
     horizon_start = s.params.end_ts
-    projected = forecast_hours(s.filled, s.params.start_ts, horizon_start, HORIZON_DAYS * 24, ACCOUNT_SERIES)
+    projected = forecast_hours(materialize(s.filled, "span-hours"), s.params.start_ts, horizon_start, HORIZON_DAYS * 24, ACCOUNT_SERIES)
     return s, projected, horizon_start
 
 

@@ -17,6 +17,7 @@ from capacity_planner.operators.series import (
 )
 from capacity_planner.params import STANDARD_PLAN, USAGE_SPAN, PlanParams
 from capacity_planner.plans import inputs
+from capacity_planner.sources.tables import materialize
 
 ACCOUNT_SERIES = ["line_item_usage_account_id", *SERIES]
 
@@ -34,7 +35,7 @@ class SeriesSet:
 
 
 def build_series(usage: DataFrame, params: PlanParams, keys: Sequence[str] = SERIES) -> SeriesSet:
-    lines = capacity_lines(usage, params)
+    lines = materialize(capacity_lines(usage, params), "capacity-lines")
     hourly = hourly_usage(lines, keys)
     summary = series_summary(lines, hourly, None, params, keys)
     filled = zero_fill(hourly, summary, keys)

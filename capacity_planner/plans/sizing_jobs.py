@@ -37,7 +37,7 @@ from capacity_planner.plans import inputs
 from capacity_planner.plans import pricing_jobs as pricing_sql
 from capacity_planner.plans import usage_jobs as usage_sql
 from capacity_planner.sources.offers_table import read_offers
-from capacity_planner.sources.tables import read_table
+from capacity_planner.sources.tables import materialize, read_table
 from capacity_planner.sources.usage_report import read_usage_report
 
 
@@ -49,7 +49,7 @@ def recommend_for_account(
     One row per series and offer of the series' SKU; a series without an
     offer keeps one row with NULL offer columns and 0 blocks.
     """
-    lines = capacity_lines(usage, params)
+    lines = materialize(capacity_lines(usage, params), "capacity-lines")
     hourly = hourly_usage(lines)
     summary = series_summary(lines, hourly, None, params)
     filled = zero_fill(hourly, summary)
@@ -107,7 +107,7 @@ def recommend_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     usage = inputs.sizing_usage(spark, tables_dir)
     offers = inputs.stored_offers(spark, tables_dir)
     params = PlanParams(start=STANDARD_PLAN.start, end=STANDARD_PLAN.end, block_size=STANDARD_PLAN.block_size)
-    lines = capacity_lines(usage, params)
+    lines = materialize(capacity_lines(usage, params), "capacity-lines")
     hourly = hourly_usage(lines, ACCOUNT_SERIES)
     summary = series_summary(lines, hourly, None, params, ACCOUNT_SERIES)
     filled = zero_fill(hourly, summary, ACCOUNT_SERIES)
@@ -257,7 +257,7 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))
         ).alias("__day"),
     )
-    scoped = lines.join(request_days, ["line_item_usage_account_id", "__day"], "inner")
+    scoped = materialize(lines.join(request_days, ["line_item_usage_account_id", "__day"], "inner"), "request-lines")
     summary, filled, sized = _windowed_recommendation(scoped, windows, offers, REQUEST_SERIES)
     with_map = join_keys(sized, usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
     return with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
@@ -300,7 +300,9 @@ def monthly_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
         months.append(m)
         m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     params = PlanParams(start=start, end=end, block_size=STANDARD_PLAN.block_size)
-    lines = capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month"))
+    lines = materialize(
+        capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month")), "capacity-lines"
+    )
     windows = _month_windows(spark, months, STANDARD_PLAN.block_size)
     _, _, sized = _windowed_recommendation(lines, windows, offers, MONTH_SERIES, with_resources=False)
     return sized.select(
@@ -331,8 +333,7 @@ def rolling_window_recommendations(spark: SparkSession, tables_dir: str, days: i
     params = PlanParams(
         start=start, end=end, account_id=STANDARD_PLAN.account_id, block_size=STANDARD_PLAN.block_size
     )
-    lines = capacity_lines(usage, params)
-    hourly = hourly_usage(lines)
+    hourly = materialize(hourly_usage(capacity_lines(usage, params)), "hourly-usage")
     day = F.to_date("hour")
     lo = F.greatest(F.date_add(day, 1), F.lit(first_end))
     hi = F.least(F.date_add(day, days), F.lit(end))

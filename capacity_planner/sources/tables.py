@@ -40,12 +40,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "capacity_planner", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to shared scratch Parquet and read it back.
 
-    Cuts the lineage, so a lost executor recomputes from the written table
-    instead of from the raw input, and lets later stages scan a compact copy.
+    Used for an intermediate that several later stages read: it is computed
+    once instead of once per reader, later scans see a compact columnar copy
+    with statistics, and the lineage is cut, so a lost executor recomputes
+    from the written table instead of from the raw input.
     """
+    spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
