@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from capacity_planner.functions.columns import capacity_kind, day_of
 from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators import profiles
-from capacity_planner.operators.series import SERIES, capacity_lines, capacity_usage_types, hourly_usage
 from capacity_planner.operators.lines import current_lines
+from capacity_planner.operators.series import (
+    SERIES,
+    capacity_lines,
+    capacity_usage_types,
+    hourly_usage,
+    window_predicate,
+)
 from capacity_planner.operators.sizing import dense_level_curve as dense_curve
 from capacity_planner.operators.sizing import load_duration_curve as duration_curve
-from capacity_planner.params import STANDARD_PLAN, USAGE_SPAN
+from capacity_planner.params import STANDARD_PLAN
 from capacity_planner.plans import inputs
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, span_series, standard_series
-from capacity_planner.operators.series import window_predicate
-
-import datetime as dt
 
 
 def capacity_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
