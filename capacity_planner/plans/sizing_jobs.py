@@ -208,15 +208,18 @@ def overage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _windowed_recommendation(
-    lines: DataFrame,
+    hourly: DataFrame,
+    resources: DataFrame | None,
     windows: DataFrame,
     offers: DataFrame,
     keys: list[str],
-    with_resources: bool = True,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Summary, zero-filled hours and sized series-offer rows for per-series windows."""
-    hourly = hourly_usage(lines, keys)
-    summary = series_summary(lines if with_resources else None, hourly, windows, None, keys)
+    """Summary, zero-filled hours and sized series-offer rows for series with their own windows.
+
+    ``hourly`` holds one row per series and hour; ``resources`` one row per
+    series and resource id (or None to leave resource ids empty).
+    """
+    summary = series_summary(resources, hourly, windows, None, keys)
     filled = zero_fill(hourly, summary, keys)
     sized = size_rows(attach_offers(summary, offers, keys), rank_hours(filled, keys), keys)
     return summary, filled, sized
@@ -242,23 +245,35 @@ REQUEST_SERIES = ["request_id", *SERIES]
 def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations for every valid planning request, each with its own account, window and block.
 
-    Capacity lines are joined to requests on account *and day*: every
-    request is expanded to the days of its window (at most a few months), so
-    a hot account's lines spread over one join key per day instead of one.
+    Line items are first reduced to one row per account, series and hour
+    (usage) and per account, series, day and resource (resource ids); only
+    those small tables meet the requests.  Each request is expanded to the
+    days of its window, and the join is on account *and day*, so a hot
+    account spreads over one join key per day, and overlapping requests
+    replicate hourly rows rather than line items.
     """
     usage = inputs.sizing_usage(spark, tables_dir)
     offers = inputs.stored_offers(spark, tables_dir)
     windows = request_windows(spark, tables_dir)
-    lines = capacity_lines(usage).withColumn("__day", F.to_date("hour"))
     request_days = windows.select(
         "request_id",
         F.col("account_id").alias("line_item_usage_account_id"),
-        F.explode(
-            F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))
-        ).alias("__day"),
+        F.explode(F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))).alias("__day"),
+    )
+    on = ["line_item_usage_account_id", "__day"]
+    lines = capacity_lines(usage)
+    account_hours = hourly_usage(lines, ACCOUNT_SERIES).withColumn("__day", F.to_date("hour"))
+    account_resources = (
+        lines.where(F.col("line_item_resource_id").isNotNull())
+        .select(*ACCOUNT_SERIES, F.to_date("hour").alias("__day"), "line_item_resource_id")
+        .distinct()
     )
-    scoped = materialize(lines.join(request_days, ["line_item_usage_account_id", "__day"], "inner"), "request-lines")
-    summary, filled, sized = _windowed_recommendation(scoped, windows, offers, REQUEST_SERIES)
+    hourly = materialize(
+        account_hours.join(request_days, on, "inner").select(*REQUEST_SERIES, "hour", "usage", "lines", "sku", "latest"),
+        "request-hours",
+    )
+    resources = account_resources.join(request_days, on, "inner").select(*REQUEST_SERIES, "line_item_resource_id")
+    _, filled, sized = _windowed_recommendation(hourly, resources, windows, offers, REQUEST_SERIES)
     with_map = join_keys(sized, usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
     return with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
 
@@ -300,11 +315,10 @@ def monthly_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
         months.append(m)
         m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     params = PlanParams(start=start, end=end, block_size=STANDARD_PLAN.block_size)
-    lines = materialize(
-        capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month")), "capacity-lines"
-    )
+    lines = capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month"))
+    hourly = materialize(hourly_usage(lines, MONTH_SERIES), "monthly-hours")
     windows = _month_windows(spark, months, STANDARD_PLAN.block_size)
-    _, _, sized = _windowed_recommendation(lines, windows, offers, MONTH_SERIES, with_resources=False)
+    _, _, sized = _windowed_recommendation(hourly, None, windows, offers, MONTH_SERIES)
     return sized.select(
         "month",
         F.col("line_item_usage_account_id").alias("account_id"),
