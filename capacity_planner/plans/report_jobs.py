@@ -13,7 +13,7 @@ from capacity_planner.operators.series import capacity_usage_types
 from capacity_planner.operators.validation import validate_requests
 from capacity_planner.plans import inputs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
-from capacity_planner.sources.tables import scratch_path, table_path
+from capacity_planner.sources.tables import read_table, scratch_path, table_path
 from capacity_planner.sources.usage_report import read_usage_report
 
 MONTH_PARTITION = "usage_month"
@@ -62,10 +62,38 @@ def read_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_usage_report(spark, table_path(tables_dir, "usage_lines"))
 
 
+def publish_checked_lines(current: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write clean current lines for downstream jobs and the quarantined ones with their reason.
+
+    Both outputs come from one pass: every current line gets its first
+    failed check (or none), and the split is written partitioned by usage
+    month.  Returns the quarantined rows as stored.
+    """
+    checked = current.withColumn("reason", line_ops.line_quality_reason()).withColumn(
+        MONTH_PARTITION, month_of("line_item_usage_start_date")
+    )
+    spark = current.sparkSession
+    staged = scratch_path(spark, "checked-lines")
+    checked.write.mode("errorifexists").parquet(staged)
+    rows = spark.read.parquet(staged)
+    rows.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(MONTH_PARTITION).parquet(clean_path)
+    rows.where(F.col("reason").isNotNull()).select("line_item_id", "line_item_usage_account_id", "reason").write.mode(
+        "overwrite"
+    ).parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def quarantine_usage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current line items a capacity analysis must not trust, with the first failed check."""
+    """Current line items a capacity analysis must not trust, with the first failed check.
+
+    Clean lines are written for downstream jobs and the quarantined ones
+    next to them; the quarantined rows are returned.
+    """
     current = line_ops.current_lines(inputs.usage_lines(spark, tables_dir))
-    return line_ops.quarantine_lines(current)
+    root = scratch_path(spark, "line-checks")
+    return publish_checked_lines(current, f"{root}/clean", f"{root}/quarantine")
 
 
 def duplicate_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,10 +117,22 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_ops.late_arrival_profile(inputs.usage_lines(spark, tables_dir))
 
 
+def write_rejected_requests(checked: DataFrame, path: str) -> None:
+    """Store the requests that cannot be sized, with their reason."""
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
+
+
 def validate_plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each planning request can be sized, with the first problem found."""
-    requests = inputs.read_table(spark, tables_dir, "plan_requests")
-    checked = validate_requests(requests, inputs.usage_lines(spark, tables_dir))
+    """Whether each planning request can be sized, with the first problem found.
+
+    The verdicts are written once; rejected requests are stored with their
+    reason, and the returned table is read from the written verdicts.
+    """
+    requests = read_table(spark, tables_dir, "plan_requests")
+    verdicts = scratch_path(spark, "request-verdicts")
+    validate_requests(requests, inputs.usage_lines(spark, tables_dir)).write.parquet(verdicts)
+    checked = spark.read.parquet(verdicts)
+    write_rejected_requests(checked, scratch_path(spark, "rejected-requests"))
     return checked.select("request_id", "valid", "reason")
 
 

@@ -37,7 +37,7 @@ from capacity_planner.plans import pricing_jobs as pricing_sql
 from capacity_planner.plans import usage_jobs as usage_sql
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
 from capacity_planner.sources.offers_table import read_offers
-from capacity_planner.sources.tables import materialize, read_table
+from capacity_planner.sources.tables import materialize, read_table, scratch_path
 from capacity_planner.sources.usage_report import read_usage_report
 
 
@@ -245,41 +245,55 @@ REQUEST_SERIES = ["request_id", *SERIES]
 def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations for every valid planning request, each with its own account, window and block.
 
-    Line items are first reduced to one row per account, series and hour
-    (usage) and per account, series, day and resource (resource ids); only
-    those small tables meet the requests.  Each request is expanded to the
+    Current capacity lines of the requested accounts are written once to
+    the shared checkpoint folder, then reduced to one row per account,
+    series and hour (usage) and per account, series, day and resource
+    (resource ids); only those small tables meet the requests.  Each request is expanded to the
     days of its window, and the join is on account *and day*, so a hot
     account spreads over one join key per day, and overlapping requests
     replicate hourly rows rather than line items.
     """
     usage = inputs.sizing_usage(spark, tables_dir)
     offers = inputs.stored_offers(spark, tables_dir)
-    windows = request_windows(spark, tables_dir)
+    windows = materialize(request_windows(spark, tables_dir), "request-windows")
     request_days = windows.select(
         "request_id",
         F.col("account_id").alias("line_item_usage_account_id"),
         F.explode(F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))).alias("__day"),
     )
     on = ["line_item_usage_account_id", "__day"]
-    lines = capacity_lines(usage)
+    requested = request_days.select("line_item_usage_account_id").distinct()
+    lines = materialize(
+        capacity_lines(usage).join(requested, "line_item_usage_account_id", "left_semi").select(
+            *ACCOUNT_SERIES, "hour", "line_item_usage_amount", "product_sku", "line_item_usage_start_date",
+            "line_item_resource_id",
+        ),
+        "request-lines",
+    )
     account_hours = hourly_usage(lines, ACCOUNT_SERIES).withColumn("__day", F.to_date("hour"))
     account_resources = (
         lines.where(F.col("line_item_resource_id").isNotNull())
         .select(*ACCOUNT_SERIES, F.to_date("hour").alias("__day"), "line_item_resource_id")
         .distinct()
     )
-    hourly = materialize(
-        account_hours.join(request_days, on, "inner").select(*REQUEST_SERIES, "hour", "usage", "lines", "sku", "latest"),
-        "request-hours",
+    hourly = account_hours.join(request_days, on, "inner").select(
+        *REQUEST_SERIES, "hour", "usage", "lines", "sku", "latest"
     )
     resources = account_resources.join(request_days, on, "inner").select(*REQUEST_SERIES, "line_item_resource_id")
     _, filled, sized = _windowed_recommendation(hourly, resources, windows, offers, REQUEST_SERIES)
     with_map = join_keys(sized, usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
-    return with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
+    results = with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
+    path = scratch_path(spark, "request-recommendations")
+    write_request_results(results, path)
+    return read_request_results(spark, path)
 
 
 def write_request_results(results: DataFrame, path: str) -> None:
-    """Store results keyed by request: rerunning a request replaces exactly its rows."""
+    """Store results keyed by request: rerunning a request replaces exactly its rows.
+
+    The table is partitioned by request id and written with dynamic
+    partition overwrite, so a rerun rewrites only the requests it carries.
+    """
     (
         results.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -288,6 +302,11 @@ def write_request_results(results: DataFrame, path: str) -> None:
     )
 
 
+def read_request_results(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.select("request_id", *[c for c in stored.columns if c != "request_id"])
+
+
 def _month_windows(spark: SparkSession, months: list[dt.date], block_size: int) -> DataFrame:
     rows = [(m,) for m in months]
     df = spark.createDataFrame(rows, "month date")
