@@ -126,10 +126,15 @@ def series_resources(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
     return pairs.groupBy(*keys).agg(F.sort_array(F.collect_list("line_item_resource_id")).alias("resource_ids"))
 
 
+def hour_spine_array(window_start: Column, n_hours: Column) -> Column:
+    """The window's hours as an array: ``window_start`` and the ``n_hours - 1`` hours after it."""
+    last = window_start + F.make_dt_interval(F.lit(0), n_hours - 1, F.lit(0), F.lit(0))
+    return F.sequence(window_start, last, hour_step())
+
+
 def hour_spine(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every hour of each series' window: ``window_start`` and the ``n_hours - 1`` hours after it."""
-    last = F.col("window_start") + F.make_dt_interval(F.lit(0), F.col("n_hours") - 1, F.lit(0), F.lit(0))
-    return series.select(*keys, F.explode(F.sequence(F.col("window_start"), last, hour_step())).alias("hour"))
+    """Every hour of each series' window, one row each."""
+    return series.select(*keys, F.explode(hour_spine_array(F.col("window_start"), F.col("n_hours"))).alias("hour"))
 
 
 def zero_fill(hourly: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.joins import join_keys
-from capacity_planner.operators.series import SERIES
+from capacity_planner.operators.series import (
+    SERIES,
+    WINDOW_COLUMNS,
+    hour_spine_array,
+    series_resources,
+    with_window,
+)
+from capacity_planner.params import PlanParams
 from capacity_planner.schemas import OFFER_COLUMNS, RECOMMENDATION_COLUMNS
 
 DOCUMENTED = "documented"
@@ -141,22 +148,92 @@ def recommendation_columns(keys: Sequence[str] = SERIES) -> list[Column]:
     ]
 
 
+def series_profiles(
+    hourly: DataFrame,
+    keys: Sequence[str] = SERIES,
+    params: PlanParams | None = None,
+    windows: DataFrame | None = None,
+    resources: DataFrame | None = None,
+) -> DataFrame:
+    """One row per series: totals, SKU, resources and the whole zero-filled window as arrays.
+
+    A single aggregation over the hourly table (at most N rows per series)
+    gathers each series' busy hours into a map; the window's N hours are
+    then generated in the row and looked up, giving the output map
+    ``usage_per_hour`` and ``ranked``, the N values in descending order.
+    Zero filling, ranking and the level pick therefore need no further
+    shuffle, and no series holds more than its window's N values.
+    """
+    agg = hourly.groupBy(*keys).agg(
+        F.sum("usage").alias("total_usage"),
+        F.count(F.lit(1)).alias("busy_hours"),
+        F.max("sku").alias("sku"),
+        F.max("latest").alias("latest"),
+        F.map_from_entries(F.collect_list(F.struct("hour", "usage"))).alias("__busy"),
+    )
+    if params is not None:
+        agg = with_window(agg, params)
+    else:
+        on = [c for c in windows.columns if c in keys]
+        agg = agg.join(windows.select(*on, *WINDOW_COLUMNS), on, "inner")
+    if resources is not None:
+        agg = join_keys(agg, series_resources(resources, keys), keys, "left")
+    else:
+        agg = agg.withColumn("resource_ids", F.lit(None).cast("array<string>"))
+    spine = hour_spine_array(F.col("window_start"), F.col("n_hours"))
+    values = F.transform(spine, lambda h: F.coalesce(F.try_element_at(F.col("__busy"), h), F.lit(0.0)))
+    return (
+        agg.withColumn("__values", values)
+        .select(
+            *keys,
+            *WINDOW_COLUMNS,
+            "total_usage",
+            (F.col("total_usage") / F.col("n_hours")).alias("average_usage"),
+            "busy_hours",
+            "sku",
+            "latest",
+            F.coalesce(F.col("resource_ids"), F.array().cast("array<string>")).alias("resource_ids"),
+            F.map_from_arrays(spine, F.col("__values")).alias("usage_per_hour"),
+            F.sort_array(F.col("__values"), asc=False).alias("ranked"),
+        )
+        .withColumn("peak_usage", F.element_at(F.col("ranked"), 1))
+    )
+
+
+def level_from_ranked(rule: str = DOCUMENTED) -> Column:
+    """The breakeven level of a series-offer row that carries its series' descending ``ranked`` values."""
+    b = F.col("o_breakevenpercentage")
+    n = F.col("n_hours")
+    if rule == AS_WRITTEN:
+        return F.when(b * n.cast("double") <= n.cast("double"), F.col("peak_usage"))
+    if rule != DOCUMENTED:
+        raise ValueError(f"unknown sizing rule {rule!r}")
+    k = breakeven_rank(b, n)
+    return F.when(k <= F.size("ranked"), F.element_at(F.col("ranked"), k.cast("int")))
+
+
 def recommend(
-    summary: DataFrame,
-    filled: DataFrame,
+    hourly: DataFrame,
     offers: DataFrame,
     keys: Sequence[str] = SERIES,
+    params: PlanParams | None = None,
+    windows: DataFrame | None = None,
+    resources: DataFrame | None = None,
     rule: str = DOCUMENTED,
     leading: Sequence[Column] = (),
 ) -> DataFrame:
-    """Recommendation rows for summarised, zero-filled series and a table of offers.
+    """Recommendation rows: one per series and offer of its SKU (one offerless row if none).
 
     ``keys`` end with the region and usage-type columns; any columns before
-    them (account, request, month) are output through ``leading``.
+    them (account, request, month) are output through ``leading``.  The
+    series come from ``hourly``; their windows from ``params`` or the
+    ``windows`` table; their resource ids from ``resources`` (line items).
     """
-    joined = series_offers(summary, offers, keys)
-    sized = breakeven_levels(joined, rank_hours(filled, keys), keys, rule)
-    with_map = join_keys(sized, usage_maps(filled, keys), keys, "left")
-    out = with_map.select(*leading, *recommendation_columns(keys))
-    assert [c for c in out.columns[len(leading):]] == RECOMMENDATION_COLUMNS
+    profiles = series_profiles(hourly, keys, params, windows, resources)
+    joined = series_offers(profiles, offers, keys)
+    sized = joined.withColumn("level", level_from_ranked(rule)).withColumn(
+        "blocks", blocks(F.col("level"), F.col("block_size"))
+    )
+    out = sized.select(*leading, *recommendation_columns(keys))
+    assert out.columns[len(leading):] == RECOMMENDATION_COLUMNS
     return out

@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators import costing
 from capacity_planner.operators.series import (
     SERIES,
@@ -24,8 +23,6 @@ from capacity_planner.operators.sizing import (
     levels_at_ranks,
     rank_hours,
     recommend,
-    recommendation_columns,
-    usage_maps,
 )
 from capacity_planner.operators.sizing import blocks as blocks_of
 from capacity_planner.operators.sizing import breakeven_levels as size_rows
@@ -50,10 +47,7 @@ def recommend_for_account(
     offer keeps one row with NULL offer columns and 0 blocks.
     """
     lines = materialize(capacity_lines(usage, params), "capacity-lines")
-    hourly = hourly_usage(lines)
-    summary = series_summary(lines, hourly, None, params)
-    filled = zero_fill(hourly, summary)
-    return recommend(summary, filled, offers, rule=rule)
+    return recommend(hourly_usage(lines), offers, params=params, resources=lines, rule=rule)
 
 
 def size_reservations(
@@ -108,11 +102,13 @@ def recommend_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     offers = inputs.stored_offers(spark, tables_dir)
     params = PlanParams(start=STANDARD_PLAN.start, end=STANDARD_PLAN.end, block_size=STANDARD_PLAN.block_size)
     lines = materialize(capacity_lines(usage, params), "capacity-lines")
-    hourly = hourly_usage(lines, ACCOUNT_SERIES)
-    summary = series_summary(lines, hourly, None, params, ACCOUNT_SERIES)
-    filled = zero_fill(hourly, summary, ACCOUNT_SERIES)
     return recommend(
-        summary, filled, offers, ACCOUNT_SERIES, leading=[F.col("line_item_usage_account_id").alias("AccountId")]
+        hourly_usage(lines, ACCOUNT_SERIES),
+        offers,
+        ACCOUNT_SERIES,
+        params=params,
+        resources=lines,
+        leading=[F.col("line_item_usage_account_id").alias("AccountId")],
     )
 
 
@@ -280,9 +276,9 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         *REQUEST_SERIES, "hour", "usage", "lines", "sku", "latest"
     )
     resources = account_resources.join(request_days, on, "inner").select(*REQUEST_SERIES, "line_item_resource_id")
-    _, filled, sized = _windowed_recommendation(hourly, resources, windows, offers, REQUEST_SERIES)
-    with_map = join_keys(sized, usage_maps(filled, REQUEST_SERIES), REQUEST_SERIES, "left")
-    results = with_map.select(F.col("request_id"), *recommendation_columns(REQUEST_SERIES))
+    results = recommend(
+        hourly, offers, REQUEST_SERIES, windows=windows, resources=resources, leading=[F.col("request_id")]
+    )
     path = scratch_path(spark, "request-recommendations")
     write_request_results(results, path)
     return read_request_results(spark, path)

@@ -75,14 +75,12 @@ def test_february_of_monthly_equals_single_window(spark, tables):
     monthly = sizing_jobs.monthly_recommendations(spark, tables).where(F.col("month") == dt.date(2026, 2, 1))
     params = PlanParams(start=dt.date(2026, 2, 1), end=dt.date(2026, 3, 1), block_size=100)
     usage = inputs.usage_lines(spark, tables)
-    from capacity_planner.operators.series import capacity_lines, hourly_usage, series_summary, zero_fill
+    from capacity_planner.operators.series import capacity_lines, hourly_usage
     from capacity_planner.operators.sizing import recommend
 
     keys = ["line_item_usage_account_id", "product_region", "product_usagetype"]
     lines = capacity_lines(usage, params)
-    hourly = hourly_usage(lines, keys)
-    summary = series_summary(lines, hourly, None, params, keys)
-    single = recommend(summary, zero_fill(hourly, summary, keys), inputs.offers(spark, tables), keys,
+    single = recommend(hourly_usage(lines, keys), inputs.offers(spark, tables), keys, params=params, resources=lines,
                        leading=[F.col("line_item_usage_account_id").alias("AccountId")])
     assert _rows(monthly, ["account_id", "product_region", "product_usagetype", "leaseterm", "purchaseoption", "blocks"]) == _rows(
         single, ["AccountId", "UsageRegion", "UsageType", "LeaseTerm", "PurchaseOption", "ReservedCapacityUnitsOf100"]
