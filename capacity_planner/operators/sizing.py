@@ -96,9 +96,9 @@ def breakeven_levels(
 ) -> DataFrame:
     """Add ``level`` and ``blocks`` to series-offer rows.
 
-    ``rule="as_written"`` counts hours at or *below* a level, which the
-    original tool did by mistake: the largest level then always qualifies
-    when b * N <= N, so it recommends the peak.
+    ``rule="as_written"`` counts hours at or *below* a level instead, a
+    common slip kept for comparison: the largest level then always
+    qualifies when b * N <= N, so it recommends the peak.
     """
     b = F.col("o_breakevenpercentage")
     if rule == AS_WRITTEN:

@@ -40,8 +40,8 @@ class PlanParams:
     ``start`` is inclusive and ``end`` exclusive, both at midnight UTC.
     ``account_id`` restricts usage to one linked account; ``None`` sizes
     every account (or pools them, depending on the job).  ``include_end``
-    reproduces the original tool's closed hour list, which adds an always
-    idle hour at ``end``.
+    closes the hour list at ``end``, which adds an always idle hour, for
+    comparison with sizing done that way.
     """
 
     start: dt.date

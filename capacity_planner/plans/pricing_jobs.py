@@ -116,8 +116,8 @@ def append_offers(spark: SparkSession, tables_dir: str, overwrite: bool = False)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables as views) that states what the jobs
-# above return; the test suite compares each job with it.
+# SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with it.
 
 # Rate rows with NULL read as '' and the price parsed.
 RATES_SQL = """

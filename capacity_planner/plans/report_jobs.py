@@ -266,8 +266,8 @@ def cost_by_team_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables as views) that states what the jobs
-# above return; the test suite compares each job with it.
+# SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with it.
 
 CURRENT_LINES_SQL = """
 current_lines AS (

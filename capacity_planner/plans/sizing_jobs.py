@@ -83,7 +83,7 @@ def recommend_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's rule: inverted count and a closed hour list; recommends the peak."""
+    """The at-or-below rule with a closed hour list, kept for comparison; it recommends the peak."""
     usage = inputs.sizing_usage(spark, tables_dir)
     offers = inputs.stored_offers(spark, tables_dir)
     params = PlanParams(
@@ -419,8 +419,8 @@ def unpriced_usage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables as views) that states what the jobs
-# above return; the test suite compares each job with it.  The breakeven
+# SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with it.  The breakeven
 # level is stated as the ceil(b * N)-th largest hour, independently of the
 # window-and-join plan used above.
 

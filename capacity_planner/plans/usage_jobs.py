@@ -215,8 +215,8 @@ def top_accounts_by_capacity(spark: SparkSession, tables_dir: str, top: int = 20
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables as views) that states what the jobs
-# above return; the test suite compares each job with it.
+# SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with it.
 
 # Current line items: the latest delivery of every line item id, once.
 CURRENT_LINES_SQL = """

@@ -71,6 +71,6 @@ def sql_rows(con, sql: str, columns: list[str]) -> list:
     rel = con.sql(sql)
     names = rel.columns
     missing = [c for c in columns if c not in names]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"result SQL lacks columns {missing}"
     idx = [names.index(c) for c in columns]
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]

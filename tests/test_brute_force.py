@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python over the same tables at sf0.01."""
+"""Jobs without an SQL statement, checked against brute-force Python over the same tables at sf0.01."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def con(tables):
 
 @pytest.fixture(scope="module")
 def series(con):
-    """Zero-filled hourly usage per (region, usage type), in hour order, from the reference SQL."""
+    """Zero-filled hourly usage per (region, usage type), in hour order, from its SQL statement."""
     out = defaultdict(list)
     for region, utype, hour, usage in con.sql(usage_jobs.ZERO_FILLED_USAGE_SQL + " ORDER BY hour").fetchall():
         out[(region, utype)].append((hour, usage))

@@ -1,4 +1,4 @@
-"""Each job against reference SQL that states what it returns, at sf0.01 and on the odd tables."""
+"""Each job against an SQL statement of what it returns, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     job, sql = CASES[name]
     tables = data_dir(scale)
     df = job(spark, tables)
