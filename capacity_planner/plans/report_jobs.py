@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from capacity_planner.plans import inputs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
 from capacity_planner.sources.tables import read_table, scratch_path, table_path
 from capacity_planner.sources.usage_report import read_usage_report
+from capacity_planner.streaming.tables import new_version
 
 MONTH_PARTITION = "usage_month"
 
@@ -30,23 +33,34 @@ def curate(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     return line_ops.current_lines(merged)
 
 
-def write_current_table(current: DataFrame, path: str) -> None:
-    """Write the current table partitioned by usage month, replacing only the months present.
+def write_current_table(current: DataFrame, path: str) -> str:
+    """Store a new version of the current table under ``path``, partitioned by usage month.
 
-    Dynamic partition overwrite rewrites exactly the months that received
-    rows, so a rerun over the same deliveries writes the same files.
+    Nothing already under ``path`` is touched: every merge writes a version
+    folder, and readers take the newest one.  Rerunning the merge over the
+    same deliveries writes an equal version.  Returns the version written.
     """
+    version = new_version()
     (
         current.withColumn(MONTH_PARTITION, month_of("line_item_usage_start_date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy(MONTH_PARTITION)
-        .parquet(path)
+        .parquet(os.path.join(path, f"version={version}"))
     )
+    return version
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*USAGE_LINE_COLUMNS)
+    """The newest version of a current table written by ``write_current_table``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(
+        status.getPath().getName() for status in fs.listStatus(root) if status.getPath().getName().startswith("version=")
+    )
+    if not versions:
+        raise FileNotFoundError(f"no version of a current table under {path}")
+    return spark.read.parquet(os.path.join(path, versions[-1])).select(*USAGE_LINE_COLUMNS)
 
 
 def curate_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,11 +90,11 @@ def publish_checked_lines(current: DataFrame, clean_path: str, quarantine_path:
     staged = scratch_path(spark, "checked-lines")
     checked.write.mode("errorifexists").parquet(staged)
     rows = spark.read.parquet(staged)
-    rows.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(MONTH_PARTITION).parquet(clean_path)
+    rows.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
+        MONTH_PARTITION
+    ).parquet(clean_path)
     rows.where(F.col("reason").isNotNull()).select("line_item_id", "line_item_usage_account_id", "reason").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
@@ -118,8 +132,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_rejected_requests(checked: DataFrame, path: str) -> None:
-    """Store the requests that cannot be sized, with their reason."""
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
+    """Store the requests that cannot be sized, with their reason, at a new ``path``."""
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(path)
 
 
 def validate_plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

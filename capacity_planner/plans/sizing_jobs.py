@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
 from capacity_planner.sources.offers_table import read_offers
 from capacity_planner.sources.tables import materialize, read_table, scratch_path
 from capacity_planner.sources.usage_report import read_usage_report
+from capacity_planner.streaming.tables import new_version
 
 
 def recommend_for_account(
@@ -285,22 +287,22 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_request_results(results: DataFrame, path: str) -> None:
-    """Store results keyed by request: rerunning a request replaces exactly its rows.
+    """Store results keyed by request: a rerun of a request replaces exactly its rows.
 
-    The table is partitioned by request id and written with dynamic
-    partition overwrite, so a rerun rewrites only the requests it carries.
+    Each run appends a new ``run=`` folder partitioned by request id and
+    deletes nothing; ``read_request_results`` serves every request from the
+    newest run that holds it.
     """
-    (
-        results.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("request_id")
-        .parquet(path)
-    )
+    results.write.mode("errorifexists").partitionBy("request_id").parquet(os.path.join(path, f"run={new_version()}"))
 
 
 def read_request_results(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.select("request_id", *[c for c in stored.columns if c != "request_id"])
+    stored = spark.read.option("basePath", path).parquet(path)
+    newest = stored.groupBy("request_id").agg(F.max("run").alias("__newest"))
+    current = stored.join(newest, "request_id").where(F.col("run") == F.col("__newest")).drop("run", "__newest")
+    return current.select(
+        F.col("request_id").cast("long").alias("request_id"), *[c for c in current.columns if c != "request_id"]
+    )
 
 
 def _month_windows(spark: SparkSession, months: list[dt.date], block_size: int) -> DataFrame:

@@ -1,26 +1,43 @@
 """Append-only tables keyed by micro-batch, read back as an upsert view.
 
 Without a transactional table format, exactly-once output follows from two
-rules: every micro-batch writes only its own folder (``batch_id=N``), with
-overwrite, so a batch replayed after a failure replaces its earlier partial
-output instead of adding to it; and readers resolve each key to the row of
-the newest batch (merge on read).  A stream's checkpoint records which
-batches are committed; a restarted query replays the first uncommitted one.
+rules: every write goes to a new folder (``batch_id=N/attempt=A``) and
+nothing is ever deleted, so a batch replayed after a failure adds a newer
+attempt beside its earlier, possibly partial, one; and readers resolve each
+key to the row of the newest batch and, within it, the newest attempt
+(merge on read).  A stream's checkpoint records which batches are
+committed; a restarted query replays the first uncommitted one, and a
+replay recomputes the same rows from the same input.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+
+
+def new_version() -> str:
+    """A folder value that sorts after every earlier one written by this driver."""
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 class BatchLog:
-    """Rows appended per micro-batch under ``<path>/batch_id=N``."""
+    """Rows appended per micro-batch under ``<path>/batch_id=N/attempt=A``."""
 
     def __init__(self, spark: SparkSession, path: str, schema=None):
         self.spark = spark
@@ -28,21 +45,35 @@ class BatchLog:
         self.schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={int(batch_id)}"))
+        folder = os.path.join(self.path, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={new_version()}")
+        rows.write.mode("errorifexists").parquet(folder)
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        return path_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows with their ``batch_id``; empty with the given schema before the first batch."""
+    def read_attempts(self) -> DataFrame:
+        """Every row with its ``batch_id`` and ``attempt``; empty with the given schema before any batch."""
         if not self.exists():
             if self.schema is None:
                 raise FileNotFoundError(self.path)
-            return self.spark.createDataFrame([], self.schema).withColumn(BATCH, F.lit(0).cast("int"))
-        return self.spark.read.parquet(self.path)
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn(BATCH, F.lit(0).cast("int")).withColumn(ATTEMPT, F.lit("").cast("string"))
+        return self.spark.read.option("basePath", self.path).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """Every row with its ``batch_id``.  A replayed batch's attempts repeat rows, which
+        readers of line versions drop as copies of one version."""
+        return self.read_attempts().drop(ATTEMPT)
+
+    def newest_attempts(self) -> DataFrame:
+        """Rows of the newest attempt of every batch."""
+        rows = self.read_attempts()
+        newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias("__newest"))
+        return (
+            rows.join(F.broadcast(newest), BATCH)
+            .where(F.col(ATTEMPT) == F.col("__newest"))
+            .drop("__newest", ATTEMPT)
+        )
 
 
 class UpsertTable(BatchLog):
@@ -54,7 +85,7 @@ class UpsertTable(BatchLog):
         self.deleted = deleted
 
     def read(self) -> DataFrame:
-        rows = super().read()
+        rows = self.newest_attempts()
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
         latest = rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", BATCH)
         if self.deleted is not None:
@@ -66,6 +97,6 @@ class SnapshotTable(BatchLog):
     """A result replaced as a whole by every batch: readers see the newest batch only."""
 
     def read(self) -> DataFrame:
-        rows = super().read()
+        rows = self.newest_attempts()
         newest = rows.agg(F.max(BATCH)).scalar()
         return rows.where(F.col(BATCH) == newest).drop(BATCH)

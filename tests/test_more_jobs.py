@@ -158,3 +158,27 @@ def test_curation_is_idempotent(spark, tables):
     once = report_jobs.curate(None, usage)
     again = report_jobs.curate(once, usage)
     assert Counter(map(tuple, once.collect())) == Counter(map(tuple, again.collect()))
+
+
+def test_request_results_rerun_replaces_only_its_rows(spark):
+    from capacity_planner.plans.sizing_jobs import read_request_results, write_request_results
+    from capacity_planner.sources.tables import scratch_path
+
+    path = scratch_path(spark, "request-results")
+    first = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "c", 3.0)], "request_id long, k string, v double")
+    write_request_results(first, path)
+    write_request_results(spark.createDataFrame([(1, "z", 9.0)], "request_id long, k string, v double"), path)
+    got = sorted(tuple(r) for r in read_request_results(spark, path).collect())
+    assert got == [(1, "z", 9.0), (2, "c", 3.0)]
+
+
+def test_current_table_versions_and_rerun(spark, tables):
+    from capacity_planner.sources.tables import scratch_path
+
+    usage = spark.read.parquet(os.path.join(tables, "usage_lines.parquet"))
+    path = scratch_path(spark, "current-table")
+    report_jobs.write_current_table(report_jobs.curate(None, usage), path)
+    first = Counter(map(tuple, report_jobs.read_current_table(spark, path).collect()))
+    merged = report_jobs.curate(report_jobs.read_current_table(spark, path), usage)
+    report_jobs.write_current_table(merged, path)
+    assert Counter(map(tuple, report_jobs.read_current_table(spark, path).collect())) == first
