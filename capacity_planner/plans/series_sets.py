@@ -34,10 +34,13 @@ class SeriesSet:
     params: PlanParams
 
 
-def build_series(usage: DataFrame, params: PlanParams, keys: Sequence[str] = SERIES) -> SeriesSet:
+def build_series(
+    usage: DataFrame, params: PlanParams, keys: Sequence[str] = SERIES, with_resources: bool = True
+) -> SeriesSet:
+    """Capacity lines (written once to shared scratch), hourly usage, summary and zero-filled hours."""
     lines = materialize(capacity_lines(usage, params), "capacity-lines")
     hourly = hourly_usage(lines, keys)
-    summary = series_summary(lines, hourly, None, params, keys)
+    summary = series_summary(lines if with_resources else None, hourly, None, params, keys)
     filled = zero_fill(hourly, summary, keys)
     return SeriesSet(lines, hourly, summary, filled, list(keys), params)
 
@@ -50,7 +53,7 @@ def standard_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
 def span_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
     """Every account over the whole usage span, per account, region and usage type."""
     params = PlanParams(start=USAGE_SPAN[0], end=USAGE_SPAN[1], block_size=STANDARD_PLAN.block_size)
-    return build_series(inputs.usage_lines(spark, tables_dir), params, ACCOUNT_SERIES)
+    return build_series(inputs.usage_lines(spark, tables_dir), params, ACCOUNT_SERIES, with_resources=False)
 
 
 def all_accounts_window(start: dt.date, end: dt.date) -> PlanParams:

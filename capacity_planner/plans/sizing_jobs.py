@@ -14,16 +14,16 @@ from capacity_planner.operators.series import (
     SERIES,
     capacity_lines,
     hourly_usage,
-    series_summary,
-    zero_fill,
 )
 from capacity_planner.operators.sizing import (
     AS_WRITTEN,
     DOCUMENTED,
     breakeven_rank,
     levels_at_ranks,
+    level_from_ranked,
     rank_hours,
     recommend,
+    series_profiles,
 )
 from capacity_planner.operators.sizing import blocks as blocks_of
 from capacity_planner.operators.sizing import breakeven_levels as size_rows
@@ -205,22 +205,19 @@ def overage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Many windows in one run: planning requests, calendar months, rolling windows.
 
 
-def _windowed_recommendation(
-    hourly: DataFrame,
-    resources: DataFrame | None,
-    windows: DataFrame,
-    offers: DataFrame,
-    keys: list[str],
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Summary, zero-filled hours and sized series-offer rows for series with their own windows.
+def _sized_windows(
+    hourly: DataFrame, windows: DataFrame, offers: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Series-offer rows with level and blocks for series that carry their own windows.
 
-    ``hourly`` holds one row per series and hour; ``resources`` one row per
-    series and resource id (or None to leave resource ids empty).
+    One aggregation per series builds its zero-filled, ranked hours
+    (``series_profiles``); every offer then reads its level from the row.
     """
-    summary = series_summary(resources, hourly, windows, None, keys)
-    filled = zero_fill(hourly, summary, keys)
-    sized = size_rows(attach_offers(summary, offers, keys), rank_hours(filled, keys), keys)
-    return summary, filled, sized
+    profiles = series_profiles(hourly, keys, windows=windows)
+    joined = attach_offers(profiles, offers, keys)
+    return joined.withColumn("level", level_from_ranked()).withColumn(
+        "blocks", blocks_of(F.col("level"), F.col("block_size"))
+    )
 
 
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +332,7 @@ def monthly_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month"))
     hourly = materialize(hourly_usage(lines, MONTH_SERIES), "monthly-hours")
     windows = _month_windows(spark, months, STANDARD_PLAN.block_size)
-    _, _, sized = _windowed_recommendation(hourly, None, windows, offers, MONTH_SERIES)
+    sized = _sized_windows(hourly, windows, offers, MONTH_SERIES)
     return sized.select(
         "month",
         F.col("line_item_usage_account_id").alias("account_id"),
@@ -380,9 +377,7 @@ def rolling_window_recommendations(spark: SparkSession, tables_dir: str, days: i
             F.lit(STANDARD_PLAN.block_size).alias("block_size"),
         )
     )
-    summary = series_summary(None, replicated.drop("lines"), windows, None, ROLLING_SERIES)
-    filled = zero_fill(replicated, summary, ROLLING_SERIES)
-    sized = size_rows(attach_offers(summary, offers, ROLLING_SERIES), rank_hours(filled, ROLLING_SERIES), ROLLING_SERIES)
+    sized = _sized_windows(replicated, windows, offers, ROLLING_SERIES)
     return sized.where(F.col("o_sku").isNotNull()).select(
         "window_end",
         *SERIES,
