@@ -6,6 +6,8 @@ and behave the same with ANSI mode on or off.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ from capacity_planner.params import CAPACITY_USAGE_PATTERN, READ_CAPACITY_PATTER
 REGION_PREFIX_PATTERN = r"^([A-Za-z]{2,3}[0-9]*)-"
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal.
+
+    Built from its text, so the session time zone cannot shift it (a Python
+    ``datetime`` literal is a zoned instant, converted again on the cast).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def blank_as_empty(c: str | Column) -> Column:
     """Treat NULL and '' alike by mapping NULL to ''."""
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.columns import ntz_literal
 from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.profiles import linear_trend
 
@@ -37,16 +38,16 @@ def forecast_hours(
     the series' least-squares trend and s the mean residual of that hour of
     the week over the history.
     """
-    with_origin = filled.withColumn("__origin", F.lit(origin).cast("timestamp_ntz"))
+    with_origin = filled.withColumn("__origin", ntz_literal(origin))
     trend = linear_trend(with_origin, "__origin", keys)
-    t = F.timestamp_diff("HOUR", F.lit(origin).cast("timestamp_ntz"), F.col("hour")).cast("double")
+    t = F.timestamp_diff("HOUR", ntz_literal(origin), F.col("hour")).cast("double")
     fitted = join_keys(with_origin, trend, keys, "inner").withColumn(
         "__fit",
         F.coalesce(F.col("intercept"), F.lit(0.0)) + F.coalesce(F.col("slope_per_day") / F.lit(24.0), F.lit(0.0)) * t,
     )
     season = fitted.groupBy(*keys, _how().alias("how")).agg(F.avg(F.col("usage") - F.col("__fit")).alias("season"))
-    start = F.lit(horizon_start).cast("timestamp_ntz")
-    last = F.lit(horizon_start + dt.timedelta(hours=horizon_hours - 1)).cast("timestamp_ntz")
+    start = ntz_literal(horizon_start)
+    last = ntz_literal(horizon_start + dt.timedelta(hours=horizon_hours - 1))
     future = trend.select(*keys, "intercept", "slope_per_day", F.explode(F.sequence(start, last, hour_step())).alias("hour"))
     future = future.withColumn("how", _how())
     projected = join_keys(future, season, [*keys, "how"], "left")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capacity_planner.functions.columns import hour_of, is_capacity_usage_type
+from capacity_planner.functions.columns import hour_of, is_capacity_usage_type, ntz_literal
 from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.lines import current_lines
 from capacity_planner.params import DEFAULT_SERVICE_CODE, PlanParams
@@ -47,9 +47,9 @@ def window_predicate(start: dt.datetime | None, end: dt.datetime | None) -> Colu
     ts = F.col("line_item_usage_start_date")
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (ts >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (ts >= ntz_literal(start))
     if end is not None:
-        cond = cond & (ts < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (ts < ntz_literal(end))
     return cond
 
 
@@ -98,7 +98,7 @@ def with_window(df: DataFrame, params: PlanParams) -> DataFrame:
     """Attach one evaluation window to every series, as literal columns."""
     return df.withColumns(
         {
-            "window_start": F.lit(params.start_ts).cast("timestamp_ntz"),
+            "window_start": ntz_literal(params.start_ts),
             "n_hours": F.lit(params.hours),
             "block_size": F.lit(params.block_size),
         }

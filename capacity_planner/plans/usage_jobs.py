@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capacity_planner.functions.columns import capacity_kind, day_of
+from capacity_planner.functions.columns import capacity_kind, day_of, ntz_literal
 from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators import profiles
 from capacity_planner.operators.lines import current_lines
@@ -114,7 +114,7 @@ def anomalous_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Straight-line trend of every account's series over the whole span."""
     s = span_series(spark, tables_dir)
-    filled = s.filled.withColumn("__origin", F.lit(s.params.start_ts).cast("timestamp_ntz"))
+    filled = s.filled.withColumn("__origin", ntz_literal(s.params.start_ts))
     trend = profiles.linear_trend(filled, "__origin", ACCOUNT_SERIES)
     return trend.withColumnRenamed("line_item_usage_account_id", "account_id")
 

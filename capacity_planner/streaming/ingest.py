@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.columns import ntz_literal
 from capacity_planner.operators.lines import VERSION, current_lines
 from capacity_planner.schemas import USAGE_LINE_COLUMNS, USAGE_LINE_SCHEMA
 from capacity_planner.streaming.tables import BATCH, BatchLog
@@ -38,13 +39,13 @@ class DeliveryIngest:
         applied = 0
         while max_batches is None or applied < max_batches:
             batch_no, through = self.last_commit()
-            pending = deliveries if through is None else deliveries.where(F.col(VERSION) > F.lit(through))
+            pending = deliveries if through is None else deliveries.where(F.col(VERSION) > ntz_literal(through))
             upper = (
                 pending.select(VERSION).distinct().orderBy(VERSION).limit(deliveries_per_batch).agg(F.max(VERSION)).first()[0]
             )
             if upper is None:
                 break
-            batch = pending.where(F.col(VERSION) <= F.lit(upper)).select(*USAGE_LINE_COLUMNS)
+            batch = pending.where(F.col(VERSION) <= ntz_literal(upper)).select(*USAGE_LINE_COLUMNS)
             self.lines.write(batch, batch_no + 1)
             commit = self.spark.createDataFrame([(upper,)], "through timestamp_ntz")
             self.commits.write(commit, batch_no + 1)

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from capacity_planner.functions.columns import ntz_literal
 from capacity_planner.plans import report_jobs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
 from capacity_planner.sources.tables import scratch_path
@@ -30,7 +31,7 @@ def usage(spark, tables):
 
 def land(spark, usage, landing, lo, hi):
     """Write the deliveries with lo <= delivered_at < hi as one more file in ``landing``."""
-    part = usage.where((F.col("delivered_at") >= F.lit(lo)) & (F.col("delivered_at") < F.lit(hi)))
+    part = usage.where((F.col("delivered_at") >= ntz_literal(lo)) & (F.col("delivered_at") < ntz_literal(hi)))
     part.coalesce(1).write.parquet(os.path.join(landing, f"delivery-{lo:%Y%m%d%H}"))
 
 
@@ -110,7 +111,7 @@ def test_ingest_survives_a_stop_inside_a_batch(spark, usage, tables):
     # A run that dies after writing its rows but before its commit record.
     ingest = DeliveryIngest(spark, state)
     batch_no, through = ingest.last_commit()
-    pending = usage.where(F.col("delivered_at") > F.lit(through))
+    pending = usage.where(F.col("delivered_at") > ntz_literal(through))
     ingest.lines.write(pending.limit(5), batch_no + 1)
     while DeliveryIngest(spark, state).run(usage, deliveries_per_batch=40, max_batches=3) > 0:
         pass
