@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capacity_planner.operators import costing
@@ -466,3 +466,78 @@ LEFT JOIN ranked r
  AND r.product_usagetype IS NOT DISTINCT FROM s.product_usagetype
  AND r.pos = CAST(ceil(g.breakeven * 720.0) AS BIGINT)
 """
+
+
+# ---------------------------------------------------------------------------
+# Choosing between offers, and how much the evaluation period matters.
+
+
+def best_reservation_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series, the offer whose recommended reservation saves the most over the window.
+
+    Every priced offer is costed at its own recommended block count; the
+    series keeps the offer with the largest window saving (ties: shorter
+    lease, then purchase option name).  Series whose best saving is not
+    positive are kept, flagged ``worth_buying = false``.
+    """
+    s, sized, _ = _sized_standard(spark, tables_dir)
+    costs = costing.window_costs(sized, s.filled)
+    w = Window.partitionBy(*SERIES).orderBy(F.desc_nulls_last("savings"), F.asc("leaseterm"), F.asc("purchaseoption"))
+    best = costs.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+    return best.select(
+        *SERIES,
+        "leaseterm",
+        "purchaseoption",
+        F.floor(F.col("reserved_units") / F.lit(STANDARD_PLAN.block_size)).cast("long").alias("blocks"),
+        "on_demand_cost",
+        "reserved_cost",
+        "savings",
+        F.coalesce(F.col("savings") > 0, F.lit(False)).alias("worth_buying"),
+    )
+
+
+# Lengths, in days, of the evaluation windows compared by the sensitivity report.
+WINDOW_LENGTHS = [7, 14, 30, 60, 90]
+
+
+def window_length_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks per series and offer for windows of 7 to 90 days that all end when the data ends.
+
+    A short window can catch an unusually busy or quiet stretch and a long
+    one averages over growth; comparing them shows how robust the
+    recommendation is.  Hourly usage is computed once for the longest
+    window and replicated to the shorter windows it contains.
+    """
+    usage = inputs.usage_lines(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
+    end = USAGE_SPAN[1]
+    longest = max(WINDOW_LENGTHS)
+    params = PlanParams(
+        start=end - dt.timedelta(days=longest), end=end, account_id=STANDARD_PLAN.account_id,
+        block_size=STANDARD_PLAN.block_size,
+    )
+    hourly = materialize(hourly_usage(capacity_lines(usage, params)), "hourly-usage")
+    lengths = spark.createDataFrame([(d,) for d in WINDOW_LENGTHS], "window_days int")
+    windows = F.broadcast(
+        lengths.select(
+            "window_days",
+            F.date_sub(F.lit(end), F.col("window_days")).cast("timestamp_ntz").alias("window_start"),
+            (F.col("window_days") * F.lit(24)).alias("n_hours"),
+            F.lit(STANDARD_PLAN.block_size).alias("block_size"),
+        )
+    )
+    day = F.to_date("hour")
+    fits = F.filter(
+        F.array(*[F.lit(d) for d in WINDOW_LENGTHS]), lambda d: day >= F.date_sub(F.lit(end), d)
+    )
+    replicated = hourly.withColumn("window_days", F.explode(fits))
+    keys = ["window_days", *SERIES]
+    sized = _sized_windows(replicated, windows, offers, keys)
+    return sized.where(F.col("o_sku").isNotNull()).select(
+        "window_days",
+        *SERIES,
+        F.col("o_leaseterm").alias("leaseterm"),
+        F.col("o_purchaseoption").alias("purchaseoption"),
+        "level",
+        "blocks",
+    )

@@ -85,3 +85,27 @@ def test_february_of_monthly_equals_single_window(spark, tables):
     assert _rows(monthly, ["account_id", "product_region", "product_usagetype", "leaseterm", "purchaseoption", "blocks"]) == _rows(
         single, ["AccountId", "UsageRegion", "UsageType", "LeaseTerm", "PurchaseOption", "ReservedCapacityUnitsOf100"]
     )
+
+
+@pytest.mark.parametrize("days", [7, 30, 90])
+def test_each_window_length_equals_single_window(spark, tables, days):
+    end = dt.date(2026, 4, 1)
+    got = sizing_jobs.window_length_sensitivity(spark, tables).where(F.col("window_days") == days)
+    params = PlanParams(start=end - dt.timedelta(days=days), end=end, account_id=STANDARD_PLAN.account_id, block_size=100)
+    single = _levels(spark, tables, params).where(F.col("LeaseTerm").isNotNull())
+    assert _rows(got, ["product_region", "product_usagetype", "leaseterm", "purchaseoption", "blocks"]) == _rows(
+        single, ["UsageRegion", "UsageType", "LeaseTerm", "PurchaseOption", "ReservedCapacityUnitsOf100"]
+    )
+
+
+def test_best_reservation_is_the_largest_saving(spark, tables):
+    costs = sizing_jobs.window_cost_at_recommendation(spark, tables).collect()
+    best = {}
+    for r in costs:
+        key = (r.product_region, r.product_usagetype)
+        if key not in best or r.savings > best[key]:
+            best[key] = r.savings
+    got = {(r.product_region, r.product_usagetype): r.savings for r in sizing_jobs.best_reservation_per_series(spark, tables).collect()}
+    assert got.keys() == best.keys()
+    for k in best:
+        assert math.isclose(got[k], best[k], rel_tol=1e-12, abs_tol=1e-12)
