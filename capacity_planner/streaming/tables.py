@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from capacity_planner.sources.tables import path_exists
+
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 
@@ -29,13 +31,6 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 class BatchLog:
     """Rows appended per micro-batch under ``<path>/batch_id=N/attempt=A``."""
 
