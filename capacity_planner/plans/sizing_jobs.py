@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from capacity_planner.operators import costing
 from capacity_planner.operators.series import (
@@ -31,6 +32,7 @@ from capacity_planner.operators.sizing import series_offers as attach_offers
 from capacity_planner.operators.validation import validate_requests
 from capacity_planner.params import STANDARD_PLAN, USAGE_SPAN, PlanParams
 from capacity_planner.plans import inputs
+from capacity_planner.schemas import RECOMMENDATION_SCHEMA
 from capacity_planner.plans import pricing_jobs as pricing_sql
 from capacity_planner.plans import usage_jobs as usage_sql
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
@@ -293,13 +295,20 @@ def write_request_results(results: DataFrame, path: str) -> None:
     results.write.mode("errorifexists").partitionBy("request_id").parquet(os.path.join(path, f"run={new_version()}"))
 
 
-def read_request_results(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.option("basePath", path).parquet(path)
+REQUEST_RESULT_SCHEMA = StructType(
+    [StructField("request_id", LongType()), *RECOMMENDATION_SCHEMA.fields, StructField("run", StringType())]
+)
+
+
+def read_request_results(spark: SparkSession, path: str, schema: StructType = REQUEST_RESULT_SCHEMA) -> DataFrame:
+    """Every request's rows from the newest run that holds it (an empty table before any).
+
+    ``schema`` lists the stored columns with ``request_id`` and ``run``.
+    """
+    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
     newest = stored.groupBy("request_id").agg(F.max("run").alias("__newest"))
     current = stored.join(newest, "request_id").where(F.col("run") == F.col("__newest")).drop("run", "__newest")
-    return current.select(
-        F.col("request_id").cast("long").alias("request_id"), *[c for c in current.columns if c != "request_id"]
-    )
+    return current.select("request_id", *[c for c in current.columns if c != "request_id"])
 
 
 def _month_windows(spark: SparkSession, months: list[dt.date], block_size: int) -> DataFrame:

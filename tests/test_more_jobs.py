@@ -168,7 +168,8 @@ def test_request_results_rerun_replaces_only_its_rows(spark):
     first = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "c", 3.0)], "request_id long, k string, v double")
     write_request_results(first, path)
     write_request_results(spark.createDataFrame([(1, "z", 9.0)], "request_id long, k string, v double"), path)
-    got = sorted(tuple(r) for r in read_request_results(spark, path).collect())
+    schema = "request_id long, k string, v double, run string"
+    got = sorted(tuple(r) for r in read_request_results(spark, path, spark.createDataFrame([], schema).schema).collect())
     assert got == [(1, "z", 9.0), (2, "c", 3.0)]
 
 
