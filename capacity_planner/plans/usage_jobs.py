@@ -112,10 +112,15 @@ def anomalous_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Straight-line trend of every account's series over the whole span."""
+    """Straight-line trend of every account's series over the whole span.
+
+    Fitted from the busy hours with closed-form sums for the idle ones, so
+    the span's zero-filled hours are never generated.
+    """
     s = span_series(spark, tables_dir)
-    filled = s.filled.withColumn("__origin", ntz_literal(s.params.start_ts))
-    trend = profiles.linear_trend(filled, "__origin", ACCOUNT_SERIES)
+    trend = profiles.linear_trend_from_busy_hours(
+        s.hourly, ntz_literal(s.params.start_ts), F.lit(s.params.hours), ACCOUNT_SERIES
+    )
     return trend.withColumnRenamed("line_item_usage_account_id", "account_id")
 
 
