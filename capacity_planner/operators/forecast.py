@@ -64,7 +64,7 @@ def level_shifts(filled: DataFrame, keys: Sequence[str], days: int = 7, min_z: f
 
     A day is a change point when the two means differ by more than
     ``min_z`` standard errors and the difference is the largest within
-    ``days`` days either side.  Windows are range frames over the day
+    ``days`` days either side (all tied days are reported).  Windows are range frames over the day
     number, partitioned by series.
     """
     daily = filled.groupBy(*keys, F.to_date("hour").alias("day")).agg(F.sum("usage").alias("daily"))
@@ -92,7 +92,8 @@ def level_shifts(filled: DataFrame, keys: Sequence[str], days: int = 7, min_z: f
         "mean_before",
         "mean_after",
         shift.alias("shift"),
-        F.when(se > 0, F.abs(shift) / se).alias("z"),
+        # Rounded, so days whose scores differ only by floating-point noise tie.
+        F.round(F.when(se > 0, F.abs(shift) / se), 6).alias("z"),
     )
     near = Window.partitionBy(*keys).orderBy("__d").rangeBetween(-days, days)
     peaks = scored.withColumn("__best", F.max("z").over(near))
