@@ -288,11 +288,12 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_request_results(results: DataFrame, path: str) -> None:
     """Store results keyed by request: a rerun of a request replaces exactly its rows.
 
-    Each run appends a new ``run=`` folder partitioned by request id and
-    deletes nothing; ``read_request_results`` serves every request from the
-    newest run that holds it.
+    Each run appends one new ``run=`` folder and deletes nothing;
+    ``read_request_results`` serves every request from the newest run that
+    holds it.  Runs are not partitioned by request, so millions of requests
+    do not become millions of directories.
     """
-    results.write.mode("errorifexists").partitionBy("request_id").parquet(os.path.join(path, f"run={new_version()}"))
+    results.write.mode("errorifexists").parquet(os.path.join(path, f"run={new_version()}"))
 
 
 REQUEST_RESULT_SCHEMA = StructType(
