@@ -155,4 +155,5 @@ def report_freshness(current: DataFrame, capacity: Column) -> DataFrame:
 
 
 def with_hour(lines: DataFrame) -> DataFrame:
+    """Adds the usage hour (start time truncated to the hour) of each line."""
     return lines.withColumn("hour", hour_of("line_item_usage_start_date"))

@@ -40,6 +40,7 @@ def normalize_rates(raw: DataFrame) -> DataFrame:
 
 
 def reserved_rates(rates: DataFrame) -> DataFrame:
+    """Rate rows of reserved-capacity terms."""
     return rates.where(F.col("termtype") == "Reserved")
 
 
@@ -53,6 +54,7 @@ def is_paid_on_demand(rates_termtype: Column, endingrange: Column, description:
 
 
 def paid_on_demand(rates: DataFrame) -> DataFrame:
+    """On-demand rate rows that are billed: the open top tier, free tier excluded."""
     return rates.where(
         is_paid_on_demand(
             blank_as_empty("termtype"), blank_as_empty("endingrange"), blank_as_empty("pricedescription")

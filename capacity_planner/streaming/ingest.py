@@ -22,6 +22,8 @@ from capacity_planner.streaming.tables import BATCH, BatchLog
 
 
 class DeliveryIngest:
+    """Applies report deliveries to a line log under ``state_dir``, one committed batch at a time."""
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.lines = BatchLog(spark, os.path.join(state_dir, "lines"), USAGE_LINE_SCHEMA)
@@ -53,6 +55,7 @@ class DeliveryIngest:
         return applied
 
     def committed_lines(self) -> DataFrame:
+        """Every line version written by a committed batch; rows of an uncommitted batch are ignored."""
         batch_no, _ = self.last_commit()
         return self.lines.read().where(F.col(BATCH) <= batch_no).drop(BATCH)
 
