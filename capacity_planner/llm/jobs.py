@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capacity_planner.llm import id_files, packing, shared_prefix, token_counts
+from capacity_planner.llm import id_files, near_duplicates, packing, shared_prefix, token_counts, vector_links
 from capacity_planner.sources.tables import read_table, scratch_path
 
 
@@ -43,3 +43,13 @@ def document_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     path = scratch_path(spark, "id-files")
     id_files.write_id_files(_documents(spark, tables_dir), path, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
     return id_files.read_id_files(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir), percent=80, width=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of at least 0.98."""
+    return vector_links.vector_links(read_table(spark, tables_dir, "embeddings"))
