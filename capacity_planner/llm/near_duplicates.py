@@ -168,7 +168,8 @@ def near_duplicates(
     buckets = firsts.groupBy("band").agg(F.min(order).alias("hub"), F.min("id").alias("low"), F.max("id").alias("high"))
     buckets = buckets.where("low != high").select("band", F.col("hub.id").alias("hub"))
     members = materialize(firsts.join(buckets, "band").select("hub", "id").distinct(), "groups")
-    wanted = members.select("id").distinct()
+    # nothing bounds the number of these ids, so they are never broadcast
+    wanted = members.select("id").distinct().hint("merge")
     texts = docs.select(F.col(key).cast("long").alias("id"), text).join(wanted, "id", "left_semi").dropDuplicates(["id"])
     sets = materialize(_set_table(texts, "id", text, width), "shingle-sets")
     sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
