@@ -106,9 +106,9 @@ def secret_report(docs: DataFrame, repository: str, owner: str, key: str = "doc_
     )
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Put a mask in place of every secret of any kind; a null text stays null and other text is left as it is."""
-    clean = F.col(text)
+def redacted(text: Column, mask: str = "[secret]") -> Column:
+    """A text with a mask in place of every secret of any kind; null stays null and other text is left as it is."""
+    clean = text
     for pattern, group, least in KINDS.values():
         if group:
             secret = pattern.rsplit("+", 1)[0] + f"{{{least},}})"
@@ -116,4 +116,4 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]")
         else:
             sized = pattern.replace("[A-Z0-9]+", f"[A-Z0-9]{{{least - 4},}}")
             clean = F.regexp_replace(clean, F.lit(sized), F.lit(mask))
-    return docs.withColumn(text, clean)
+    return clean

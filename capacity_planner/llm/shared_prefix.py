@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from capacity_planner.llm.word_units import UnitTokenizer, cut_at_spaces, flat, gather, text_slices
 
@@ -143,7 +143,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat_ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*map(rows.column, kept), pc.if_else(missing, None, lists)], [*kept, ids])
 
-    return docs.select(*kept, text).mapInArrow(run, docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema)
+    return docs.select(*kept, text).mapInArrow(run, docs.select(*kept).schema.add(ids, ArrayType(IntegerType())))
 
 
 def decode(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -159,7 +159,7 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "t
             column = pc.if_else(pc.is_null(lists), None, pa.array(texts, pa.string()))
             yield pa.RecordBatch.from_arrays([*map(rows.column, kept), column], [*kept, text])
 
-    return encoded.select(*kept, ids).mapInArrow(run, encoded.select(*kept, F.lit("").alias(text)).schema)
+    return encoded.select(*kept, ids).mapInArrow(run, encoded.select(*kept).schema.add(text, "string"))
 
 
 def round_trip(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
