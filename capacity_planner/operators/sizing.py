@@ -158,18 +158,18 @@ def series_profiles(
     """One row per series: totals, SKU, resources and the whole zero-filled window as arrays.
 
     A single aggregation over the hourly table (at most N rows per series)
-    gathers each series' busy hours into a map; the window's N hours are
-    then generated in the row and looked up, giving the output map
-    ``usage_per_hour`` and ``ranked``, the N values in descending order.
-    Zero filling, ranking and the level pick therefore need no further
-    shuffle, and no series holds more than its window's N values.
+    gathers each series' busy hours; the window's other hours join them with
+    zeros in the row, giving the output map ``usage_per_hour`` and
+    ``ranked``, the N values in descending order.  Zero filling, ranking and
+    the level pick therefore need no further shuffle, cost one sort of N
+    values each, and no series holds more than its window's N values.
     """
     agg = hourly.groupBy(*keys).agg(
         F.sum("usage").alias("total_usage"),
         F.count(F.lit(1)).alias("busy_hours"),
         F.max("sku").alias("sku"),
         F.max("latest").alias("latest"),
-        F.map_from_entries(F.collect_list(F.struct("hour", "usage"))).alias("__busy"),
+        F.collect_list(F.struct("hour", "usage")).alias("__busy"),
     )
     if params is not None:
         agg = with_window(agg, params)
@@ -181,9 +181,14 @@ def series_profiles(
     else:
         agg = agg.withColumn("resource_ids", F.lit(None).cast("array<string>"))
     spine = hour_spine_array(F.col("window_start"), F.col("n_hours"))
-    values = F.transform(spine, lambda h: F.coalesce(F.try_element_at(F.col("__busy"), h), F.lit(0.0)))
+    last = F.element_at("__spine", -1)
+    busy = F.filter("__busy", lambda x: x["hour"].between(F.col("window_start"), last))
+    busy = F.transform(busy, lambda x: F.struct(x["hour"].alias("hour"), F.coalesce(x["usage"], F.lit(0.0)).alias("usage")))
+    idle = F.array_except("__spine", F.col("__busy.hour"))
+    idle = F.transform(idle, lambda h: F.struct(h.alias("hour"), F.lit(0.0).alias("usage")))
     return (
-        agg.withColumn("__values", values)
+        agg.withColumn("__spine", spine)
+        .withColumn("__hours", F.sort_array(F.concat(busy, idle)))
         .select(
             *keys,
             *WINDOW_COLUMNS,
@@ -193,8 +198,8 @@ def series_profiles(
             "sku",
             "latest",
             F.coalesce(F.col("resource_ids"), F.array().cast("array<string>")).alias("resource_ids"),
-            F.map_from_arrays(spine, F.col("__values")).alias("usage_per_hour"),
-            F.sort_array(F.col("__values"), asc=False).alias("ranked"),
+            F.map_from_entries("__hours").alias("usage_per_hour"),
+            F.sort_array(F.col("__hours.usage"), asc=False).alias("ranked"),
         )
         .withColumn("peak_usage", F.element_at(F.col("ranked"), 1))
     )

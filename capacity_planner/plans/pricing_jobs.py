@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from capacity_planner.functions.columns import region_prefix
 from capacity_planner.operators import pricing
-from capacity_planner.operators.validation import usable_rate_rows, validate_rate_rows
+from capacity_planner.operators.validation import rejected_rate_rows, usable_rate_rows, validate_rate_rows
 from capacity_planner.plans import inputs
 from capacity_planner.sources.offers_table import append_offers as append_to_table
 from capacity_planner.sources.offers_table import create_offers_table as create_table
@@ -23,19 +23,19 @@ def load_price_list(
     raw_location: str,
     target_table: str,
     regions: DataFrame,
+    quarantine_path: str,
     location: str | None = None,
-    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Entry point of a price load: raw CSV files to a stored gzip Parquet offers table.
 
-    Rows that fail validation are written to ``quarantine_path`` (when
-    given) and left out; the rest are formatted.  The table is created at
+    Rows that fail validation are written to ``quarantine_path`` with their
+    reason and added to what earlier loads put there; the rest are
+    formatted.  The table is created at
     ``location`` when it does not exist yet, and appended to by position
     when it does.
     """
     raw = read_price_list_csv(spark, raw_location)
-    if quarantine_path is not None:
-        validate_rate_rows(raw).write.mode("errorifexists").parquet(quarantine_path)
+    rejected_rate_rows(raw).write.mode("append").parquet(quarantine_path)
     offers = pricing.format_price_list(usable_rate_rows(raw), regions)
     if spark.catalog.tableExists(target_table):
         return append_to_table(offers, target_table)

@@ -42,12 +42,14 @@ def read_price_list_csv(spark: SparkSession, path: str | list[str]) -> DataFrame
     return empty_for_null(drop_header_lines(raw))
 
 
-def write_price_list_csv(raw: DataFrame, path: str) -> None:
+def write_price_list_csv(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rate rows as quoted CSV in the price-list dialect (no header line)."""
     (
         raw.select(*RAW_PRICE_COLUMNS)
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .options(**PRICE_LIST_CSV_OPTIONS)
         .option("quoteAll", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
