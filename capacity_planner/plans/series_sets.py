@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capacity_planner.operators.series import (
     SERIES,
@@ -50,9 +51,15 @@ def standard_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
     return build_series(inputs.usage_lines(spark, tables_dir), STANDARD_PLAN)
 
 
-def span_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
-    """Every account over the whole usage span, per account, region and usage type."""
-    params = PlanParams(start=USAGE_SPAN[0], end=USAGE_SPAN[1], block_size=STANDARD_PLAN.block_size)
+def history_end(usage: DataFrame) -> dt.date:
+    """The day after the last usage hour of a report; the end of the standard span if it has no usage."""
+    last = usage.agg(F.max("line_item_usage_start_date")).first()[0]
+    return last.date() + dt.timedelta(days=1) if last else USAGE_SPAN[1]
+
+
+def span_series(spark: SparkSession, tables_dir: str, end: dt.date | None = None) -> SeriesSet:
+    """Every account over the standard span, or up to another end, per account, region and usage type."""
+    params = PlanParams(start=USAGE_SPAN[0], end=end or USAGE_SPAN[1], block_size=STANDARD_PLAN.block_size)
     return build_series(inputs.usage_lines(spark, tables_dir), params, ACCOUNT_SERIES, with_resources=False)
 
 

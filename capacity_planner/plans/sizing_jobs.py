@@ -35,7 +35,7 @@ from capacity_planner.plans import inputs
 from capacity_planner.schemas import RECOMMENDATION_SCHEMA
 from capacity_planner.plans import pricing_jobs as pricing_sql
 from capacity_planner.plans import usage_jobs as usage_sql
-from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series
+from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_end, standard_series
 from capacity_planner.sources.offers_table import read_offers
 from capacity_planner.sources.tables import materialize, read_table, scratch_path
 from capacity_planner.sources.usage_report import read_usage_report
@@ -520,7 +520,7 @@ def window_length_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     usage = inputs.usage_lines(spark, tables_dir)
     offers = inputs.offers(spark, tables_dir)
-    end = USAGE_SPAN[1]
+    end = history_end(usage)
     longest = max(WINDOW_LENGTHS)
     params = PlanParams(
         start=end - dt.timedelta(days=longest), end=end, account_id=STANDARD_PLAN.account_id,

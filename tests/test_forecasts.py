@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from capacity_planner.plans import forecast_jobs
 from capacity_planner.plans.series_sets import span_series
+from capacity_planner.sources.tables import scratch_path
 from tests.conftest import data_dir
 
 SPAN_START = dt.datetime(2026, 1, 1)
-SPAN_END = dt.datetime(2026, 4, 1)
+SPAN_END = dt.datetime(2026, 3, 27)  # the day after the last usage in these tables
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +27,7 @@ def tables():
 
 @pytest.fixture(scope="module")
 def series(spark, tables):
-    s = span_series(spark, tables)
+    s = span_series(spark, tables, SPAN_END.date())
     out = defaultdict(list)
     cols = ["line_item_usage_account_id", "product_region", "product_usagetype", "hour", "usage"]
     for r in s.filled.select(*cols).collect():
@@ -83,3 +86,15 @@ def test_change_points(spark, tables, series):
         if points:
             want[key] = points
     assert dict(got) == want
+
+
+def test_forecast_starts_where_new_usage_ends(spark, tables):
+    """Usage delivered after the standard span moves the forecast."""
+    folder = scratch_path(spark, "test-longer")
+    usage = spark.read.parquet(os.path.join(tables, "usage_lines.parquet"))
+    later = usage.withColumn("line_item_id", F.col("line_item_id") + 10**12)
+    for column in ("delivered_at", "line_item_usage_start_date", "line_item_usage_end_date"):
+        later = later.withColumn(column, F.col(column) + F.expr("interval 10 days"))
+    usage.union(later).write.parquet(os.path.join(folder, "usage_lines.parquet"))
+    hours = forecast_jobs.forecast_hourly_usage(spark, folder).agg(F.min("hour"), F.max("hour")).first()
+    assert tuple(hours) == (SPAN_END + dt.timedelta(days=10), SPAN_END + dt.timedelta(days=40, hours=-1))
