@@ -79,6 +79,14 @@ def capacity_lines(
     return current_lines(usage, cond).withColumn("hour", hour_of("line_item_usage_start_date"))
 
 
+def current_capacity_lines(current: DataFrame, params: PlanParams, service_code: str = DEFAULT_SERVICE_CODE) -> DataFrame:
+    """Capacity lines of a window, and account if set, from a table that holds only current line items."""
+    cond = capacity_predicate(service_code) & window_predicate(params.start_ts, params.end_ts)
+    if params.account_id is not None:
+        cond = cond & (F.col("line_item_usage_account_id") == params.account_id)
+    return current.where(cond).withColumn("hour", hour_of("line_item_usage_start_date"))
+
+
 def hourly_usage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and hour with a line: summed usage, line count, largest SKU, latest start.
 

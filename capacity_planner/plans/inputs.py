@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-import inspect
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from capacity_planner.operators.pricing import format_price_list
 from capacity_planner.schemas import RAW_PRICE_SCHEMA
-from capacity_planner.sources.offers_table import read_offers
 from capacity_planner.sources.price_list import drop_header_lines, empty_for_null
-from capacity_planner.sources.tables import checkpoint_root, path_exists, read_table, scratch_path, table_path
+from capacity_planner.sources.tables import read_table, table_path
 from capacity_planner.sources.usage_report import read_usage_report
 
 
@@ -43,50 +38,3 @@ def sizing_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers formatted from the folder's rate card (not stored)."""
     return format_price_list(rate_rows(spark, tables_dir), regions(spark, tables_dir))
-
-
-def _file_identity(spark: SparkSession, path: str) -> str:
-    """Path, length and modification time of a file, as seen by the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hadoop_path)
-    return f"{fs.makeQualified(hadoop_path).toString()}:{status.getLen()}:{status.getModificationTime()}"
-
-
-def _formatting_code_digest() -> str:
-    """Digest of the code that formats offers, so a changed formatter never reads an older table."""
-    from capacity_planner.functions import columns
-    from capacity_planner.operators import pricing
-    from capacity_planner.sources import regions as region_source
-
-    digest = hashlib.sha1()
-    for module in (pricing, columns, region_source):
-        digest.update(inspect.getsource(module).encode())
-    return digest.hexdigest()
-
-
-def stored_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The offers table of the folder's price list, stored as gzip Parquet in the shared folder.
-
-    A price load writes the table once and many sizing runs read it: the
-    table is keyed by the identity (path, length, modification time) of the
-    rate card and region files and by the formatting code, written on first
-    use and read afterwards.
-    A folder left without its success marker by a failed load is never
-    reused or removed; the load then writes a fresh one.
-    """
-    ids = "|".join(_file_identity(spark, table_path(tables_dir, t)) for t in ("rate_card", "region_prefixes"))
-    key = hashlib.sha1((ids + _formatting_code_digest()).encode()).hexdigest()
-    root = os.path.join(checkpoint_root(spark), "capacity_planner", f"offers-{key}")
-    marker = os.path.join(root, "_SUCCESS")
-    if path_exists(spark, marker):
-        return read_offers(spark, root)
-    target = root if not path_exists(spark, root) else scratch_path(spark, "offers")
-    try:
-        offers(spark, tables_dir).write.mode("errorifexists").option("compression", "gzip").parquet(target)
-    except Exception:
-        if not path_exists(spark, marker):
-            raise
-        target = root
-    return read_offers(spark, target)

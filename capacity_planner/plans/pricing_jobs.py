@@ -17,6 +17,9 @@ from capacity_planner.sources.price_list import read_price_list_csv
 from capacity_planner.sources.regions import prefix_lookup
 from capacity_planner.sources.tables import scratch_path
 
+# What the price list's column-name row holds in the column `sku`.
+COLUMN_NAME_SKU = "SKU"
+
 
 def load_price_list(
     spark: SparkSession,
@@ -82,9 +85,10 @@ def validate_rate_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usage_type_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region of every usage type seen in the rate card or the usage report."""
-    rated = inputs.raw_rates(spark, tables_dir).select(F.col("usagetype"))
+    rates = inputs.raw_rates(spark, tables_dir)
+    rated = rates.where(F.col("sku") != COLUMN_NAME_SKU).select("usagetype")
     billed = inputs.usage_lines(spark, tables_dir).select(F.col("product_usagetype").alias("usagetype"))
-    types = rated.union(billed).where(F.col("usagetype").isNotNull()).distinct()
+    types = rated.union(billed).where(F.col("usagetype") != "").distinct()
     lookup = prefix_lookup(inputs.regions(spark, tables_dir))
     with_abbr = types.withColumn("__abbr", region_prefix("usagetype"))
     out = with_abbr.join(lookup, with_abbr["__abbr"] == lookup["abbr"], "left")
@@ -212,9 +216,9 @@ SELECT * FROM offers
 
 USAGE_TYPE_REGIONS_SQL = r"""
 WITH types AS (
-    SELECT usagetype FROM rate_card WHERE usagetype IS NOT NULL
+    SELECT usagetype FROM rate_card WHERE usagetype <> '' AND sku <> 'SKU'
     UNION
-    SELECT product_usagetype FROM usage_lines WHERE product_usagetype IS NOT NULL
+    SELECT product_usagetype FROM usage_lines WHERE product_usagetype <> ''
 ),
 parsed AS (
     SELECT usagetype, coalesce(regexp_extract(usagetype, '^([A-Za-z]{2,3}[0-9]*)-', 1), '') AS abbr FROM types

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,11 @@ def write_current_table(current: DataFrame, path: str) -> str:
     return version
 
 
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a current table written by ``write_current_table``."""
+def read_current_table(spark: SparkSession, path: str, months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """The newest version of a current table written by ``write_current_table``.
+
+    ``months`` are the first days of the first and last usage month to read; other months' files stay unread.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,7 +64,10 @@ def read_current_table(spark: SparkSession, path: str) -> DataFrame:
     )
     if not versions:
         raise FileNotFoundError(f"no version of a current table under {path}")
-    return spark.read.parquet(os.path.join(path, versions[-1])).select(*USAGE_LINE_COLUMNS)
+    stored = spark.read.parquet(os.path.join(path, versions[-1]))
+    if months is not None:
+        stored = stored.where(F.col(MONTH_PARTITION).between(*map(F.lit, months)))
+    return stored.select(*USAGE_LINE_COLUMNS)
 
 
 def curate_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from capacity_planner.operators import costing
 from capacity_planner.operators.series import (
     SERIES,
     capacity_lines,
+    current_capacity_lines,
     hourly_usage,
 )
 from capacity_planner.operators.sizing import (
@@ -35,6 +36,7 @@ from capacity_planner.plans import inputs
 from capacity_planner.schemas import RECOMMENDATION_SCHEMA
 from capacity_planner.plans import pricing_jobs as pricing_sql
 from capacity_planner.plans import usage_jobs as usage_sql
+from capacity_planner.plans.report_jobs import curate, read_current_table, write_current_table
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_end, standard_series
 from capacity_planner.sources.offers_table import read_offers
 from capacity_planner.sources.tables import materialize, read_table, scratch_path
@@ -50,10 +52,29 @@ def recommend_for_account(
     One row per series and offer of the series' SKU; a series without an
     offer keeps one row with NULL offer columns and 0 blocks.
     """
-    lines = materialize(capacity_lines(usage, params), "capacity-lines")
+    lines = capacity_lines(usage, params)
     return recommend(hourly_usage(lines), offers, params=params, resources=lines, rule=rule)
 
 
+def recommend_from_stored(spark: SparkSession, current_table: str, offers: DataFrame, params: PlanParams) -> DataFrame:
+    """Recommendation rows from a stored table of current line items, kept by usage month.
+
+    The table holds each line item once, so no versions are compared, and
+    only the window's months are read.
+    """
+    last_day = params.end - dt.timedelta(days=1)
+    months = (params.start.replace(day=1), last_day.replace(day=1))
+    lines = current_capacity_lines(read_current_table(spark, current_table, months), params)
+    return recommend(hourly_usage(lines), offers, params=params, resources=lines)
+
+
+def recommend_from_current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard recommendation, sized from a stored table of current line items."""
+    path = scratch_path(spark, "current-lines")
+    write_current_table(curate(None, inputs.usage_lines(spark, tables_dir)), path)
+    return recommend_from_stored(spark, path, inputs.offers(spark, tables_dir), STANDARD_PLAN)
+
+
 def size_reservations(
     spark: SparkSession,
     usage_source: str | DataFrame,
@@ -82,14 +103,14 @@ def size_reservations(
 def recommend_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks of reserved read and write capacity for the standard account and window."""
     usage = inputs.sizing_usage(spark, tables_dir)
-    offers = inputs.stored_offers(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
     return recommend_for_account(usage, offers, STANDARD_PLAN)
 
 
 def recommend_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The at-or-below rule with a closed hour list, kept for comparison; it recommends the peak."""
     usage = inputs.sizing_usage(spark, tables_dir)
-    offers = inputs.stored_offers(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
     params = PlanParams(
         start=STANDARD_PLAN.start,
         end=STANDARD_PLAN.end,
@@ -103,7 +124,7 @@ def recommend_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations for every account at once over the standard window."""
     usage = inputs.sizing_usage(spark, tables_dir)
-    offers = inputs.stored_offers(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
     params = PlanParams(start=STANDARD_PLAN.start, end=STANDARD_PLAN.end, block_size=STANDARD_PLAN.block_size)
     lines = materialize(capacity_lines(usage, params), "capacity-lines")
     return recommend(
@@ -119,7 +140,7 @@ def recommend_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_pooled_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations for usage pooled over all accounts, per region and usage type."""
     usage = inputs.sizing_usage(spark, tables_dir)
-    offers = inputs.stored_offers(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
     params = PlanParams(start=STANDARD_PLAN.start, end=STANDARD_PLAN.end, block_size=STANDARD_PLAN.block_size)
     return recommend_for_account(usage, offers, params)
 
@@ -223,9 +244,10 @@ def _sized_windows(
 
 
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid planning requests with their window columns."""
+    """Planning requests that can be sized, repeated ones included, with their window columns."""
     requests = read_table(spark, tables_dir, "plan_requests")
-    checked = validate_requests(requests, inputs.usage_lines(spark, tables_dir)).where(F.col("valid"))
+    checked = validate_requests(requests, inputs.usage_lines(spark, tables_dir))
+    checked = checked.where(F.col("valid") | (F.col("reason") == "repeat"))
     return checked.select(
         "request_id",
         "account_id",
@@ -239,8 +261,17 @@ def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 REQUEST_SERIES = ["request_id", *SERIES]
 
 
+def request_days(windows: DataFrame) -> DataFrame:
+    """Each request's account with every day of its window."""
+    return windows.select(
+        "request_id",
+        F.col("account_id").alias("line_item_usage_account_id"),
+        F.explode(F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))).alias("__day"),
+    )
+
+
 def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations for every valid planning request, each with its own account, window and block.
+    """Recommendations for every planning request that can be sized, each with its own account, window and block.
 
     Current capacity lines of the requested accounts are written once to
     the shared checkpoint folder, then reduced to one row per account,
@@ -251,15 +282,11 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     replicate hourly rows rather than line items.
     """
     usage = inputs.sizing_usage(spark, tables_dir)
-    offers = inputs.stored_offers(spark, tables_dir)
+    offers = inputs.offers(spark, tables_dir)
     windows = materialize(request_windows(spark, tables_dir), "request-windows")
-    request_days = windows.select(
-        "request_id",
-        F.col("account_id").alias("line_item_usage_account_id"),
-        F.explode(F.sequence(F.to_date("window_start"), F.date_sub(F.to_date("window_end"), 1))).alias("__day"),
-    )
+    days = request_days(windows)
     on = ["line_item_usage_account_id", "__day"]
-    requested = request_days.select("line_item_usage_account_id").distinct()
+    requested = days.select("line_item_usage_account_id").distinct()
     lines = materialize(
         capacity_lines(usage).join(requested, "line_item_usage_account_id", "left_semi").select(
             *ACCOUNT_SERIES, "hour", "line_item_usage_amount", "product_sku", "line_item_usage_start_date",
@@ -273,27 +300,30 @@ def recommend_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(*ACCOUNT_SERIES, F.to_date("hour").alias("__day"), "line_item_resource_id")
         .distinct()
     )
-    hourly = account_hours.join(request_days, on, "inner").select(
+    hourly = account_hours.join(days, on, "inner").select(
         *REQUEST_SERIES, "hour", "usage", "lines", "sku", "latest"
     )
-    resources = account_resources.join(request_days, on, "inner").select(*REQUEST_SERIES, "line_item_resource_id")
+    resources = account_resources.join(days, on, "inner").select(*REQUEST_SERIES, "line_item_resource_id")
     results = recommend(
         hourly, offers, REQUEST_SERIES, windows=windows, resources=resources, leading=[F.col("request_id")]
     )
     path = scratch_path(spark, "request-recommendations")
-    write_request_results(results, path)
+    write_request_results(results, windows.select("request_id"), path)
     return read_request_results(spark, path)
 
 
-def write_request_results(results: DataFrame, path: str) -> None:
+def write_request_results(results: DataFrame, requests: DataFrame, path: str) -> None:
     """Store results keyed by request: a rerun of a request replaces exactly its rows.
 
-    Each run appends one new ``run=`` folder and deletes nothing;
-    ``read_request_results`` serves every request from the newest run that
-    holds it.  Runs are not partitioned by request, so millions of requests
+    Each run appends one new ``run=`` folder and deletes nothing, then
+    stores the ids of all ``requests`` that it covered, with or without
+    rows; ``read_request_results`` serves every request from the newest run
+    that covered it.  Runs are not partitioned by request, so millions of requests
     do not become millions of directories.
     """
-    results.write.mode("errorifexists").parquet(os.path.join(path, f"run={new_version()}"))
+    run = f"run={new_version()}"
+    results.write.mode("errorifexists").parquet(os.path.join(path, "rows", run))
+    requests.select("request_id").write.mode("errorifexists").parquet(os.path.join(path, "covered", run))
 
 
 REQUEST_RESULT_SCHEMA = StructType(
@@ -302,13 +332,14 @@ REQUEST_RESULT_SCHEMA = StructType(
 
 
 def read_request_results(spark: SparkSession, path: str, schema: StructType = REQUEST_RESULT_SCHEMA) -> DataFrame:
-    """Every request's rows from the newest run that holds it (an empty table before any).
+    """Every request's rows from the newest run that covered it.
 
     ``schema`` lists the stored columns with ``request_id`` and ``run``.
     """
-    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
-    newest = stored.groupBy("request_id").agg(F.max("run").alias("__newest"))
-    current = stored.join(newest, "request_id").where(F.col("run") == F.col("__newest")).drop("run", "__newest")
+    stored = spark.read.schema(schema).parquet(os.path.join(path, "rows"))
+    covered = spark.read.schema("request_id long, run string").parquet(os.path.join(path, "covered"))
+    newest = covered.groupBy("request_id").agg(F.max("run").alias("run"))
+    current = stored.join(newest, ["request_id", "run"], "left_semi").drop("run")
     return current.select("request_id", *[c for c in current.columns if c != "request_id"])
 
 

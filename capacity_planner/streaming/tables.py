@@ -24,6 +24,7 @@ from capacity_planner.sources.tables import path_exists
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+WRITTEN_SCHEMA = f"{BATCH} int, {ATTEMPT} string"
 
 
 def new_version() -> str:
@@ -40,8 +41,15 @@ class BatchLog:
         self.schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(self.path, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={new_version()}")
+        attempt = new_version()
+        folder = os.path.join(self.path, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={attempt}")
         rows.write.mode("errorifexists").parquet(folder)
+        written = self.spark.createDataFrame([(int(batch_id), attempt)], WRITTEN_SCHEMA)
+        written.coalesce(1).write.mode("append").parquet(self.path + "_written")
+
+    def written(self) -> DataFrame:
+        """Batch and attempt of every completed write, also of those without rows."""
+        return self.spark.read.schema(WRITTEN_SCHEMA).parquet(self.path + "_written")
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -61,14 +69,12 @@ class BatchLog:
         return self.read_attempts().drop(ATTEMPT)
 
     def newest_attempts(self) -> DataFrame:
-        """Rows of the newest attempt of every batch."""
+        """Rows of the newest completed attempt of every batch."""
         rows = self.read_attempts()
-        newest = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias("__newest"))
-        return (
-            rows.join(F.broadcast(newest), BATCH)
-            .where(F.col(ATTEMPT) == F.col("__newest"))
-            .drop("__newest", ATTEMPT)
-        )
+        if not self.exists():
+            return rows.drop(ATTEMPT)
+        newest = self.written().groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return rows.join(newest, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 class UpsertTable(BatchLog):
@@ -89,9 +95,8 @@ class UpsertTable(BatchLog):
 
 
 class SnapshotTable(BatchLog):
-    """A result replaced as a whole by every batch: readers see the newest batch only."""
+    """A result replaced as a whole by every batch: readers see the newest batch only, even if it is empty."""
 
     def read(self) -> DataFrame:
-        rows = self.newest_attempts()
-        newest = rows.agg(F.max(BATCH)).scalar()
-        return rows.where(F.col(BATCH) == newest).drop(BATCH)
+        newest = self.written().orderBy(F.desc(BATCH), F.desc(ATTEMPT)).first()
+        return self.spark.read.parquet(os.path.join(self.path, f"{BATCH}={newest[BATCH]}", f"{ATTEMPT}={newest[ATTEMPT]}"))

@@ -165,9 +165,10 @@ def test_request_results_rerun_replaces_only_its_rows(spark):
     from capacity_planner.sources.tables import scratch_path
 
     path = scratch_path(spark, "request-results")
-    first = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "c", 3.0)], "request_id long, k string, v double")
-    write_request_results(first, path)
-    write_request_results(spark.createDataFrame([(1, "z", 9.0)], "request_id long, k string, v double"), path)
+    first = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "c", 3.0), (3, "d", 4.0)], "request_id long, k string, v double")
+    write_request_results(first, spark.range(1, 4).withColumnRenamed("id", "request_id"), path)
+    again = spark.createDataFrame([(1, "z", 9.0)], first.schema)
+    write_request_results(again, spark.createDataFrame([(1,), (3,)], "request_id long"), path)
     schema = "request_id long, k string, v double, run string"
     got = sorted(tuple(r) for r in read_request_results(spark, path, spark.createDataFrame([], schema).schema).collect())
     assert got == [(1, "z", 9.0), (2, "c", 3.0)]
