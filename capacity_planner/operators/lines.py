@@ -49,9 +49,9 @@ def latest_among(usage: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def duplicate_line_items(usage: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column that occur more than once."""
+    """Line versions delivered more than once; rows equal in id and delivery time are equal throughout."""
     return (
-        usage.groupBy(*usage.columns)
+        usage.groupBy(ID, VERSION)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(ID, VERSION, "copies")
@@ -139,11 +139,6 @@ def quarantine_lines(current: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(current: DataFrame) -> DataFrame:
-    """Current line items that pass every check."""
-    return current.where(line_quality_reason().isNull())
-
-
 def report_freshness(current: DataFrame, capacity: Column) -> DataFrame:
     """Per account: how far usage reaches, the last delivery and line counts."""
     return current.groupBy("line_item_usage_account_id").agg(

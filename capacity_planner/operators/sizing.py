@@ -112,13 +112,6 @@ def breakeven_levels(
     return with_level.withColumn("blocks", blocks(F.col("level"), F.col("block_size")))
 
 
-def usage_maps(filled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per series: the zero-filled series as a map from hour to usage (N entries)."""
-    return filled.groupBy(*keys).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "usage")))).alias("usage_per_hour")
-    )
-
-
 def recommendation_columns(keys: Sequence[str] = SERIES) -> list[Column]:
     """The recommendation's output columns from sized series-offer rows; money per block."""
     b = F.col("block_size").cast("double")

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 DEFAULT_SERVICE_CODE = "KeyValueDB"
 CAPACITY_USAGE_PATTERN = r"\b(ReadCapacityUnit-Hrs|WriteCapacityUnit-Hrs)"
 READ_CAPACITY_PATTERN = r"\bReadCapacityUnit-Hrs"
-WRITE_CAPACITY_PATTERN = r"\bWriteCapacityUnit-Hrs"
 
 # Reserved capacity is sold in blocks of this many units.
 DEFAULT_BLOCK_SIZE = 100
