@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from capacity_planner.operators.lines import VERSION
 from capacity_planner.plans import inputs
 from capacity_planner.sources.tables import scratch_path
 from capacity_planner.streaming.ingest import DeliveryIngest
 
-# Deliveries are applied in this many batches, and a run stops after this many
-# batches; the next run restarts from the last commit.
-TARGET_BATCHES = 8
+# Rows of a batch at most, and batches after which a run stops; the next run
+# restarts from the last commit.
+ROWS_PER_BATCH = 50_000_000
 BATCHES_PER_RUN = 3
 
 
-def resume_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_usage_ingest(spark: SparkSession, tables_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Ingest every delivery in order, in runs that stop and restart, and return the current lines."""
     deliveries = inputs.usage_lines(spark, tables_dir)
-    n = deliveries.agg(F.count_distinct(VERSION)).first()[0]
-    per_batch = max(1, math.ceil(n / TARGET_BATCHES))
     state = scratch_path(spark, "ingest")
-    while DeliveryIngest(spark, state).run(deliveries, per_batch, max_batches=BATCHES_PER_RUN) > 0:
+    while DeliveryIngest(spark, state).run(deliveries, rows_per_batch, max_batches=BATCHES_PER_RUN) > 0:
         pass
     return DeliveryIngest(spark, state).current()

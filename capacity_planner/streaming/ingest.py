@@ -1,7 +1,8 @@
 """Incremental, restartable ingestion of report deliveries in delivery order.
 
 A delivery is the set of rows with one ``delivered_at``.  Each run applies
-the next deliveries in increasing order, a few per batch.  A batch writes
+the next deliveries in increasing order, as many per batch as a number of
+rows allows, so a batch stays the same size however much waits.  A batch writes
 its rows to its own folder and is then committed by writing one small
 commit record (batch number and the last delivery it covers).  Readers and
 restarts only trust committed batches, so a run stopped mid-batch commits
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.columns import ntz_literal
@@ -36,15 +37,21 @@ class DeliveryIngest:
         row = self.commits.read().orderBy(F.col(BATCH).desc()).select(BATCH, "through").first()
         return (int(row[BATCH]), row["through"]) if row is not None else (0, None)
 
-    def run(self, deliveries: DataFrame, deliveries_per_batch: int = 1, max_batches: int | None = None) -> int:
-        """Apply pending deliveries in order; stop after ``max_batches``.  Returns batches applied."""
+    def run(self, deliveries: DataFrame, rows_per_batch: int, max_batches: int | None = None) -> int:
+        """Apply pending deliveries in order; stop after ``max_batches``.  Returns batches applied.
+
+        A batch holds at most ``rows_per_batch`` rows, or one delivery if that alone has more.
+        """
+        so_far = Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
         applied = 0
         while max_batches is None or applied < max_batches:
             batch_no, through = self.last_commit()
             pending = deliveries if through is None else deliveries.where(F.col(VERSION) > ntz_literal(through))
-            upper = (
-                pending.select(VERSION).distinct().orderBy(VERSION).limit(deliveries_per_batch).agg(F.max(VERSION)).first()[0]
-            )
+            # one row per delivery: few, however many lines each has
+            sizes = pending.where(F.col(VERSION).isNotNull()).groupBy(VERSION).agg(F.count(F.lit(1)).alias("rows"))
+            sizes = sizes.select(VERSION, F.sum("rows").over(so_far).alias("total"))
+            fits = F.max(F.when(F.col("total") <= rows_per_batch, F.col(VERSION)))
+            upper = sizes.agg(F.coalesce(fits, F.min(VERSION))).first()[0]
             if upper is None:
                 break
             batch = pending.where(F.col(VERSION) <= ntz_literal(upper)).select(*USAGE_LINE_COLUMNS)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.columns import ntz_literal
-from capacity_planner.plans import report_jobs
+from capacity_planner.plans import ingest_jobs, report_jobs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
 from capacity_planner.sources.tables import scratch_path
 from capacity_planner.streaming import jobs
@@ -107,14 +107,31 @@ def test_late_cutoff_stream(spark, usage, tables):
 
 def test_ingest_survives_a_stop_inside_a_batch(spark, usage, tables):
     state = scratch_path(spark, "ingest")
-    assert DeliveryIngest(spark, state).run(usage, deliveries_per_batch=40, max_batches=2) == 2
+    assert DeliveryIngest(spark, state).run(usage, rows_per_batch=600, max_batches=2) == 2
     # A run that dies after writing its rows but before its commit record.
     ingest = DeliveryIngest(spark, state)
     batch_no, through = ingest.last_commit()
     pending = usage.where(F.col("delivered_at") > ntz_literal(through))
     ingest.lines.write(pending.limit(5), batch_no + 1)
-    while DeliveryIngest(spark, state).run(usage, deliveries_per_batch=40, max_batches=3) > 0:
+    while DeliveryIngest(spark, state).run(usage, rows_per_batch=600, max_batches=3) > 0:
         pass
     current = DeliveryIngest(spark, state).current()
     curated = report_jobs.curate(None, usage)
     assert norm(current.collect()) == norm(curated.select(*current.columns).collect())
+
+
+def test_ingest_batches_hold_whole_deliveries_within_the_row_limit(spark, usage, tables):
+    state = scratch_path(spark, "ingest")
+    ingest = DeliveryIngest(spark, state)
+    assert ingest.run(usage, rows_per_batch=600, max_batches=2) == 2
+    sizes = {r["delivered_at"]: r["count"] for r in usage.groupBy("delivered_at").count().collect()}
+    _, through = ingest.last_commit()
+    assert ingest.committed_lines().count() == sum(n for at, n in sizes.items() if at <= through) <= 1200
+    # a limit below any delivery's size still makes progress, one delivery at a time
+    assert ingest.run(usage, rows_per_batch=0, max_batches=1) == 1
+    assert ingest.last_commit()[1] == min(at for at in sizes if at > through)
+
+
+def test_ingest_job_gives_the_same_lines_for_any_batch_size(spark, usage, tables):
+    one, many = (ingest_jobs.resume_usage_ingest(spark, tables, rows) for rows in (10_000, 900))
+    assert one.count() > 0 and norm(one.collect()) == norm(many.collect())
