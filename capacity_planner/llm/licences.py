@@ -1,6 +1,6 @@
 """Licences in texts, recognised by their sentences.
 
-Sentences are normalised to lower-case words and looked up among known licence sentences.
+Sentences are reduced to their telling words and looked up among known licence sentences.
 What is left of a text is a short row of sentence names, in which ordered rules find whole
 licences: a rule is met if its sentences follow each other with no other known sentence
 between them.  Everything runs as DataFrame expressions without a shuffle.
@@ -8,6 +8,9 @@ between them.  Everything runs as DataFrame expressions without a shuffle.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +21,23 @@ SENTENCES = {
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation"
         " files the software to deal in the software without restriction including without limitation the rights to use copy modify"
         " merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is"
-        " furnished to do so subject to the following conditions the above copyright notice and this permission notice shall be"
-        " included in all copies or substantial portions of the software"
+        " furnished to do so subject to the following conditions"
+    ],
+    "mit notice": [
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "the above copyright notice and this permission notice including the next paragraph shall be included in all copies or"
+        " substantial portions of the software",
     ],
     "as is": [
         "the software is provided as is without warranty of any kind express or implied including but not limited to the"
         " warranties of merchantability fitness for a particular purpose and noninfringement"
     ],
     "apache line": ["licensed under the apache license version 2 0", "released under the apache license version 2 0"],
-    "apache notice": ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"],
+    "apache notice": [
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+        "the asf licenses this file to you under the apache license version 2 0 the license you may not use this file except in"
+        " compliance with the license",
+    ],
     "gpl 3 line": [
         "this work is licensed under the gnu general public license version 3",
         "licensed under the gnu general public license version 3",
@@ -45,17 +56,19 @@ SENTENCES = {
     "cc by-nc line": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"],
     "isc grant": [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
-        " provided that the above copyright notice and this permission notice appear in all copies"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"
+        " provided that the above copyright notice and this permission notice appear in all copies",
     ],
 }
 
 #: Licences in order of preference, each with the sentences that state it, and whether its terms allow any use.
 RULES = [
-    ("MIT", ["mit grant", "as is"], True),
+    ("MIT", ["mit grant", "mit notice", "as is"], True),
     ("MIT", ["mit line"], True),
     ("Apache-2.0", ["apache notice"], True),
     ("Apache-2.0", ["apache line"], True),
-    ("GPL-3.0-or-later", ["gpl grant", "gpl no warranty"], False),
+    ("GPL-3.0-or-later", ["gpl grant"], False),
     ("GPL-3.0-only", ["gpl 3 line"], False),
     ("CC-BY-4.0", ["cc by line"], True),
     ("CC-BY-SA-4.0", ["cc by-sa line"], False),
@@ -63,21 +76,76 @@ RULES = [
     ("ISC", ["isc grant"], True),
 ]
 
-#: Every known sentence holds one of these words.
-HINT = "[Ll]icense|LICENSE|[Pp]ermission|PERMISSION|[Ww]arranty|WARRANTY"
+#: Every text that states a licence of these rules holds one of these words.
+HINT = (
+    r"(?i)licen[cs]|permission|warrant|redistribution|unencumbered|neighboring rights|cc0|free\W+software"
+    r"|(?:released|distributed|published|available|provided)\W+under"
+)
+
+_WORKS = (
+    "project|software|program|library|package|module|code|files?|works?|text|article|documents?|documentation|contents?|data|dataset"
+    "|repository|book|page|images?|materials?|application|app|tool|website|site|plugin|extension|crate|gem"
+)
+#: What becomes of a lower-case sentence before it is looked up, one after the other; Python and Java read these alike.
+REDUCTIONS = [
+    (r"\]\([^)\s]*\)", " "),  # targets of links
+    (r"(?<=[0-9])\+", " or later"),
+    (r"[^a-z0-9]+", " "),
+    (r"^ | $", ""),
+    (r"^(?:spdx license identifier|licen[cs]e(?: is)?) (?=[a-z0-9])", "under "),
+    (r"^use of this source code is governed by an? ", "under "),
+    (
+        rf"^(?:(?:this|these|the|all) (?:[a-z0-9]+ ){{0,2}}?(?:{_WORKS}) (?:is|are) )?(?:free software )?(?:made )?"
+        r"(?:licen[cs]ed|released|distributed|published|available|provided)(?: and (?:licen[cs]ed|released|distributed))? under ",
+        "under ",
+    ),
+    (r" (?:please )?(?:see|refer to|https?|that can be found in|which can be found in) .*$", ""),
+    (r"\b(?:the|an?|terms(?: and conditions)? of|licen[cs]e|version|v(?=[ 0-9])|international|unported)(?: |$|(?<=v)(?=[0-9]))", ""),
+    (r"(?<=\bshare) (?=alike)|(?<=\bnon) (?=commercial)|(?<=\bno) (?=deriv)| $", ""),
+    (r"\bnoderivs\b", "noderivatives"),
+    # names of works and of their owners
+    (r"^.* (?=is free software you can )", ""),
+    (r"^.* (?=is distributed in hope that )", ""),
+    (r"^neither name of .* (?=nor names? of )", ""),
+    (r"^.*(?=as is and any express or implied )", ""),
+    (r"(?<=following acknowledgement) .*$|(?<=following acknowledgment) .*$", ""),
+    (r"(?<=^to extent possible under law ).* (?=waived all copyright )", ""),
+    (r"(?<=waived all copyright and related or neighboring rights to ).*$", ""),
+]
+
 
+def _reduced(sentence: str) -> str:
+    sentence = sentence.lower()
+    for pattern, instead in REDUCTIONS:
+        sentence = re.sub(pattern, instead, sentence)
+    return sentence
 
-def _names(text: Column, border: str) -> Column:
+
+def _openings(forms: Iterable[str]) -> str:
+    """A line break before the first words of a known sentence, unless other sentences hold these words further in."""
+    forms = list(forms)
+    first = dict.fromkeys(" ".join(form.split()[:4]) for form in forms if len(form.split()) > 8)
+    apart = [x for x in first if not any(f" {x} " in form for form in forms)]
+    words = [x.replace(" ", "[^a-z0-9]+") for x in apart] + ["(?:licen[cs]ed|released|distributed)[^a-z0-9]+under[^a-z0-9]", "spdx-"]
+    return rf"\n[^A-Za-z]*(?=(?i:{'|'.join(words)}))"
+
+
+def _names(text: Column, border: str, known: Column) -> Column:
     """Names of the known sentences of a text in their order."""
-    known = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
-    plain = F.transform(F.split(text, border), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda x: x.isNotNull())
+
+    def reduced(sentence: Column) -> Column:
+        sentence = F.lower(sentence)
+        for pattern, instead in REDUCTIONS:
+            sentence = F.regexp_replace(sentence, pattern, instead)
+        return sentence
+
+    return F.filter(F.transform(F.split(text, border), lambda s: F.try_element_at(known, reduced(s))), lambda x: x.isNotNull())
 
 
-def _met(names: Column) -> Column:
+def _met(names: Column, rules: list[tuple[str, list[str], bool]]) -> Column:
     """Licences whose sentences follow each other among the names."""
     row = F.concat(F.lit("|"), F.array_join(names, "|"), F.lit("|"))
-    found = F.array(*(F.when(F.contains(row, F.lit(f"|{'|'.join(rule)}|")), F.lit(licence)) for licence, rule, _ in RULES))
+    found = F.array(*(F.when(F.contains(row, F.lit(f"|{'|'.join(rule)}|")), F.lit(licence)) for licence, rule, _ in rules))
     return F.filter(found, lambda x: x.isNotNull())
 
 
@@ -85,19 +153,24 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `licence_sentences` (names in text order), `licences` (in order of the rules) and `any_use`.
 
     Sentences may be wrapped over lines or stand on lines of their own; both readings are
-    looked up.  `any_use` is null without a licence and false if any licence restricts
-    use.  A null text counts as empty.  Columns that bear one of the new names are replaced.
+    looked up.  Titles, copyright lines and comment marks around them don't matter.
+    `any_use` is null without a licence and false if any licence restricts use.  A null
+    text counts as empty.  Columns that bear one of the new names are replaced.
     """
+    forms = [(form, name) for name, all_forms in SENTENCES.items() for form in all_forms]
+    known = F.create_map(*(F.lit(x) for pair in {_reduced(form): name for form, name in forms}.items() for x in pair))
     rows = docs.drop("licence_sentences", "licences", "any_use")
     hinted = F.when(F.col(text).rlike(HINT), F.col(text))
-    free = [licence for licence, _, any_use in RULES if any_use]
-    readings = F.array(_names(hinted, r"(?<=[.!?])\s+"), _names(hinted, r"(?<=[.!?])\s+|\s*\n\s*"))
+    free = list({licence for licence, _, any_use in RULES if any_use})
+    ends = r"(?<=[.!?]|[.!?][)\"'])(?<!\b[A-Za-z]\.)\s+"  # initials and "v. 2" end nothing
+    paragraphs = rf"{ends}|\n[^A-Za-z0-9\n]*\n|{_openings(form for form, _ in forms)}"
+    readings = F.array(_names(hinted, paragraphs, known), _names(hinted, rf"{ends}|\s*\n\s*", known))
     # a lambda's argument is computed once, however often the lambda uses it
     found = F.transform(
         F.array(F.coalesce(F.when(hinted.isNotNull(), readings), F.array().cast("array<array<string>>"))),
         lambda both: F.struct(
             F.array_sort(both, lambda a, b: F.size(b) - F.size(a)).alias("names"),
-            F.array_distinct(F.flatten(F.transform(both, _met))).alias("licences"),
+            F.array_distinct(F.flatten(F.transform(both, lambda names: _met(names, RULES)))).alias("licences"),
         ),
     )[0]
     every = F.forall("licences", lambda x: x.isin(*free))
