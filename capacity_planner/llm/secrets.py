@@ -1,10 +1,10 @@
 """Secrets in texts, judged by who else in the corpus holds them.
 
-A credential copied from a manual turns up with many owners; one that only a single owner
-holds looks live.  Spans are found with regular expressions, hashed, and their hashes are
-counted over distinct owners and repositories.  Well-defined kinds are always reported;
-opaque strings, which are often harmless, only if they look live.  Everything runs as
-DataFrame expressions.
+A credential copied from a manual turns up with many owners or in many repositories; one
+that a single owner holds in a few places looks live.  Spans are found with regular
+expressions, hashed, and their hashes are counted over distinct owners and repositories.
+Every span is reported, as a real secret may have been quoted elsewhere; how it looks is
+only a flag.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Further kinds, reported where their secret looks live: service tokens, signed web tokens, private keys.
+#: Further kinds: service tokens, signed web tokens, private keys.
 OPAQUE_KINDS = {
     "service": (r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{20,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})", 0, 20),
     "signed": (r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 20),
@@ -59,11 +59,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text", max_owners: int = 1) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, repository: str, owner: str, text: str = "text", max_owners: int = 1, max_repositories: int = 10
+) -> DataFrame:
     """Add `found` to every row: spans sorted by start, then kind, each with the owners and repositories that hold its secret.
 
     A span has `start`, `kind` (its place in NAMES), `end` (exclusive, in code points),
-    `owners`, `repositories` and `live`: whether at most `max_owners` owners hold the secret.
+    `owners`, `repositories` and `live`: whether at most `max_owners` owners hold the secret,
+    in at most `max_repositories` repositories.
     Null owners or repositories count as one of their own.  A null text counts as empty.
     Repeated rows each keep their spans.  The text and columns named `row` or `found` are dropped.
     """
@@ -80,8 +83,8 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text
     held = spans.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("n"))
     held = held.groupBy("secret", "owner").agg(F.count("n").alias("n"))
     held = held.groupBy("secret").agg(F.count("n").alias("owners"), F.sum("n").alias("repositories"))
-    judged = spans.join(held, "secret").withColumn("live", F.col("owners") <= max_owners)
-    judged = judged.where((F.col("kind") < len(BASE_KINDS)) | F.col("live"))
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    judged = spans.join(held, "secret").withColumn("live", live)
     span = F.struct("start", "kind", "end", "owners", "repositories", "live")
     found = judged.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("found"))
     nothing = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,owners:bigint,repositories:bigint,live:boolean>>")
