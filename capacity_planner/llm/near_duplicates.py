@@ -67,8 +67,8 @@ def _lists(values: np.ndarray, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) * width + 1, width, dtype=np.int32), pa.array(values.reshape(-1)))
 
 
-def fingerprint_sets(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """One row per document: key, `n_shingles`, the identity of its set in two numbers, and its band keys."""
+def fingerprint_sets(docs: DataFrame, row: str, key: str, text: str, width: int) -> DataFrame:
+    """One row per document: its number as `id`, `key`, `n_shingles`, the identity of its set in two numbers, and its band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, text):
@@ -83,10 +83,11 @@ def fingerprint_sets(docs: DataFrame, key: str, text: str, width: int) -> DataFr
                 identity[1, filled] = np.add.reduceat(mix(~members), starts).astype(np.int64)
                 keys[filled] = _band_keys(signatures(full, BANDS * ROWS))
             columns = [pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, identity), _lists(keys, BANDS)]
-            yield pa.RecordBatch.from_arrays([rows.column(key), *columns], ["id", "n_shingles", "set_a", "set_b", "bands"])
+            names = ["id", "key", "n_shingles", "set_a", "set_b", "bands"]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("key"), *columns], names)
 
-    schema = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
-    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(run, schema)
+    schema = "id long, key long, n_shingles long, set_a long, set_b long, bands array<long>"
+    return docs.select(F.col(row).alias("id"), F.col(key).cast("long").alias("key"), text).mapInArrow(run, schema)
 
 
 def _set_table(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
@@ -149,17 +150,24 @@ def _confirm(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, percent: int = 80, width: int = 5, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, percent: int = 80, width: int = 5, key: str = "doc_id", text: str = "text", row: str | None = None
 ) -> DataFrame:
     """Components of documents whose sets of word shingles are at least `percent` % similar.
 
     One row per document: key, `n_shingles`, `component_id` (the smallest key reachable
-    over links, its own included) and `kept` (whether that is its own key).  A null or
-    wordless text has an empty set and no links.  A document without a key is linked with
-    nothing: its component is null, and it is kept.  Rows with equal keys are one document.
+    over links, its own included) and `kept`, which is true for one document of each
+    component: the one with that key.  A null or wordless text has an empty set and no
+    links.  Rows that repeat a key, or have none, are documents of their own; among those
+    with the smallest key the first is kept.
+
+    `row` names a column of stored, distinct whole numbers of the rows, which the result
+    then has as well.  Without it, the texts are numbered in a copy.
     """
-    found = materialize(fingerprint_sets(docs, key, text, width), "fingerprints")
-    named = found.where("n_shingles > 0 and id is not null")
+    own_row = row or "__row"
+    if row is None:
+        docs = materialize(docs.select(F.monotonically_increasing_id().alias(own_row), key, text), "numbered")
+    found = materialize(fingerprint_sets(docs, own_row, key, text, width), "fingerprints")
+    named = found.where("n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
     classes = named.groupBy(*same).agg(F.min("id").alias("first"))
     copies = named.select("id", *same).join(classes, same).where("id != first").select("id", "first")
@@ -170,7 +178,7 @@ def near_duplicates(
     members = materialize(firsts.join(buckets, "band").select("hub", "id").distinct(), "groups")
     # nothing bounds the number of these ids, so they are never broadcast
     wanted = members.select("id").distinct().hint("merge")
-    texts = docs.select(F.col(key).cast("long").alias("id"), text).join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    texts = docs.select(F.col(own_row).alias("id"), text).join(wanted, "id", "left_semi")
     sets = materialize(_set_table(texts, "id", text, width), "shingle-sets")
     sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
     own = F.pmod(F.xxhash64("id"), F.col("tiles"))
@@ -179,8 +187,11 @@ def near_duplicates(
     tiled = tiled.select("id", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("tiles"))
     links = _confirm(tiled.join(sets, "id"), percent)
     roots = components(links.union(copies))
-    joined = found.select("id", "n_shingles").join(roots, found.id == roots.node, "left")
-    component = F.coalesce("root", "id")
+    placed = found.select("id", "key", "n_shingles").join(roots, found.id == roots.node, "left")
+    placed = materialize(placed.select("id", "key", "n_shingles", F.coalesce("root", "id").alias("root")), "components")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "id")).alias("first")
+    joined = placed.join(placed.groupBy("root").agg(first), "root")
     return joined.select(
-        F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
+        *([F.col("id").alias(row)] if row else []), F.col("key").alias(key), "n_shingles",
+        F.col("first.key").alias("component_id"), (F.col("first.id") == F.col("id")).alias("kept"),
     )
