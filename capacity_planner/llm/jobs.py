@@ -17,11 +17,14 @@ from capacity_planner.llm import (
     licences,
     near_duplicates,
     packing,
+    phrases,
     secrets,
     shared_prefix,
     token_counts,
     toxicity,
     vector_links,
+    warc,
+    whitening,
 )
 from capacity_planner.sources.tables import read_table, scratch_path
 
@@ -100,3 +103,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     scored = toxicity.score(docs, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four components of every embedding, whitened over the distinct embeddings."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), most=4)
+
+
+def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that go together best."""
+    return phrases.collocations(_documents(spark, tables_dir), least=30, top=2000)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all web pages as WARC archives and describe each record as read back from them."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages"), scratch_path(spark, "warc"))
