@@ -54,7 +54,9 @@ class PhraseTrie:
         return self.languages.setdefault(language, len(self.languages))
 
     def add(self, languages: np.ndarray, ids: np.ndarray) -> None:
-        """Count phrases: a language for each row of word ids; 0 stands behind shorter phrases."""
+        """Count phrases: a language for each row of word ids; single words go last, so that they share containers."""
+        if ids.shape[1] == 1:
+            ids = np.hstack([np.zeros((len(ids), WORDS - 1), dtype=np.int64), ids])
         first = languages << WORD_BITS | ids[:, 0]
         rest = np.zeros(len(ids), dtype=np.int64)
         for column in range(1, ids.shape[1]):
@@ -107,7 +109,7 @@ class PhraseTrie:
             self._clear()
 
     def _run(self, symbols: list[int], words: pa.Array, languages: pa.Array) -> pa.RecordBatch:
-        """Take subtrees out and list their phrases in order."""
+        """Take subtrees out and list their phrases in order: `head` has the first two words, `tail` the rest or a single word."""
         first, rest, counts = [], [], []
         for symbol in symbols:
             node = self.top.pop(symbol)
@@ -119,8 +121,7 @@ class PhraseTrie:
         mask = (1 << WORD_BITS) - 1
         columns = [top & mask, *(rest >> WORD_BITS * (WORDS - 1 - c) & mask for c in range(1, WORDS))]
         parts = [words.take(pa.array(c)) for c in columns]
-        phrase = pc.utf8_rtrim(pc.binary_join_element_wise(*parts, " "), " ")
-        run = pa.RecordBatch.from_arrays(
-            [languages.take(pa.array(top >> WORD_BITS)), phrase, pa.array(counts, pa.int64())], ["lang", "phrase", "n"]
-        )
-        return run.sort_by([("lang", "ascending"), ("phrase", "ascending")])
+        head, tail = (pc.utf8_trim(pc.binary_join_element_wise(*own, " "), " ") for own in (parts[:2], parts[2:]))
+        columns = [languages.take(pa.array(top >> WORD_BITS)), head, tail, pa.array(counts, pa.int64())]
+        run = pa.RecordBatch.from_arrays(columns, ["lang", "head", "tail", "n"])
+        return run.sort_by([(name, "ascending") for name in ("lang", "head", "tail")])

@@ -146,10 +146,12 @@ def count_phrases(docs: DataFrame, lengths: tuple[int, ...], likely: np.ndarray
     """
     shared = docs.sparkSession.sparkContext.broadcast(likely)
     runs = docs.select("lang", "text").mapInArrow(
-        lambda batches: phrase_runs(batches, lengths, shared.value), "lang string, phrase string, n long"
+        lambda batches: phrase_runs(batches, lengths, shared.value), "lang string, head string, tail string, n long"
     )
-    beginning = F.xxhash64("lang", F.substring_index("phrase", " ", 2))
-    return runs.repartition(beginning).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # single words have no head, which would send them all to one task
+    beginning = ["lang", "head"] if min(lengths) > 1 else ["lang", "tail"]
+    merged = runs.repartition(*beginning).groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
+    return merged.select("lang", F.trim(F.concat_ws(" ", "head", "tail")).alias("phrase"), "n")
 
 
 def _words_between(phrase: Column, start: int | Column, length: int | Column) -> Column:

@@ -86,7 +86,7 @@ def test_phrases_are_counted_whole_in_small_blocks(texts, monkeypatch):
     everything = np.array([-1], dtype=np.int64).view(np.uint64)
     for run in phrases.phrase_runs(iter(table.to_batches(100)), (3, 4), everything):
         for r in run.to_pylist():
-            found[r["lang"], r["phrase"]] += r["n"]
+            found[r["lang"], f"{r['head']} {r['tail']}"] += r["n"]
     assert found == expected
 
 
@@ -107,9 +107,10 @@ def test_runs_of_a_bounded_trie_add_up(monkeypatch):
     assert len(runs) > 30 and not trie.held
     for run in runs:
         rows = run.to_pylist()
-        assert [(r["lang"], r["phrase"]) for r in rows] == sorted((r["lang"], r["phrase"]) for r in rows)
+        phrases_of_run = [(r["lang"], r["head"], r["tail"]) for r in rows]
+        assert phrases_of_run == sorted(phrases_of_run)
         for r in rows:
-            found[r["lang"], r["phrase"]] += r["n"]
+            found[r["lang"], f"{r['head']} {r['tail']}"] += r["n"]
     assert found == expected
 
 
