@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capacity_planner.sources.tables import materialize
+from capacity_planner.sources.tables import materialize, scratch_path
 
 #: Bytes of a payload in one row, of a batch of rows, and of an archive before the next begins.
 CHUNK_BYTES = 1 << 20
@@ -309,6 +309,8 @@ def archive_pages(
     payload, `record_type` (`response` or `revisit`) and `refers_to` (a revisit's response).
     Repeated rows and keys are records of their own.  No pages give no archives and no rows.
     """
-    chunks = materialize(payload_chunks(pages, key, url, payload), "payload-chunks")
-    records = read_archives(write_archives(chunks, folder, least_bytes), data=False)
+    chunks = scratch_path(pages.sparkSession, "payload-chunks")
+    payload_chunks(pages, key, url, payload).write.option("compression", "zstd").parquet(chunks)
+    archives = write_archives(pages.sparkSession.read.parquet(chunks), folder, least_bytes)
+    records = read_archives(archives, data=False)
     return records.select(F.col("key").alias(key), "payload_bytes", "payload_digest", "record_type", "refers_to")
