@@ -33,18 +33,33 @@ MAGIC = b"IDS1"
 HEAD = len(MAGIC) + 6 * 8
 #: A file is closed when it holds this many ids or more.
 FILE_IDS = 4_000_000
+#: Ids under this bound, as all tokenisers here have them, are counted and ranked in a plain table instead of by sorting.
+DENSE_IDS = 1 << 24
 
 #: Lengths in bytes of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-def compress(ids: np.ndarray) -> bytes:
-    """Distinct ids by frequency (ties: lower id first), control bytes and rank bytes, in a row."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype=np.uint32)
-    rank[order] = np.arange(len(order))
-    ranks = rank[place]
+def by_frequency(ids: np.ndarray) -> np.ndarray:
+    """Distinct ids by falling frequency (ties: lower id first)."""
+    if ids.max(initial=0) < DENSE_IDS:
+        counts = np.bincount(ids)
+        distinct = np.flatnonzero(counts)
+        counts = counts[distinct]
+    else:
+        distinct, counts = np.unique(ids, return_counts=True)
+    return distinct[np.argsort(-counts, kind="stable")].astype("<u4")
+
+
+def compress(ids: np.ndarray, distinct: np.ndarray) -> bytes:
+    """Control bytes and rank bytes of ids, which are ranked by their place in `distinct`."""
+    if ids.max(initial=0) < DENSE_IDS:
+        rank = np.zeros(int(distinct.max(initial=0)) + 1, dtype=np.uint32)
+        rank[distinct] = np.arange(len(distinct))
+        ranks = rank[ids]
+    else:
+        order = np.argsort(distinct)
+        ranks = order[np.searchsorted(distinct[order], ids)].astype(np.uint32)
     lengths = 1 + sum((ranks >= 1 << bits).astype(np.int64) for bits in (8, 16, 24))
     codes = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     codes[: len(ids)] = lengths - 1
@@ -54,11 +69,11 @@ def compress(ids: np.ndarray) -> bytes:
     for byte in range(4):
         own = lengths > byte
         data[starts[own] + byte] = ranks[own] >> 8 * byte & 255
-    return distinct[order].astype("<u4").tobytes() + control.astype(np.uint8).tobytes() + data.tobytes()
+    return control.astype(np.uint8).tobytes() + data.tobytes()
 
 
 def expand(data: bytes, n_ids: int, n_distinct: int) -> np.ndarray:
-    """The ids that `compress` was given."""
+    """The ids of a file, from its list of distinct ids on."""
     distinct = np.frombuffer(data, "<u4", n_distinct)
     control = np.frombuffer(data, np.uint8, -(-n_ids // 4), 4 * n_distinct)
     packed = np.frombuffer(data, np.uint8, offset=4 * n_distinct + len(control))
@@ -73,9 +88,10 @@ def expand(data: bytes, n_ids: int, n_distinct: int) -> np.ndarray:
 
 def _file(task: int, number: int, keys: list[pa.Array], sizes: list[np.ndarray], ids: list[np.ndarray]) -> bytes:
     all_ids, all_keys = np.concatenate(ids), pa.concat_arrays(keys)
-    counts = (task, number, len(all_keys), all_keys.null_count, len(all_ids), len(np.unique(all_ids)))
+    distinct = by_frequency(all_ids)
+    counts = (task, number, len(all_keys), all_keys.null_count, len(all_ids), len(distinct))
     head = np.array(counts, "<i8").tobytes() + pc.fill_null(all_keys, 0).to_numpy().astype("<i8").tobytes()
-    return MAGIC + head + np.concatenate(sizes).astype("<i8").tobytes() + compress(all_ids)
+    return MAGIC + head + np.concatenate(sizes).astype("<i8").tobytes() + distinct.tobytes() + compress(all_ids, distinct)
 
 
 def write_id_files(

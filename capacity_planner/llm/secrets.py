@@ -28,6 +28,8 @@ OPAQUE_KINDS = {
 }
 KINDS = BASE_KINDS | OPAQUE_KINDS
 NAMES = list(KINDS)
+#: What any text with a secret holds.
+HINTS = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|gh[pousr]_|glpat-|xox[abprs]-|k_live_|AIza|eyJ|-----BEGIN"
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -49,8 +51,7 @@ def _matches(text: Column, kind: str) -> Column:
 def _candidates(text: Column) -> Column:
     none = F.lit(None).cast("array<struct<kind:int,nth:int,gap:int,size:int,chars:int,secret:string>>")
     each = [F.when(text.rlike(KINDS[kind][0]), _matches(text, kind)).otherwise(F.array()) for kind in NAMES]
-    hints = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|gh[pousr]_|glpat-|xox[abprs]-|k_live_|AIza|eyJ|-----BEGIN"
-    return F.when(text.rlike(hints), F.concat(*each)).otherwise(none)
+    return F.when(text.rlike(HINTS), F.concat(*each)).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
@@ -111,7 +112,7 @@ def secret_report(docs: DataFrame, repository: str, owner: str, key: str = "doc_
 
 def redacted(text: Column, mask: str = "[secret]") -> Column:
     """A text with a mask in place of every secret of any kind; null stays null and other text is left as it is."""
-    clean = text
+    whole = clean = text
     for pattern, group, least in KINDS.values():
         if group:
             secret = pattern.rsplit("+", 1)[0] + f"{{{least},}})"
@@ -119,4 +120,4 @@ def redacted(text: Column, mask: str = "[secret]") -> Column:
         else:
             sized = pattern.replace("[A-Z0-9]+", f"[A-Z0-9]{{{least - 4},}}")
             clean = F.regexp_replace(clean, F.lit(sized), F.lit(mask))
-    return clean
+    return F.when(whole.rlike(HINTS), clean).otherwise(whole)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at a time, and units and ids that a worker remembers.
 SLICE_BYTES = 8 << 20
-CACHE_UNITS = 1_000_000
+CACHE_UNITS = 500_000
 CACHE_IDS = 8_000_000
 
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -106,7 +107,7 @@ class UnitTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.string())
+        self.known: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.offsets = np.zeros(1, dtype=np.int64)
 
@@ -114,13 +115,11 @@ class UnitTokenizer:
         """Positions of distinct units among the known ones, after the new ones have been tokenised."""
         if len(self.known) > CACHE_UNITS or len(self.ids) > CACHE_IDS:
             self._forget()
-        found = pc.index_in(units, value_set=self.known)
-        new = units.filter(pc.is_null(found))
-        at = pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        if len(new):
-            at[pc.is_null(found).to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
-            lengths, ids = self.encode(new.to_pylist())
-            self.known = pa.concat_arrays([self.known, new])
+        known, names = self.known, units.to_pylist()
+        before = len(known)
+        at = np.fromiter((known.setdefault(name, len(known)) for name in names), np.int64, len(names))
+        if len(known) > before:
+            lengths, ids = self.encode([names[i] for i in np.flatnonzero(at >= before)])
             self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         return at
@@ -156,7 +155,7 @@ def _library_encoder(path: str) -> Encoder:
 
 def flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, found), np.int64, len(found))
-    return lengths, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+    return lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
 
 
 @lru_cache(maxsize=4)
