@@ -20,12 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capacity_planner.llm.word_units import CACHE_UNITS, cut_at_spaces, text_slices, units_of
+from capacity_planner.llm.word_units import cut_at_spaces, text_slices, units_of
 
 #: Words that a task hands over, and words of the broadcast table (under 2 MB).
 TASK_WORDS = 5_000
 TABLE_WORDS = 50_000
 LONGEST_WORD = 32
+#: Words that a worker remembers.
+CACHE_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -50,7 +52,7 @@ class _WorkerCache:
         self.words, self.counts = pa.array([], pa.string()), np.zeros(0, dtype=np.int64)
 
     def look_up(self, words: pa.StringArray, model_path: str) -> np.ndarray:
-        if len(self.words) > CACHE_UNITS:
+        if len(self.words) > CACHE_WORDS:
             self.__init__()
         found = pc.index_in(words, value_set=self.words)
         new = words.filter(pc.is_null(found))

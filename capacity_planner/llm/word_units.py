@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at a time, and units and ids that a worker remembers.
+#: Text bytes handled at a time, and units and ids after which a worker begins to forget those it met before.
 SLICE_BYTES = 8 << 20
 CACHE_UNITS = 500_000
 CACHE_IDS = 8_000_000
@@ -99,29 +99,41 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+class _Known:
+    """Units with their ids; `offsets` tells where each unit's ids begin, with the end after the last."""
+
+    def __init__(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.offsets = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def add(self, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class UnitTokenizer:
-    """Gives the ids of whole texts; remembers the units met so far, within a bound."""
+    """Gives the ids of whole texts; remembers units within a bound, and those met again lately the longest."""
 
     def __init__(self, encode: Encoder, cut: Cutter):
         self.encode, self.cut = encode, cut
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.offsets = np.zeros(1, dtype=np.int64)
+        self.known, self.older = _Known(), _Known()
 
     def _learn(self, units: pa.StringArray) -> np.ndarray:
         """Positions of distinct units among the known ones, after the new ones have been tokenised."""
-        if len(self.known) > CACHE_UNITS or len(self.ids) > CACHE_IDS:
-            self._forget()
-        known, names = self.known, units.to_pylist()
-        before = len(known)
-        at = np.fromiter((known.setdefault(name, len(known)) for name in names), np.int64, len(names))
-        if len(known) > before:
-            lengths, ids = self.encode([names[i] for i in np.flatnonzero(at >= before)])
-            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        if len(self.known.places) > CACHE_UNITS or len(self.known.ids) > CACHE_IDS:
+            self.known, self.older = _Known(), self.known
+        places, older, names = self.known.places, self.older, units.to_pylist()
+        before = len(places)
+        at = np.fromiter((places.setdefault(name, len(places)) for name in names), np.int64, len(names))
+        fresh = [names[i] for i in np.flatnonzero(at >= before)]
+        if fresh:
+            source = np.fromiter((older.places.get(name, -1) for name in fresh), np.int64, len(fresh))
+            new = source < 0
+            new_lengths, new_ids = self.encode([fresh[i] for i in np.flatnonzero(new)])
+            starts, lengths = older.offsets[source], np.diff(older.offsets, append=0)[source]
+            starts[new], lengths[new] = len(older.ids) + np.cumsum(new_lengths) - new_lengths, new_lengths
+            pool = np.concatenate([older.ids, new_ids.astype(np.uint32)])
+            self.known.add(lengths, pool[gather(starts, lengths)])
         return at
 
     def tokenize(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +143,9 @@ class UnitTokenizer:
             return np.zeros(0, dtype=np.uint32), np.zeros(len(texts) + 1, dtype=np.int64)
         coded = units.dictionary_encode()
         at = self._learn(coded.dictionary)[coded.indices.to_numpy()]
-        lengths = self.offsets[at + 1] - self.offsets[at]
-        ids = self.ids[gather(self.offsets[at], lengths)]
+        offsets = self.known.offsets
+        lengths = offsets[at + 1] - offsets[at]
+        ids = self.known.ids[gather(offsets[at], lengths)]
         return ids, np.concatenate([[0], np.cumsum(lengths)])[first]
 
 
