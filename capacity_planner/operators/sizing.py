@@ -28,6 +28,13 @@ from capacity_planner.schemas import OFFER_COLUMNS, RECOMMENDATION_COLUMNS
 DOCUMENTED = "documented"
 AS_WRITTEN = "as_written"
 
+# Levels that one row of a dense curve is expanded to.
+LEVELS_PER_RANGE = 10_000
+
+# SKUs and offers up to which the offers in use are sent to every task.
+MOST_SKUS = 5_000
+MOST_OFFERS = 50_000
+
 
 def load_duration_curve(filled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series and distinct hourly value L: hours with usage >= L."""
@@ -39,18 +46,23 @@ def load_duration_curve(filled: DataFrame, keys: Sequence[str] = SERIES) -> Data
 def dense_level_curve(filled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series and every whole level from floor(min) to floor(max): hours with usage >= level.
 
-    For a whole level, u >= level exactly when floor(u) >= level, so hours are
-    counted by floored value and summed from the top down.
+    For a whole level, u >= level exactly when floor(u) >= level, so the count
+    only changes at floored values that occur.  The levels down to the next
+    lower one share its count and are made in ranges of bounded length,
+    which are spread over tasks: one huge hour can't fill a row or a task.
     """
-    floored = filled.withColumn("__f", F.floor("usage"))
-    counts = floored.groupBy(*keys, "__f").agg(F.count(F.lit(1)).alias("n"))
-    bounds = counts.groupBy(*keys).agg(F.min("__f").alias("lo"), F.max("__f").alias("hi"))
-    levels = bounds.select(*keys, F.explode(F.sequence("lo", "hi")).alias("level"))
-    dense = join_keys(levels, counts.withColumnRenamed("__f", "level"), [*keys, "level"], "left")
-    w = Window.partitionBy(*keys).orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
-    return dense.select(
-        *keys, "level", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("long").alias("hours_at_or_above")
+    counts = filled.groupBy(*keys, F.floor("usage").alias("high")).agg(F.count(F.lit(1)).alias("n"))
+    falling = Window.partitionBy(*keys).orderBy(F.desc("high"))
+    steps = counts.select(
+        *keys,
+        "high",
+        F.coalesce(F.lead("high").over(falling) + 1, "high").alias("low"),
+        F.sum("n").over(falling.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("hours_at_or_above"),
     )
+    start = F.explode(F.sequence("low", "high", F.lit(LEVELS_PER_RANGE).cast("long")))
+    ranges = steps.withColumn("start", start).repartition(*keys, "start")
+    levels = F.sequence("start", F.least(F.col("start") + (LEVELS_PER_RANGE - 1), "high"))
+    return ranges.select(*keys, F.explode(levels).alias("level"), "hours_at_or_above")
 
 
 def rank_hours(filled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -85,6 +97,22 @@ def blocks(level: Column, block_size: Column) -> Column:
     return F.coalesce(F.floor(level / block_size.cast("double")).cast("long"), F.lit(0).cast("long"))
 
 
+def offers_in_use(series: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers of the SKUs that series use, broadcast when they are proven few.
+
+    Series rows carry whole windows of hours, and many series share a SKU, so
+    they shouldn't be dealt out by it.  Both inputs should be stored tables:
+    they are read here to list the SKUs, whose filter then reaches the scan
+    of the offers, and to count the offers left.  With more SKUs or offers than
+    the bounds, the join is left to Spark, which splits skewed keys.
+    """
+    found = series.where(F.col("sku").isNotNull()).select("sku").distinct().limit(MOST_SKUS + 1).collect()
+    if len(found) > MOST_SKUS:
+        return offers
+    used = offers.where(F.col("sku").isin([r.sku for r in found]) if found else F.lit(False))
+    return F.broadcast(used) if used.limit(MOST_OFFERS + 1).count() <= MOST_OFFERS else used
+
+
 def series_offers(summary: DataFrame, offers: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series with the offers of its SKU; a series with none keeps one row with NULL offer columns."""
     renamed = offers.select(*[F.col(c).alias(f"o_{c}") for c in OFFER_COLUMNS])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,8 @@ from capacity_planner.operators.series import capacity_usage_types
 from capacity_planner.operators.validation import validate_requests
 from capacity_planner.plans import inputs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
-from capacity_planner.sources.tables import read_table, scratch_path, table_path
+from capacity_planner.sources.tables import newest_version, read_table, scratch_path, table_path, write_version
 from capacity_planner.sources.usage_report import read_usage_report
-from capacity_planner.streaming.tables import new_version
 
 MONTH_PARTITION = "usage_month"
 
@@ -41,14 +39,7 @@ def write_current_table(current: DataFrame, path: str) -> str:
     folder, and readers take the newest one.  Rerunning the merge over the
     same deliveries writes an equal version.  Returns the version written.
     """
-    version = new_version()
-    (
-        current.withColumn(MONTH_PARTITION, month_of("line_item_usage_start_date"))
-        .write.mode("errorifexists")
-        .partitionBy(MONTH_PARTITION)
-        .parquet(os.path.join(path, f"version={version}"))
-    )
-    return version
+    return write_version(current.withColumn(MONTH_PARTITION, month_of("line_item_usage_start_date")), path, [MONTH_PARTITION])
 
 
 def read_current_table(spark: SparkSession, path: str, months: tuple[dt.date, dt.date] | None = None) -> DataFrame:
@@ -56,15 +47,10 @@ def read_current_table(spark: SparkSession, path: str, months: tuple[dt.date, dt
 
     ``months`` are the first days of the first and last usage month to read; other months' files stay unread.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        status.getPath().getName() for status in fs.listStatus(root) if status.getPath().getName().startswith("version=")
-    )
-    if not versions:
+    newest = newest_version(spark, path)
+    if newest is None:
         raise FileNotFoundError(f"no version of a current table under {path}")
-    stored = spark.read.parquet(os.path.join(path, versions[-1]))
+    stored = spark.read.parquet(newest)
     if months is not None:
         stored = stored.where(F.col(MONTH_PARTITION).between(*map(F.lit, months)))
     return stored.select(*USAGE_LINE_COLUMNS)

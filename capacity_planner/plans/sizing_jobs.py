@@ -23,6 +23,7 @@ from capacity_planner.operators.sizing import (
     breakeven_rank,
     levels_at_ranks,
     level_from_ranked,
+    offers_in_use,
     rank_hours,
     recommend,
     series_profiles,
@@ -39,9 +40,8 @@ from capacity_planner.plans import usage_jobs as usage_sql
 from capacity_planner.plans.report_jobs import curate, read_current_table, write_current_table
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_end, standard_series
 from capacity_planner.sources.offers_table import read_offers
-from capacity_planner.sources.tables import materialize, read_table, scratch_path
+from capacity_planner.sources.tables import materialize, new_version, read_table, scratch_path
 from capacity_planner.sources.usage_report import read_usage_report
-from capacity_planner.streaming.tables import new_version
 
 
 def recommend_for_account(
@@ -57,7 +57,7 @@ def recommend_for_account(
 
 
 def recommend_from_stored(spark: SparkSession, current_table: str, offers: DataFrame, params: PlanParams) -> DataFrame:
-    """Recommendation rows from a stored table of current line items, kept by usage month.
+    """Recommendation rows from a stored table of current line items, kept by usage month, and stored offers.
 
     The table holds each line item once, so no versions are compared, and
     only the window's months are read.
@@ -65,17 +65,39 @@ def recommend_from_stored(spark: SparkSession, current_table: str, offers: DataF
     last_day = params.end - dt.timedelta(days=1)
     months = (params.start.replace(day=1), last_day.replace(day=1))
     lines = current_capacity_lines(read_current_table(spark, current_table, months), params)
-    return recommend(hourly_usage(lines), offers, params=params, resources=lines)
+    used = offers_in_use(lines.withColumnRenamed("product_sku", "sku"), offers)
+    return recommend(hourly_usage(lines), used, params=params, resources=lines)
 
 
 def recommend_from_current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard recommendation, sized from a stored table of current line items."""
     path = scratch_path(spark, "current-lines")
     write_current_table(curate(None, inputs.usage_lines(spark, tables_dir)), path)
-    return recommend_from_stored(spark, path, inputs.offers(spark, tables_dir), STANDARD_PLAN)
+    offers = materialize(inputs.offers(spark, tables_dir), "offers")
+    return recommend_from_stored(spark, path, offers, STANDARD_PLAN)
 
 
 def size_reservations(
+    spark: SparkSession,
+    current_table: str,
+    offers_source: str,
+    start: dt.date | str,
+    end: dt.date | str,
+    account_id: str,
+    block_size: int = 100,
+) -> DataFrame:
+    """Entry point: recommend blocks for one account and window from stored tables.
+
+    ``current_table`` is the folder that ``write_current_table`` or a planning
+    cycle keeps; ``offers_source`` an offers table's name or path.  Window,
+    account and block size are validated before anything is read.  Rows come
+    back unordered and nothing is written.
+    """
+    params = PlanParams(start=start, end=end, account_id=account_id, block_size=block_size)
+    return recommend_from_stored(spark, current_table, read_offers(spark, offers_source), params)
+
+
+def size_from_report(
     spark: SparkSession,
     usage_source: str | DataFrame,
     offers_source: str,
@@ -86,18 +108,16 @@ def size_reservations(
     mapping: Mapping[str, str] | None = None,
     rule: str = DOCUMENTED,
 ) -> DataFrame:
-    """Entry point: recommend blocks for one account and window from stored tables.
+    """Like ``size_reservations``, straight from a raw usage report, read through a column mapping.
 
-    The window, account and block size are validated before anything is
-    read; the usage report is read through ``mapping``.  Rows come back
-    unordered and nothing is written.
+    All deliveries' line versions are compared on every call; for repeated
+    sizing keep a current table.
     """
     params = PlanParams(
         start=start, end=end, account_id=account_id, block_size=block_size, include_end=rule == AS_WRITTEN
     )
     usage = read_usage_report(spark, usage_source, mapping, with_versions=True)
-    offers = read_offers(spark, offers_source)
-    return recommend_for_account(usage, offers, params, rule)
+    return recommend_for_account(usage, read_offers(spark, offers_source), params, rule)
 
 
 def recommend_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +248,7 @@ def overage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Many windows in one run: planning requests, calendar months, rolling windows.
 
 
-def _sized_windows(
+def sized_windows(
     hourly: DataFrame, windows: DataFrame, offers: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Series-offer rows with level and blocks for series that carry their own windows.
@@ -243,12 +263,9 @@ def _sized_windows(
     )
 
 
-def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Planning requests that can be sized, repeated ones included, with their window columns."""
-    requests = read_table(spark, tables_dir, "plan_requests")
-    checked = validate_requests(requests, inputs.usage_lines(spark, tables_dir))
-    checked = checked.where(F.col("valid") | (F.col("reason") == "repeat"))
-    return checked.select(
+def windows_of(checked: DataFrame) -> DataFrame:
+    """Window columns of the requests that can be sized, repeated ones included, from ``validate_requests``."""
+    return checked.where(F.col("valid") | (F.col("reason") == "repeat")).select(
         "request_id",
         "account_id",
         F.col("start_date").cast("timestamp_ntz").alias("window_start"),
@@ -258,6 +275,12 @@ def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planning requests that can be sized, repeated ones included, with their window columns."""
+    requests = read_table(spark, tables_dir, "plan_requests")
+    return windows_of(validate_requests(requests, inputs.usage_lines(spark, tables_dir)))
+
+
 REQUEST_SERIES = ["request_id", *SERIES]
 
 
@@ -373,7 +396,7 @@ def monthly_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = capacity_lines(usage, params).withColumn("month", F.trunc(F.to_date("hour"), "month"))
     hourly = materialize(hourly_usage(lines, MONTH_SERIES), "monthly-hours")
     windows = _month_windows(spark, months, STANDARD_PLAN.block_size)
-    sized = _sized_windows(hourly, windows, offers, MONTH_SERIES)
+    sized = sized_windows(hourly, windows, offers, MONTH_SERIES)
     return sized.select(
         "month",
         F.col("line_item_usage_account_id").alias("account_id"),
@@ -418,7 +441,7 @@ def rolling_window_recommendations(spark: SparkSession, tables_dir: str, days: i
             F.lit(STANDARD_PLAN.block_size).alias("block_size"),
         )
     )
-    sized = _sized_windows(replicated, windows, offers, ROLLING_SERIES)
+    sized = sized_windows(replicated, windows, offers, ROLLING_SERIES)
     return sized.where(F.col("o_sku").isNotNull()).select(
         "window_end",
         *SERIES,
@@ -573,7 +596,7 @@ def window_length_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     replicated = hourly.withColumn("window_days", F.explode(fits))
     keys = ["window_days", *SERIES]
-    sized = _sized_windows(replicated, windows, offers, keys)
+    sized = sized_windows(replicated, windows, offers, keys)
     return sized.where(F.col("o_sku").isNotNull()).select(
         "window_days",
         *SERIES,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +62,30 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def new_version() -> str:
+    """A folder value that sorts after every earlier one written by this driver."""
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Store a table as a new version folder under ``path``; earlier versions stay.  Returns the version."""
+    version = new_version()
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(os.path.join(path, f"version={version}"))
+    return version
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version under ``path``; None before the first.
+
+    Spark marks a folder when all of its files are in place, so what a
+    stopped run left behind is passed over.
+    """
+    if not path_exists(spark, path):
+        return None
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((status.getPath().getName() for status in fs.listStatus(root)), reverse=True)
+    folders = (os.path.join(path, name) for name in names if name.startswith("version="))
+    return next((folder for folder in folders if path_exists(spark, os.path.join(folder, "_SUCCESS"))), None)

@@ -13,25 +13,18 @@ replay recomputes the same rows from the same input.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capacity_planner.sources.tables import path_exists
+from capacity_planner.sources.tables import new_version, path_exists
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 WRITTEN_SCHEMA = f"{BATCH} int, {ATTEMPT} string"
 
 
-def new_version() -> str:
-    """A folder value that sorts after every earlier one written by this driver."""
-    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-
-
 class BatchLog:
     """Rows appended per micro-batch under ``<path>/batch_id=N/attempt=A``."""
 
