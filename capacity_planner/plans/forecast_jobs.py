@@ -15,14 +15,14 @@ from capacity_planner.operators.sizing import rank_hours
 from capacity_planner.operators.sizing import series_offers as attach_offers
 from capacity_planner.params import PlanParams, STANDARD_PLAN
 from capacity_planner.plans import inputs
-from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_end, span_series
+from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_series
 from capacity_planner.sources.tables import materialize
 
 HORIZON_DAYS = 30
 
 
 def _forecast(spark: SparkSession, tables_dir: str):
-    s = span_series(spark, tables_dir, history_end(inputs.usage_lines(spark, tables_dir)))
+    s = history_series(spark, tables_dir)
     horizon_start = s.params.end_ts
     projected = forecast_hours(materialize(s.filled, "span-hours"), s.params.start_ts, horizon_start, HORIZON_DAYS * 24, ACCOUNT_SERIES)
     return s, projected, horizon_start
@@ -62,6 +62,6 @@ def forecast_based_recommendation(spark: SparkSession, tables_dir: str) -> DataF
 
 def usage_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a series' daily capacity level shifts, so a window can start after the last one."""
-    s = span_series(spark, tables_dir, history_end(inputs.usage_lines(spark, tables_dir)))
+    s = history_series(spark, tables_dir)
     shifts = level_shifts(s.filled, ACCOUNT_SERIES)
     return shifts.withColumnRenamed("line_item_usage_account_id", "account_id")

@@ -39,7 +39,11 @@ def build_series(
     usage: DataFrame, params: PlanParams, keys: Sequence[str] = SERIES, with_resources: bool = True
 ) -> SeriesSet:
     """Capacity lines (written once to shared scratch), hourly usage, summary and zero-filled hours."""
-    lines = materialize(capacity_lines(usage, params), "capacity-lines")
+    return series_of(materialize(capacity_lines(usage, params), "capacity-lines"), params, keys, with_resources)
+
+
+def series_of(lines: DataFrame, params: PlanParams, keys: Sequence[str] = SERIES, with_resources: bool = True) -> SeriesSet:
+    """The stages of a run from its stored capacity lines."""
     hourly = hourly_usage(lines, keys)
     summary = series_summary(lines if with_resources else None, hourly, None, params, keys)
     filled = zero_fill(hourly, summary, keys)
@@ -51,15 +55,27 @@ def standard_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
     return build_series(inputs.usage_lines(spark, tables_dir), STANDARD_PLAN)
 
 
-def history_end(usage: DataFrame) -> dt.date:
-    """The day after the last usage hour of a report; the end of the standard span if it has no usage."""
-    last = usage.agg(F.max("line_item_usage_start_date")).first()[0]
-    return last.date() + dt.timedelta(days=1) if last else USAGE_SPAN[1]
+def usage_days(lines: DataFrame) -> tuple[dt.date, dt.date]:
+    """The first day of capacity lines and the day after their last; the standard span if there are none."""
+    first, last = lines.agg(F.min("hour"), F.max("hour")).first()
+    return (first.date(), last.date() + dt.timedelta(days=1)) if first else USAGE_SPAN
+
+
+def history_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
+    """Every account over the whole history of capacity usage, per account, region and usage type.
+
+    Only current capacity lines set the history's length: a withdrawn version or
+    another service's line with a mistyped year doesn't stretch it.
+    """
+    lines = materialize(capacity_lines(inputs.usage_lines(spark, tables_dir)), "capacity-lines")
+    start, end = usage_days(lines)
+    params = PlanParams(start=start, end=end, block_size=STANDARD_PLAN.block_size)
+    return series_of(lines, params, ACCOUNT_SERIES, with_resources=False)
 
 
-def span_series(spark: SparkSession, tables_dir: str, end: dt.date | None = None) -> SeriesSet:
-    """Every account over the standard span, or up to another end, per account, region and usage type."""
-    params = PlanParams(start=USAGE_SPAN[0], end=end or USAGE_SPAN[1], block_size=STANDARD_PLAN.block_size)
+def span_series(spark: SparkSession, tables_dir: str) -> SeriesSet:
+    """Every account over the standard span, per account, region and usage type."""
+    params = PlanParams(start=USAGE_SPAN[0], end=USAGE_SPAN[1], block_size=STANDARD_PLAN.block_size)
     return build_series(inputs.usage_lines(spark, tables_dir), params, ACCOUNT_SERIES, with_resources=False)
 
 

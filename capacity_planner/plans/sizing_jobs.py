@@ -38,7 +38,7 @@ from capacity_planner.schemas import RECOMMENDATION_SCHEMA
 from capacity_planner.plans import pricing_jobs as pricing_sql
 from capacity_planner.plans import usage_jobs as usage_sql
 from capacity_planner.plans.report_jobs import curate, read_current_table, write_current_table
-from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_end, standard_series
+from capacity_planner.plans.series_sets import ACCOUNT_SERIES, standard_series, usage_days
 from capacity_planner.sources.offers_table import read_offers
 from capacity_planner.sources.tables import materialize, new_version, read_table, scratch_path
 from capacity_planner.sources.usage_report import read_usage_report
@@ -574,7 +574,7 @@ def window_length_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     usage = inputs.usage_lines(spark, tables_dir)
     offers = inputs.offers(spark, tables_dir)
-    end = history_end(usage)
+    _, end = usage_days(capacity_lines(usage))
     longest = max(WINDOW_LENGTHS)
     params = PlanParams(
         start=end - dt.timedelta(days=longest), end=end, account_id=STANDARD_PLAN.account_id,

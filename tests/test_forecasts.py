@@ -11,13 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from capacity_planner.plans import forecast_jobs
-from capacity_planner.plans.series_sets import span_series
+from capacity_planner.plans import forecast_jobs, report_jobs
+from capacity_planner.plans.series_sets import history_series
 from capacity_planner.sources.tables import scratch_path
 from tests.conftest import data_dir
 
-SPAN_START = dt.datetime(2026, 1, 1)
-SPAN_END = dt.datetime(2026, 3, 27)  # the day after the last usage in these tables
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +24,21 @@ def tables():
 
 
 @pytest.fixture(scope="module")
-def series(spark, tables):
-    s = span_series(spark, tables, SPAN_END.date())
+def span(spark, tables):
+    """The first and the last day of capacity usage in these tables, the last one exclusive."""
+    current = report_jobs.curate(None, spark.read.parquet(os.path.join(tables, "usage_lines.parquet")))
+    used = current.where(
+        (F.col("pricing_term") == "OnDemand") & (F.col("product_servicecode") == "KeyValueDB")
+        & F.col("product_usagetype").rlike(r"\b(Read|Write)CapacityUnit-Hrs")
+    )
+    first, last = used.agg(*(f(F.to_date("line_item_usage_start_date")) for f in (F.min, F.max))).first()
+    return tuple(dt.datetime.combine(day, dt.time()) for day in (first, last + dt.timedelta(days=1)))
+
+
+@pytest.fixture(scope="module")
+def series(spark, tables, span):
+    s = history_series(spark, tables)
+    assert (s.params.start_ts, s.params.end_ts) == span
     out = defaultdict(list)
     cols = ["line_item_usage_account_id", "product_region", "product_usagetype", "hour", "usage"]
     for r in s.filled.select(*cols).collect():
@@ -39,13 +50,13 @@ def how(h: dt.datetime) -> int:
     return 24 * h.weekday() + h.hour
 
 
-def test_forecast_is_trend_plus_weekly_profile(spark, tables, series):
+def test_forecast_is_trend_plus_weekly_profile(spark, tables, span, series):
     got = defaultdict(dict)
     for r in forecast_jobs.forecast_hourly_usage(spark, tables).collect():
         got[(r.account_id, r.product_region, r.product_usagetype)][r.hour] = r.forecast_usage
     assert got.keys() == series.keys()
     for key, pts in series.items():
-        t = np.array([(h - SPAN_START).total_seconds() / 3600 for h, _ in pts])
+        t = np.array([(h - span[0]).total_seconds() / 3600 for h, _ in pts])
         u = np.array([v for _, v in pts])
         slope, intercept = np.polyfit(t, u, 1)
         resid = defaultdict(list)
@@ -55,10 +66,10 @@ def test_forecast_is_trend_plus_weekly_profile(spark, tables, series):
         future = got[key]
         assert len(future) == 30 * 24
         for h, value in future.items():
-            ti = (h - SPAN_START).total_seconds() / 3600
+            ti = (h - span[0]).total_seconds() / 3600
             want = max(0.0, intercept + slope * ti + season.get(how(h), 0.0))
             assert math.isclose(value, want, rel_tol=1e-6, abs_tol=1e-6)
-        assert min(future) == SPAN_END
+        assert min(future) == span[1]
 
 
 def test_change_points(spark, tables, series):
@@ -88,13 +99,19 @@ def test_change_points(spark, tables, series):
     assert dict(got) == want
 
 
-def test_forecast_starts_where_new_usage_ends(spark, tables):
-    """Usage delivered after the standard span moves the forecast."""
+def test_forecast_uses_the_whole_history(spark, tables, span):
+    """Usage before and after the other lines counts; lines of other services don't, whatever their year."""
     folder = scratch_path(spark, "test-longer")
     usage = spark.read.parquet(os.path.join(tables, "usage_lines.parquet"))
-    later = usage.withColumn("line_item_id", F.col("line_item_id") + 10**12)
-    for column in ("delivered_at", "line_item_usage_start_date", "line_item_usage_end_date"):
-        later = later.withColumn(column, F.col(column) + F.expr("interval 10 days"))
-    usage.union(later).write.parquet(os.path.join(folder, "usage_lines.parquet"))
+
+    def moved(rows, days, ids):
+        rows = rows.withColumn("line_item_id", F.col("line_item_id") + ids)
+        times = ("delivered_at", "line_item_usage_start_date", "line_item_usage_end_date")
+        return rows.withColumns({c: F.col(c) + F.expr(f"interval {days} days") for c in times})
+
+    other = usage.where("product_servicecode != 'KeyValueDB'").limit(1)
+    longer = usage.union(moved(usage, 10, 10**12)).union(moved(usage, -60, 10**13)).union(moved(other, 26_700, 10**14))
+    longer.write.parquet(os.path.join(folder, "usage_lines.parquet"))
     hours = forecast_jobs.forecast_hourly_usage(spark, folder).agg(F.min("hour"), F.max("hour")).first()
-    assert tuple(hours) == (SPAN_END + dt.timedelta(days=10), SPAN_END + dt.timedelta(days=40, hours=-1))
+    assert tuple(hours) == (span[1] + dt.timedelta(days=10), span[1] + dt.timedelta(days=40, hours=-1))
+    assert history_series(spark, folder).params.start_ts == span[0] - dt.timedelta(days=60)
