@@ -22,6 +22,10 @@ from capacity_planner.schemas import USAGE_LINE_COLUMNS, USAGE_LINE_SCHEMA
 from capacity_planner.streaming.tables import BATCH, BatchLog
 
 
+# Days of deliveries in a batch at most, so that a run makes progress it can resume from at any size.
+DAYS_PER_BATCH = 14
+
+
 class DeliveryIngest:
     """Applies report deliveries to a line log under ``state_dir``, one committed batch at a time."""
 
@@ -37,10 +41,13 @@ class DeliveryIngest:
         row = self.commits.read().orderBy(F.col(BATCH).desc()).select(BATCH, "through").first()
         return (int(row[BATCH]), row["through"]) if row is not None else (0, None)
 
-    def run(self, deliveries: DataFrame, rows_per_batch: int, max_batches: int | None = None) -> int:
+    def run(
+        self, deliveries: DataFrame, rows_per_batch: int, max_batches: int | None = None, days_per_batch: int = DAYS_PER_BATCH
+    ) -> int:
         """Apply pending deliveries in order; stop after ``max_batches``.  Returns batches applied.
 
-        A batch holds at most ``rows_per_batch`` rows, or one delivery if that alone has more.
+        A batch covers at most ``days_per_batch`` days of deliveries and
+        ``rows_per_batch`` rows, or one delivery if that alone has more.
         """
         so_far = Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
         applied = 0
@@ -49,8 +56,9 @@ class DeliveryIngest:
             pending = deliveries if through is None else deliveries.where(F.col(VERSION) > ntz_literal(through))
             # one row per delivery: few, however many lines each has
             sizes = pending.where(F.col(VERSION).isNotNull()).groupBy(VERSION).agg(F.count(F.lit(1)).alias("rows"))
-            sizes = sizes.select(VERSION, F.sum("rows").over(so_far).alias("total"))
-            fits = F.max(F.when(F.col("total") <= rows_per_batch, F.col(VERSION)))
+            sizes = sizes.select(VERSION, F.sum("rows").over(so_far).alias("total"), F.min(VERSION).over(so_far).alias("first"))
+            in_time = F.col(VERSION) < F.col("first") + F.make_dt_interval(F.lit(days_per_batch))
+            fits = F.max(F.when((F.col("total") <= rows_per_batch) & in_time, F.col(VERSION)))
             upper = sizes.agg(F.coalesce(fits, F.min(VERSION))).first()[0]
             if upper is None:
                 break

@@ -132,6 +132,14 @@ def test_ingest_batches_hold_whole_deliveries_within_the_row_limit(spark, usage,
     assert ingest.last_commit()[1] == min(at for at in sizes if at > through)
 
 
+def test_ingest_batches_cover_a_bounded_time(spark, usage, tables):
+    ingest = DeliveryIngest(spark, scratch_path(spark, "ingest"))
+    assert ingest.run(usage, rows_per_batch=10**9, max_batches=2) == 2
+    first, last = usage.agg(F.min("delivered_at"), F.max("delivered_at")).first()
+    through = ingest.last_commit()[1]
+    assert first + dt.timedelta(days=14) <= through < min(last, first + dt.timedelta(days=35))
+
+
 def test_ingest_job_gives_the_same_lines_for_any_batch_size(spark, usage, tables):
     one, many = (ingest_jobs.resume_usage_ingest(spark, tables, rows) for rows in (10_000, 900))
     assert one.count() > 0 and norm(one.collect()) == norm(many.collect())
