@@ -1,9 +1,8 @@
 """Forecasts and level shifts of hourly capacity series.
 
-The forecast is a least-squares trend plus an hour-of-week profile of the
-residuals, fitted per series from sums and grouped means -- no series is
-sorted or collected -- and projected over future hours generated per
-series.  Level shifts compare the mean daily usage of the weeks before and
+The forecast is each hour of the week's mean usage, moved on by the series'
+growth; both come from grouped means -- no series is sorted or collected --
+and are projected over future hours generated per series.  Level shifts compare the mean daily usage of the weeks before and
 after each day.
 """
 
@@ -15,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capacity_planner.functions.columns import ntz_literal
+from capacity_planner.functions.columns import ntz_literal, safe_divide
 from capacity_planner.functions.joins import join_keys
-from capacity_planner.operators.profiles import linear_trend
-
 
+WEEK = 7 * 24
 
 def hour_step():
     return F.expr("INTERVAL 1 HOUR")
@@ -34,31 +32,59 @@ def forecast_hours(
 ) -> DataFrame:
     """Projected hourly usage of every series for ``horizon_hours`` hours from ``horizon_start``.
 
-    usage(t) = a + b * t + s(hour of week), floored at 0, where a and b are
-    the series' least-squares trend and s the mean residual of that hour of
-    the week over the history.
+    usage(t) = m + b * (t - c), floored at 0: m and c are the mean usage and time of that hour of
+    the week over the history, and b is the series' growth per hour, fitted to the differences between
+    equal hours of the week.  A weekly shape therefore never passes for growth.  An hour of
+    the week that the history lacks gets the mean of the others.
     """
-    with_origin = filled.withColumn("__origin", ntz_literal(origin))
-    trend = linear_trend(with_origin, "__origin", keys)
     t = F.timestamp_diff("HOUR", ntz_literal(origin), F.col("hour")).cast("double")
-    fitted = join_keys(with_origin, trend, keys, "inner").withColumn(
-        "__fit",
-        F.coalesce(F.col("intercept"), F.lit(0.0)) + F.coalesce(F.col("slope_per_day") / F.lit(24.0), F.lit(0.0)) * t,
+    slots = filled.groupBy(*keys, _how().alias("how")).agg(
+        F.avg("usage").alias("level"),
+        F.avg(t).alias("middle"),
+        (F.covar_pop(F.col("usage"), t) * F.count(F.lit(1))).alias("together"),
+        (F.var_pop(t) * F.count(F.lit(1))).alias("spread"),
+    )
+    growth = slots.groupBy(*keys).agg(
+        F.coalesce(safe_divide(F.sum("together"), F.sum("spread")), F.lit(0.0)).alias("growth"), F.avg("level").alias("mean")
     )
-    season = fitted.groupBy(*keys, _how().alias("how")).agg(F.avg(F.col("usage") - F.col("__fit")).alias("season"))
     start = ntz_literal(horizon_start)
     last = ntz_literal(horizon_start + dt.timedelta(hours=horizon_hours - 1))
-    future = trend.select(*keys, "intercept", "slope_per_day", F.explode(F.sequence(start, last, hour_step())).alias("hour"))
-    future = future.withColumn("how", _how())
-    projected = join_keys(future, season, [*keys, "how"], "left")
-    value = (
-        F.coalesce(F.col("intercept"), F.lit(0.0))
-        + F.coalesce(F.col("slope_per_day") / F.lit(24.0), F.lit(0.0)) * t
-        + F.coalesce(F.col("season"), F.lit(0.0))
-    )
+    future = growth.select("*", F.explode(F.sequence(start, last, hour_step())).alias("hour")).withColumn("how", _how())
+    projected = join_keys(future, slots.select(*keys, "how", "level", "middle"), [*keys, "how"], "left")
+    value = F.coalesce(F.col("level") + F.col("growth") * (t - F.col("middle")), F.col("mean"))
     return projected.select(*keys, "hour", F.greatest(value, F.lit(0.0)).alias("usage"))
 
 
+def forecast_errors(filled: DataFrame, origin: dt.datetime, n_hours: int, keys: Sequence[str], least_weeks: int = 4) -> DataFrame:
+    """Mean errors of week-long forecasts made at the end of every week, and of repeating the last week.
+
+    Each week from number ``least_weeks`` on (counted from 0 at ``origin``) is forecast by the
+    rule of ``forecast_hours`` from the weeks before it alone.  With whole weeks, that fit needs only the running
+    sums of each hour of the week, so all forecasts come from one pass over the hours.
+    """
+    t = F.timestamp_diff("HOUR", ntz_literal(origin), F.col("hour"))
+    whole = filled.select(*keys, "usage", F.floor(t / WEEK).alias("week"), (t % WEEK).alias("slot")).where(F.col("week") < n_hours // WEEK)
+    past = Window.partitionBy(*keys, "slot").orderBy("week")
+    before = past.rowsBetween(Window.unboundedPreceding, -1)
+    middle = (F.col("week") - 1) / 2
+    known = whole.select(
+        "*",
+        F.lag("usage").over(past).alias("repeated"),
+        F.avg("usage").over(before).alias("level"),
+        (F.sum(F.col("week") * F.col("usage")).over(before) - middle * F.sum("usage").over(before)).alias("together"),
+    ).where(F.col("week") >= least_weeks)
+    # the squared distances of week numbers 0 to w - 1 from their middle add up to w (w^2 - 1) / 12
+    spread = WEEK * F.col("week") * (F.col("week") * F.col("week") - 1) / 12
+    growth = F.sum("together").over(Window.partitionBy(*keys, "week")) / spread
+    forecast = F.greatest(F.col("level") + growth * (F.col("week") - middle), F.lit(0.0))
+    return known.withColumn("forecast", forecast).groupBy(*keys).agg(
+        F.floor(F.count(F.lit(1)) / WEEK).alias("origins"),
+        F.avg("usage").alias("mean_usage"),
+        F.avg(F.abs(F.col("forecast") - F.col("usage"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("repeated") - F.col("usage"))).alias("repeat_error"),
+    )
+
+
 def level_shifts(filled: DataFrame, keys: Sequence[str], days: int = 7, min_z: float = 4.0) -> DataFrame:
     """Days where the mean daily usage of the next ``days`` days departs from the previous ``days``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.joins import join_keys
-from capacity_planner.operators.forecast import forecast_hours, level_shifts
+from capacity_planner.operators.forecast import forecast_errors, forecast_hours, level_shifts
 from capacity_planner.operators.series import SERIES, with_window
 from capacity_planner.operators.sizing import breakeven_levels as size_rows
 from capacity_planner.operators.sizing import rank_hours
@@ -29,7 +29,7 @@ def _forecast(spark: SparkSession, tables_dir: str):
 
 
 def forecast_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly capacity usage of every series for the 30 days after the data, from trend and weekly shape."""
+    """Hourly capacity usage of every series for the 30 days after the data, from weekly shape and growth."""
     _, projected, _ = _forecast(spark, tables_dir)
     return projected.select(
         F.col("line_item_usage_account_id").alias("account_id"), *SERIES, "hour", F.col("usage").alias("forecast_usage")
@@ -65,3 +65,10 @@ def usage_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = history_series(spark, tables_dir)
     shifts = level_shifts(s.filled, ACCOUNT_SERIES)
     return shifts.withColumnRenamed("line_item_usage_account_id", "account_id")
+
+
+def backtest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far week-ahead forecasts were from actual usage, and how far the last week repeated would have been."""
+    s = history_series(spark, tables_dir)
+    errors = forecast_errors(s.filled, s.params.start_ts, s.params.hours, ACCOUNT_SERIES)
+    return errors.withColumnRenamed("line_item_usage_account_id", "account_id")

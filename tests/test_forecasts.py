@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from capacity_planner.operators.forecast import forecast_errors
 from capacity_planner.plans import forecast_jobs, report_jobs
 from capacity_planner.plans.series_sets import history_series
 from capacity_planner.sources.tables import scratch_path
@@ -50,26 +51,50 @@ def how(h: dt.datetime) -> int:
     return 24 * h.weekday() + h.hour
 
 
-def test_forecast_is_trend_plus_weekly_profile(spark, tables, span, series):
+def fitted(start, points, future):
+    """Usage at future hours by least squares: a level for each hour of the week, and one growth rate."""
+    def table(hours):
+        rows = np.zeros((len(hours), 169))
+        rows[range(len(hours)), [how(h) for h in hours]] = 1
+        rows[:, 168] = [(h - start).total_seconds() / 360_000 for h in hours]
+        return rows
+
+    fit = np.linalg.lstsq(table([h for h, _ in points]), np.array([v for _, v in points]), rcond=None)[0]
+    return np.maximum(table(future) @ fit, 0)
+
+
+def test_forecast_is_weekly_shape_plus_growth(spark, tables, span, series):
     got = defaultdict(dict)
     for r in forecast_jobs.forecast_hourly_usage(spark, tables).collect():
         got[(r.account_id, r.product_region, r.product_usagetype)][r.hour] = r.forecast_usage
     assert got.keys() == series.keys()
-    for key, pts in series.items():
-        t = np.array([(h - span[0]).total_seconds() / 3600 for h, _ in pts])
-        u = np.array([v for _, v in pts])
-        slope, intercept = np.polyfit(t, u, 1)
-        resid = defaultdict(list)
-        for (h, v), ti in zip(pts, t):
-            resid[how(h)].append(v - (intercept + slope * ti))
-        season = {k: sum(v) / len(v) for k, v in resid.items()}
-        future = got[key]
-        assert len(future) == 30 * 24
-        for h, value in future.items():
-            ti = (h - span[0]).total_seconds() / 3600
-            want = max(0.0, intercept + slope * ti + season.get(how(h), 0.0))
-            assert math.isclose(value, want, rel_tol=1e-6, abs_tol=1e-6)
-        assert min(future) == span[1]
+    future = [span[1] + dt.timedelta(hours=i) for i in range(30 * 24)]
+    for key, points in series.items():
+        assert sorted(got[key]) == future
+        np.testing.assert_allclose([got[key][h] for h in future], fitted(span[0], points, future), rtol=1e-6, atol=1e-5)
+
+
+def test_backtest_fits_each_week_from_the_hours_before_it(spark, tables, span, series):
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in forecast_jobs.backtest_forecast(spark, tables).collect()}
+    assert got.keys() == series.keys()
+    for key, points in list(series.items())[::7]:
+        usage = np.array([v for _, v in points])
+        actual, forecast, repeated = [], [], []
+        for at in range(28 * 24, len(points) - 167, 168):
+            actual.extend(usage[at : at + 168])
+            repeated.extend(usage[at - 168 : at])
+            forecast.extend(fitted(span[0], points[:at], [h for h, _ in points[at : at + 168]]))
+        errors = [np.abs(np.subtract(x, actual)).mean() for x in (forecast, repeated)]
+        np.testing.assert_allclose(got[key], [len(actual) / 168, np.mean(actual), *errors], rtol=1e-6, atol=1e-5)
+
+
+def test_a_repeating_week_is_forecast_without_error(spark):
+    start = dt.datetime(2026, 1, 1)
+    weeks = [("a", start + dt.timedelta(hours=i), float(i % 168) ** 2) for i in range(7 * 168)]
+    filled = spark.createDataFrame(weeks, "series string, hour timestamp_ntz, usage double")
+    row = forecast_errors(filled, start, len(weeks), ["series"]).first()
+    assert row.origins == 3 and row.repeat_error == 0 and row.forecast_error < 1e-6
+    assert forecast_errors(filled, start, 34 * 24, ["series"]).count() == 0
 
 
 def test_change_points(spark, tables, series):
