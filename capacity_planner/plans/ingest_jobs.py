@@ -9,7 +9,7 @@ from capacity_planner.sources.tables import scratch_path
 from capacity_planner.streaming.ingest import DeliveryIngest
 
 # Rows of a batch at most, and batches after which a run stops; the next run
-# restarts from the last commit.
+# goes on after the last delivery applied.
 ROWS_PER_BATCH = 50_000_000
 BATCHES_PER_RUN = 3
 

@@ -76,16 +76,21 @@ def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return version
 
 
-def newest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version under ``path``; None before the first.
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions under ``path``, newest first.
 
     Spark marks a folder when all of its files are in place, so what a
     stopped run left behind is passed over.
     """
     if not path_exists(spark, path):
-        return None
+        return []
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted((status.getPath().getName() for status in fs.listStatus(root)), reverse=True)
     folders = (os.path.join(path, name) for name in names if name.startswith("version="))
-    return next((folder for folder in folders if path_exists(spark, os.path.join(folder, "_SUCCESS"))), None)
+    return [folder for folder in folders if path_exists(spark, os.path.join(folder, "_SUCCESS"))]
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version under ``path``; None before the first."""
+    return next(iter(complete_versions(spark, path)), None)

@@ -1,200 +1,164 @@
 """Structured Streaming over usage-report deliveries.
 
-Report files land in a folder; a file-source stream picks them up and a
-``foreachBatch`` sink folds each micro-batch into tables that stay correct
-under restatements, repeats and replays:
-
-* ``CurrentLinesSink``   -- the current version of every line item.
-* ``HourlyUsageSink``    -- hourly capacity usage per account and series,
-  upserted by key; a restatement moves its old amount out and the new in.
-* ``LateCutoffSink``     -- the same, ignoring versions delivered more than a
-  cutoff after their usage hour.
-* ``RecommendationSink`` -- the account's recommendation, recomputed and
-  replaced after every delivery.
-
-Each sink only touches what a batch can change: the versions of the line
-items the batch carries, and the hourly keys those versions fall in.
+Report files land in a folder and are read as a stream.  What a restatement replaces is
+known from Spark's state store, which keeps a row per line item, so no micro-batch
+reads earlier deliveries again:
+
+* `CurrentLines` keeps the latest version of every line item.
+* `HourlyUsage` keeps hourly capacity usage.  A first stream turns deliveries into changes:
+  a restatement takes the old amount out and puts its own in.  A second stream adds the
+  changes up by hour, each once.
+* `Recommendation` sizes one account anew after every delivery, from its window's lines alone.
+
+Progress lives in stream checkpoints.  What a micro-batch writes counts once however often it
+is there, so a batch written again after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from capacity_planner.functions.columns import hour_of
-from capacity_planner.operators.lines import ID, VERSION, current_lines, latest_among
-from capacity_planner.operators.series import capacity_predicate
-from capacity_planner.params import PlanParams
+from capacity_planner.operators.lines import ID, VERSION, current_lines
+from capacity_planner.operators.series import capacity_predicate, window_predicate
+from capacity_planner.params import DEFAULT_SERVICE_CODE, PlanParams
 from capacity_planner.schemas import USAGE_LINE_COLUMNS, USAGE_LINE_SCHEMA
-from capacity_planner.streaming.tables import BATCH, BatchLog, SnapshotTable, UpsertTable
+from capacity_planner.sources.tables import newest_version, write_version
 
-HOURLY_KEYS = ["line_item_usage_account_id", "product_region", "product_usagetype", "hour"]
+BATCH = "batch_id"
+HOURLY_KEYS = ["account_id", "product_region", "product_usagetype", "hour"]
+CHANGES = (
+    f"{ID} long, rank struct<in_time: boolean, {VERSION}: timestamp_ntz>, account_id string, product_region string, "
+    "product_usagetype string, hour timestamp_ntz, usage double, lines long, dropped long, sign int"
+)
 
 
 def delivery_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of delivered usage-report rows from Parquet files landing in ``landing_path``."""
-    return (
-        spark.readStream.schema(USAGE_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_path)
-    )
+    """A stream of delivered usage-report rows from Parquet files landing in `landing_path`."""
+    source = spark.readStream.schema(USAGE_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return source.parquet(landing_path)
 
 
-def run_available(stream: DataFrame, sink, checkpoint: str) -> StreamingQuery:
-    """Process every file available now, in micro-batches, and stop.
+def run_available(writer, checkpoint: str) -> None:
+    """Process everything available now and stop; a later call with this checkpoint goes on from there."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-    The checkpoint records committed batches, so a later call with the same
-    checkpoint resumes with files that arrived since.
-    """
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
-class CurrentLinesSink:
-    """Keeps every delivered version; the current table is their latest version per line item."""
-
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.lines = BatchLog(spark, os.path.join(state_dir, "lines"), USAGE_LINE_SCHEMA)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.write(batch.select(*USAGE_LINE_COLUMNS).dropDuplicates([ID, VERSION]), batch_id)
+def _add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("append").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
 
-    def versions(self) -> DataFrame:
-        return self.lines.read().drop(BATCH)
 
-    def current(self) -> DataFrame:
-        """One row per line item, the latest delivered version; exact repeats written once."""
-        return current_lines(self.versions())
+def _latest_lines(stream: DataFrame, *more: Column) -> DataFrame:
+    """The latest version of each line item that a micro-batch touches, from all versions so far."""
+    version = F.struct(VERSION, *[c for c in USAGE_LINE_COLUMNS if c != VERSION])
+    return stream.groupBy(F.col(ID).alias("__id")).agg(F.max(version).alias("line"), *more)
 
 
-def _touched_keys(versions: DataFrame, batch: DataFrame) -> DataFrame:
-    """Hourly keys of every known version of the line items in ``batch``."""
-    ids = batch.select(ID).distinct()
-    touched = versions.join(ids, ID, "left_semi").withColumn("hour", hour_of("line_item_usage_start_date"))
-    return touched.select(*HOURLY_KEYS).distinct()
+class CurrentLines:
+    """The latest version of every line item, each once."""
 
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir
+        self.path = os.path.join(state_dir, "lines")
 
-def _in_keys(versions: DataFrame, keys: DataFrame) -> DataFrame:
-    with_hour = versions.withColumn("hour", hour_of("line_item_usage_start_date"))
-    return with_hour.join(keys, [with_hour[k].eqNullSafe(keys[k]) for k in HOURLY_KEYS], "left_semi")
+    def run(self, deliveries: DataFrame) -> None:
+        def merge(latest: DataFrame, batch_id: int) -> None:
+            _add_batch(latest.select("line.*"), self.path, batch_id)
 
+        writer = _latest_lines(deliveries).writeStream.outputMode("update").foreachBatch(merge)
+        run_available(writer, os.path.join(self.state_dir, "checkpoint"))
 
-def _null_safe_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in HOURLY_KEYS]
-    return left.join(right, cond, "left").select(left["*"], *[right[c] for c in right.columns if c not in HOURLY_KEYS])
+    def result(self) -> DataFrame:
+        return current_lines(self.spark.read.parquet(self.path).select(*USAGE_LINE_COLUMNS))
 
 
-class HourlyUsageSink(CurrentLinesSink):
-    """Hourly capacity usage per account, region, usage type and hour, upserted per batch."""
+class HourlyUsage:
+    """Hourly capacity usage per account, region, usage type and hour.
 
-    def __init__(self, spark: SparkSession, state_dir: str, service_code: str = "KeyValueDB"):
-        super().__init__(spark, state_dir)
-        self.service_code = service_code
-        self.hourly = UpsertTable(spark, os.path.join(state_dir, "hourly"), HOURLY_KEYS, deleted="__gone")
+    With `cutoff_hours`, a version counts only if it was delivered at most so long after its
+    usage hour.  A line item without such a version is dropped, and counted as
+    dropped in the hour of its latest version.
+    """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
-        versions = self.versions()
-        affected = _touched_keys(versions, batch)
-        current = latest_among(versions, _in_keys(versions, affected)).where(capacity_predicate(self.service_code))
-        sums = current.groupBy(*HOURLY_KEYS).agg(
-            F.coalesce(F.sum("line_item_usage_amount"), F.lit(0.0)).alias("usage"),
-            F.count(F.lit(1)).alias("lines"),
+    def __init__(self, spark: SparkSession, state_dir: str, cutoff_hours: int | None = None, service_code: str = DEFAULT_SERVICE_CODE):
+        self.spark, self.state_dir = spark, state_dir
+        self.changes, self.hourly = (os.path.join(state_dir, name) for name in ("changes", "hourly"))
+        self.cutoff_hours, self.service_code = cutoff_hours, service_code
+
+    def _versions(self, deliveries: DataFrame) -> DataFrame:
+        """Line versions with their rank; versions in time outrank late ones, later versions earlier ones."""
+        hour = hour_of("line_item_usage_start_date")
+        in_time = F.lit(True)
+        if self.cutoff_hours is not None:
+            limit = hour + F.make_dt_interval(F.lit(0), F.lit(self.cutoff_hours))
+            in_time = F.coalesce(F.col(VERSION) <= limit, F.lit(False))
+        capacity = F.coalesce(capacity_predicate(self.service_code), F.lit(False))
+        amount = F.coalesce("line_item_usage_amount", F.lit(0.0))
+        return deliveries.select(
+            ID,
+            F.struct(
+                F.struct(in_time.alias("in_time"), VERSION).alias("rank"),
+                F.col("line_item_usage_account_id").alias("account_id"),
+                "product_region",
+                "product_usagetype",
+                hour.alias("hour"),
+                F.when(capacity & in_time, amount).otherwise(0.0).alias("usage"),
+                (capacity & in_time).cast("long").alias("lines"),
+                (capacity & ~in_time).cast("long").alias("dropped"),
+            ).alias("version"),
         )
-        upserts = _null_safe_join(affected, sums).withColumn("__gone", F.col("lines").isNull())
-        self.hourly.write(upserts, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.hourly.read().select(
-            F.col("line_item_usage_account_id").alias("account_id"),
-            "product_region",
-            "product_usagetype",
-            "hour",
-            "usage",
-            "lines",
-        )
+    def run(self, deliveries: DataFrame) -> None:
+        known = self._versions(deliveries).groupBy(ID).agg(F.sort_array(F.collect_set("version")).alias("versions"))
 
+        def store_changes(touched: DataFrame, batch_id: int) -> None:
+            each = touched.select(ID, F.size("versions").alias("n"), F.posexplode("versions").alias("at", "version"))
+            signs = F.when(F.col("at") < F.col("n") - 1, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1)))
+            changes = each.select(ID, "version.*", F.explode(signs).alias("sign")).where("lines + dropped > 0")
+            _add_batch(changes, self.changes, batch_id)
 
-class LateCutoffSink(HourlyUsageSink):
-    """Hourly capacity usage from on-time versions only.
+        run_available(known.writeStream.outputMode("update").foreachBatch(store_changes), os.path.join(self.state_dir, "checkpoint"))
 
-    A version is on time when delivered at most ``cutoff`` after its usage
-    hour.  Each line item counts with its latest on-time version; one with
-    none is dropped and counted, under the key of its latest version.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, cutoff: dt.timedelta = dt.timedelta(hours=72),
-                 service_code: str = "KeyValueDB"):
-        super().__init__(spark, state_dir, service_code)
-        self.cutoff_hours = int(cutoff.total_seconds() // 3600)
-        self.hourly = UpsertTable(spark, os.path.join(state_dir, "hourly_on_time"), HOURLY_KEYS, deleted="__gone")
-
-    def _on_time(self, rows: DataFrame) -> DataFrame:
-        limit = hour_of("line_item_usage_start_date") + F.make_dt_interval(
-            F.lit(0), F.lit(self.cutoff_hours), F.lit(0), F.lit(0)
-        )
-        return rows.where(F.col(VERSION) <= limit)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        CurrentLinesSink.__call__(self, batch, batch_id)
-        versions = self.versions()
-        affected = _touched_keys(versions, batch)
-        candidates = _in_keys(versions, affected)
-        on_time = self._on_time(versions)
-        kept = latest_among(on_time, self._on_time(candidates)).where(capacity_predicate(self.service_code))
-        has_on_time = on_time.join(candidates.select(ID), ID, "left_semi").select(ID).distinct()
-        dropped = (
-            latest_among(versions, candidates)
-            .join(has_on_time, ID, "left_anti")
-            .where(capacity_predicate(self.service_code))
-        )
-        usage = kept.groupBy(*HOURLY_KEYS).agg(F.coalesce(F.sum("line_item_usage_amount"), F.lit(0.0)).alias("usage"))
-        lost = dropped.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("dropped"))
-        merged = _null_safe_join(_null_safe_join(affected, usage), lost)
-        upserts = merged.select(
-            *HOURLY_KEYS,
-            F.coalesce(F.col("usage"), F.lit(0.0)).alias("usage"),
-            F.coalesce(F.col("dropped"), F.lit(0)).cast("long").alias("dropped"),
-            (F.col("usage").isNull() & F.col("dropped").isNull()).alias("__gone"),
-        )
-        self.hourly.write(upserts, batch_id)
+        # every version comes in once and goes out once, however often its changes were stored
+        changes = self.spark.readStream.schema(CHANGES).parquet(self.changes).dropDuplicates([ID, "rank", "sign"])
+        sums = [F.sum(F.col("sign") * F.col(c)).alias(c) for c in ("usage", "lines", "dropped")]
+        writer = changes.groupBy(*HOURLY_KEYS).agg(*sums).writeStream.outputMode("update")
+        writer = writer.foreachBatch(lambda rows, batch_id: _add_batch(rows, self.hourly, batch_id))
+        run_available(writer, os.path.join(self.state_dir, "hourly-checkpoint"))
 
     def result(self) -> DataFrame:
-        return self.hourly.read().select(
-            F.col("line_item_usage_account_id").alias("account_id"),
-            "product_region",
-            "product_usagetype",
-            "hour",
-            "usage",
-            "dropped",
-        )
+        """Hours with a line: `usage`, `lines` and `dropped`."""
+        newest = F.max(F.struct(BATCH, "usage", "lines", "dropped")).alias("newest")
+        found = self.spark.read.parquet(self.hourly).groupBy(*HOURLY_KEYS).agg(newest)
+        return found.select(*HOURLY_KEYS, "newest.usage", "newest.lines", "newest.dropped").where("lines > 0 OR dropped > 0")
 
 
-class RecommendationSink(CurrentLinesSink):
-    """The account's recommendation, recomputed over the current lines after every batch."""
+class Recommendation:
+    """One account's recommendation, replaced after every delivery."""
 
     def __init__(self, spark: SparkSession, state_dir: str, offers: DataFrame, params: PlanParams):
-        super().__init__(spark, state_dir)
-        self.offers = offers
-        self.params = params
-        self.results = SnapshotTable(spark, os.path.join(state_dir, "recommendation"))
+        self.spark, self.state_dir, self.offers, self.params = spark, state_dir, offers, params
+        self.path = os.path.join(state_dir, "recommendation")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def run(self, deliveries: DataFrame) -> None:
         from capacity_planner.plans.sizing_jobs import recommend_for_account
 
-        super().__call__(batch, batch_id)
-        self.results.write(recommend_for_account(self.versions(), self.offers, self.params), batch_id)
+        scope = capacity_predicate(self.params.service_code) & window_predicate(self.params.start_ts, self.params.end_ts)
+        if self.params.account_id is not None:
+            scope = scope & (F.col("line_item_usage_account_id") == self.params.account_id)
+        lines = os.path.join(self.state_dir, "lines")
+
+        def size(latest: DataFrame, batch_id: int) -> None:
+            # a line item that left the window is kept too, so that its earlier version no longer counts
+            _add_batch(latest.where("concerned").select("line.*"), lines, batch_id)
+            known = self.spark.read.parquet(lines).select(*USAGE_LINE_COLUMNS)
+            write_version(recommend_for_account(known, self.offers, self.params), self.path)
+
+        latest = _latest_lines(deliveries, F.max(F.coalesce(scope, F.lit(False))).alias("concerned"))
+        run_available(latest.writeStream.outputMode("update").foreachBatch(size), os.path.join(self.state_dir, "checkpoint"))
 
     def result(self) -> DataFrame:
-        return self.results.read()
+        return self.spark.read.parquet(newest_version(self.spark, self.path))

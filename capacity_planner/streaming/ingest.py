@@ -2,15 +2,15 @@
 
 A delivery is the set of rows with one ``delivered_at``.  Each run applies
 the next deliveries in increasing order, as many per batch as a number of
-rows allows, so a batch stays the same size however much waits.  A batch writes
-its rows to its own folder and is then committed by writing one small
-commit record (batch number and the last delivery it covers).  Readers and
-restarts only trust committed batches, so a run stopped mid-batch commits
-nothing of it and the restart redoes that batch into the same folder.
+rows allows, so a batch stays the same size however much waits.  A batch is one
+Parquet folder, which Spark marks once it is complete: that mark commits
+its rows, and their last delivery is where the next batch begins.  A run stopped
+mid-batch leaves a folder without the mark, which nobody reads.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,27 +19,23 @@ from pyspark.sql import functions as F
 from capacity_planner.functions.columns import ntz_literal
 from capacity_planner.operators.lines import VERSION, current_lines
 from capacity_planner.schemas import USAGE_LINE_COLUMNS, USAGE_LINE_SCHEMA
-from capacity_planner.streaming.tables import BATCH, BatchLog
-
+from capacity_planner.sources.tables import complete_versions, materialize, newest_version, write_version
 
 # Days of deliveries in a batch at most, so that a run makes progress it can resume from at any size.
 DAYS_PER_BATCH = 14
 
 
 class DeliveryIngest:
-    """Applies report deliveries to a line log under ``state_dir``, one committed batch at a time."""
+    """Applies report deliveries to a line log under ``state_dir``, one batch at a time."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.lines = BatchLog(spark, os.path.join(state_dir, "lines"), USAGE_LINE_SCHEMA)
-        self.commits = BatchLog(spark, os.path.join(state_dir, "commits"), "through timestamp_ntz")
+        self.path = os.path.join(state_dir, "lines")
 
-    def last_commit(self) -> tuple[int, object]:
-        """(number of the last committed batch, last delivery it covers); (0, None) before any."""
-        if not self.commits.exists():
-            return 0, None
-        row = self.commits.read().orderBy(F.col(BATCH).desc()).select(BATCH, "through").first()
-        return (int(row[BATCH]), row["through"]) if row is not None else (0, None)
+    def applied_through(self) -> dt.datetime | None:
+        """The last delivery applied; None before any."""
+        newest = newest_version(self.spark, self.path)
+        return self.spark.read.parquet(newest).agg(F.max(VERSION)).first()[0] if newest else None
 
     def run(
         self, deliveries: DataFrame, rows_per_batch: int, max_batches: int | None = None, days_per_batch: int = DAYS_PER_BATCH
@@ -50,30 +46,28 @@ class DeliveryIngest:
         ``rows_per_batch`` rows, or one delivery if that alone has more.
         """
         so_far = Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
+        # one row per delivery: few, however many lines each has
+        counts = deliveries.where(F.col(VERSION).isNotNull()).groupBy(VERSION).agg(F.count(F.lit(1)).alias("rows"))
+        counts = materialize(counts, "delivery-sizes")
         applied = 0
         while max_batches is None or applied < max_batches:
-            batch_no, through = self.last_commit()
-            pending = deliveries if through is None else deliveries.where(F.col(VERSION) > ntz_literal(through))
-            # one row per delivery: few, however many lines each has
-            sizes = pending.where(F.col(VERSION).isNotNull()).groupBy(VERSION).agg(F.count(F.lit(1)).alias("rows"))
-            sizes = sizes.select(VERSION, F.sum("rows").over(so_far).alias("total"), F.min(VERSION).over(so_far).alias("first"))
+            through = self.applied_through()
+            after = F.lit(True) if through is None else F.col(VERSION) > ntz_literal(through)
+            sizes = counts.where(after).select(VERSION, F.sum("rows").over(so_far).alias("total"), F.min(VERSION).over(so_far).alias("first"))
             in_time = F.col(VERSION) < F.col("first") + F.make_dt_interval(F.lit(days_per_batch))
             fits = F.max(F.when((F.col("total") <= rows_per_batch) & in_time, F.col(VERSION)))
             upper = sizes.agg(F.coalesce(fits, F.min(VERSION))).first()[0]
             if upper is None:
                 break
-            batch = pending.where(F.col(VERSION) <= ntz_literal(upper)).select(*USAGE_LINE_COLUMNS)
-            self.lines.write(batch, batch_no + 1)
-            commit = self.spark.createDataFrame([(upper,)], "through timestamp_ntz")
-            self.commits.write(commit, batch_no + 1)
+            write_version(deliveries.where(after & (F.col(VERSION) <= ntz_literal(upper))).select(*USAGE_LINE_COLUMNS), self.path)
             applied += 1
         return applied
 
     def committed_lines(self) -> DataFrame:
-        """Every line version written by a committed batch; rows of an uncommitted batch are ignored."""
-        batch_no, _ = self.last_commit()
-        return self.lines.read().where(F.col(BATCH) <= batch_no).drop(BATCH)
+        """Every line version of the batches applied so far."""
+        folders = complete_versions(self.spark, self.path)
+        return self.spark.read.schema(USAGE_LINE_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], USAGE_LINE_SCHEMA)
 
     def current(self) -> DataFrame:
-        """The current line items of every committed delivery."""
+        """The current line items of every applied delivery."""
         return current_lines(self.committed_lines())

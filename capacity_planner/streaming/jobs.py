@@ -1,40 +1,34 @@
 """Streaming jobs: a landing folder of delivery files in, maintained tables out.
 
-Each job runs its stream until every file available now is processed
-(``Trigger.AvailableNow``) and returns the maintained table.  Calling it
-again with the same ``state_dir`` resumes from the stream checkpoint and
-applies only files that landed since.
+Each job processes every file available now and returns the maintained table.  Calling it
+again with the same `state_dir` goes on from the stream's checkpoint and applies only files
+that landed since.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from capacity_planner.params import STANDARD_PLAN, PlanParams
 from capacity_planner.streaming.deliveries import (
-    CurrentLinesSink,
-    HourlyUsageSink,
-    LateCutoffSink,
-    RecommendationSink,
+    HOURLY_KEYS,
+    CurrentLines,
+    HourlyUsage,
+    Recommendation,
     delivery_stream,
-    run_available,
 )
 
-
-def _run(spark: SparkSession, landing_path: str, state_dir: str, sink, files_per_batch: int) -> None:
-    stream = delivery_stream(spark, landing_path, files_per_batch)
-    run_available(stream, sink, os.path.join(state_dir, "checkpoint"))
+#: Hours after the usage hour up to which a delivery counts, where late ones are ignored.
+CUTOFF_HOURS = 72
 
 
 def stream_current_line_items(
     spark: SparkSession, landing_path: str, state_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """The current version of every line item, maintained from the delivery stream."""
-    sink = CurrentLinesSink(spark, state_dir)
-    _run(spark, landing_path, state_dir, sink, files_per_batch)
-    return sink.current().select(
+    table = CurrentLines(spark, state_dir)
+    table.run(delivery_stream(spark, landing_path, files_per_batch))
+    return table.result().select(
         "line_item_id",
         "delivered_at",
         "line_item_usage_start_date",
@@ -48,18 +42,18 @@ def stream_current_line_items(
 
 def stream_hourly_usage(spark: SparkSession, landing_path: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Hourly capacity usage per account and series, kept current as deliveries stream in."""
-    sink = HourlyUsageSink(spark, state_dir)
-    _run(spark, landing_path, state_dir, sink, files_per_batch)
-    return sink.result()
+    table = HourlyUsage(spark, state_dir)
+    table.run(delivery_stream(spark, landing_path, files_per_batch))
+    return table.result().select(*HOURLY_KEYS, "usage", "lines")
 
 
 def stream_hourly_usage_late_cutoff(
     spark: SparkSession, landing_path: str, state_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Hourly capacity usage ignoring versions delivered more than three days after their hour."""
-    sink = LateCutoffSink(spark, state_dir)
-    _run(spark, landing_path, state_dir, sink, files_per_batch)
-    return sink.result()
+    table = HourlyUsage(spark, state_dir, CUTOFF_HOURS)
+    table.run(delivery_stream(spark, landing_path, files_per_batch))
+    return table.result().select(*HOURLY_KEYS, "usage", "dropped")
 
 
 def stream_recommendation_refresh(
@@ -71,6 +65,6 @@ def stream_recommendation_refresh(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """The account's recommendation, recomputed and replaced after every delivery batch."""
-    sink = RecommendationSink(spark, state_dir, offers, params)
-    _run(spark, landing_path, state_dir, sink, files_per_batch)
-    return sink.result()
+    table = Recommendation(spark, state_dir, offers, params)
+    table.run(delivery_stream(spark, landing_path, files_per_batch))
+    return table.result()

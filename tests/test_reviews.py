@@ -11,8 +11,7 @@ from capacity_planner.operators.pricing import format_price_list
 from capacity_planner.params import PlanParams
 from capacity_planner.plans import inputs, review_jobs, sizing_jobs
 from capacity_planner.sources.regions import region_table
-from capacity_planner.sources.tables import scratch_path
-from capacity_planner.streaming.tables import SnapshotTable
+from capacity_planner.sources.tables import newest_version, scratch_path, write_version
 from tests.builders import ACCOUNT, hours, line, lines_df, offer_rates, rates_df
 
 JANUARY, FEBRUARY = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -91,9 +90,9 @@ def test_repeated_requests_are_sized(spark, sf0001):
     assert sizing_jobs.request_windows(spark, sf0001).count() == usable
 
 
-def test_an_empty_batch_replaces_the_result_before(spark):
-    table = SnapshotTable(spark, scratch_path(spark, "snapshot"))
-    table.write(spark.range(3), 0)
-    assert table.read().count() == 3
-    table.write(spark.range(0), 1)
-    assert table.read().count() == 0
+def test_an_empty_version_replaces_the_result_before(spark):
+    path = scratch_path(spark, "versions")
+    assert newest_version(spark, path) is None
+    for rows in (3, 0):
+        write_version(spark.range(rows), path)
+        assert spark.read.parquet(newest_version(spark, path)).count() == rows

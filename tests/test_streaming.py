@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from capacity_planner.functions.columns import ntz_literal
 from capacity_planner.plans import ingest_jobs, report_jobs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
-from capacity_planner.sources.tables import scratch_path
+from capacity_planner.sources.tables import new_version, scratch_path
 from capacity_planner.streaming import jobs
 from capacity_planner.streaming.ingest import DeliveryIngest
+from tests.builders import line, lines_df
 from tests.compare import duck, same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -108,11 +109,12 @@ def test_late_cutoff_stream(spark, usage, tables):
 def test_ingest_survives_a_stop_inside_a_batch(spark, usage, tables):
     state = scratch_path(spark, "ingest")
     assert DeliveryIngest(spark, state).run(usage, rows_per_batch=600, max_batches=2) == 2
-    # A run that dies after writing its rows but before its commit record.
+    # A run that dies before all files of its batch are in place leaves a folder without Spark's mark.
     ingest = DeliveryIngest(spark, state)
-    batch_no, through = ingest.last_commit()
-    pending = usage.where(F.col("delivered_at") > ntz_literal(through))
-    ingest.lines.write(pending.limit(5), batch_no + 1)
+    pending = usage.where(F.col("delivered_at") > ntz_literal(ingest.applied_through()))
+    pending.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        os.path.join(ingest.path, f"version={new_version()}")
+    )
     while DeliveryIngest(spark, state).run(usage, rows_per_batch=600, max_batches=3) > 0:
         pass
     current = DeliveryIngest(spark, state).current()
@@ -125,21 +127,40 @@ def test_ingest_batches_hold_whole_deliveries_within_the_row_limit(spark, usage,
     ingest = DeliveryIngest(spark, state)
     assert ingest.run(usage, rows_per_batch=600, max_batches=2) == 2
     sizes = {r["delivered_at"]: r["count"] for r in usage.groupBy("delivered_at").count().collect()}
-    _, through = ingest.last_commit()
+    through = ingest.applied_through()
     assert ingest.committed_lines().count() == sum(n for at, n in sizes.items() if at <= through) <= 1200
     # a limit below any delivery's size still makes progress, one delivery at a time
     assert ingest.run(usage, rows_per_batch=0, max_batches=1) == 1
-    assert ingest.last_commit()[1] == min(at for at in sizes if at > through)
+    assert ingest.applied_through() == min(at for at in sizes if at > through)
 
 
 def test_ingest_batches_cover_a_bounded_time(spark, usage, tables):
     ingest = DeliveryIngest(spark, scratch_path(spark, "ingest"))
     assert ingest.run(usage, rows_per_batch=10**9, max_batches=2) == 2
     first, last = usage.agg(F.min("delivered_at"), F.max("delivered_at")).first()
-    through = ingest.last_commit()[1]
+    through = ingest.applied_through()
     assert first + dt.timedelta(days=14) <= through < min(last, first + dt.timedelta(days=35))
 
 
 def test_ingest_job_gives_the_same_lines_for_any_batch_size(spark, usage, tables):
     one, many = (ingest_jobs.resume_usage_ingest(spark, tables, rows) for rows in (10_000, 900))
     assert one.count() > 0 and norm(one.collect()) == norm(many.collect())
+
+
+def test_a_restatement_after_a_restart_moves_its_amount(spark):
+    """Made-up lines: one is restated into another hour, one arrives again, one turns into another service's."""
+    start = dt.datetime(2026, 1, 1)
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
+    later = start + dt.timedelta(days=1)
+    deliveries = [
+        [line(1, start, 5.0), line(2, start, 7.0), line(3, start, None, region=None), line(4, start, 2.0)],
+        [line(1, start + dt.timedelta(hours=3), 6.0, delivered=later), line(2, start, 7.0), line(4, start, 2.0, service="Other", delivered=later)],
+        [line(1, start, 5.0)],
+    ]
+    for i, rows in enumerate(deliveries):
+        lines_df(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"delivery-{i}"))
+        found = jobs.stream_hourly_usage(spark, os.path.join(landing, "*", "*.parquet"), state)
+    got = {(r.product_region, r.hour): (r.usage, r.lines) for r in found.collect()}
+    assert got == {
+        ("us-west-2", start): (7.0, 1), (None, start): (0.0, 1), ("us-west-2", start + dt.timedelta(hours=3)): (6.0, 1),
+    }
