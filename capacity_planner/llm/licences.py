@@ -131,6 +131,7 @@ def _state(licence: str, any_use: bool, name: str, *forms: str) -> None:
 
 _state("MIT", True, "mit line", "under mit", "under mit style", "under expat")
 _state("Apache-2.0", True, "apache line", "under apache 2 0", "under apache 2", "under apache software license 2 0", "under asl 2 0")
+_state("GPL", False, "gpl line", "under gpl", "under gnu gpl", "under gnu general public license")
 _state("ISC", True, "isc line", "under isc")
 _state("0BSD", True, "0bsd line", "under 0bsd", "under bsd zero clause")
 _state("BSD-3-Clause", True, "bsd 3 line", "under bsd 3 clause", "under 3 clause bsd", "under new bsd", "under modified bsd", "under revised bsd")
@@ -198,15 +199,18 @@ REDUCTIONS = [
     (r"^ | $", ""),
     (r"^(?:spdx license identifier|licen[cs]e(?: is)?) (?=[a-z0-9])", "under "),
     (r"^use of this source code is governed by an? ", "under "),
+    (r"^(?:.* )?dual(?:ly)? licen[cs]ed (?:under|as) ", "dual "),
     (
         rf"^(?:(?:this|these|the|all) (?:[a-z0-9]+ ){{0,2}}?(?:{_WORKS}) (?:is|are) )?(?:free software )?(?:made )?"
         r"(?:licen[cs]ed|released|distributed|published|available|provided)(?: and (?:licen[cs]ed|released|distributed))? under ",
         "under ",
     ),
     (r" (?:please )?(?:see|refer to|https?|that can be found in|which can be found in) .*$", ""),
-    (r"\b(?:the|an?|terms(?: and conditions)? of|licen[cs]e|version|v(?=[ 0-9])|international|unported)(?: |$|(?<=v)(?=[0-9]))", ""),
+    (r"\b(?:the|an?|terms(?: and conditions)? of|licen[cs]es?|version|v(?=[ 0-9])|international|unported)(?: |$|(?<=v)(?=[0-9]))", ""),
     (r"(?<=\bshare) (?=alike)|(?<=\bnon) (?=commercial)|(?<=\bno) (?=deriv)| $", ""),
     (r"\bnoderivs\b", "noderivatives"),
+    (r"(?:(?<=^under )|(?<=^dual ))either (?:of )?| at your option$", ""),
+    (r"(?:(?<=[0-9])|(?<=only)|(?<=later)) with [a-z0-9 ]*(?:exception|note)(?: [0-9 ]+)?\b", ""),  # exceptions only add rights
     # names of works and of their owners
     (r"^.* (?=is free software you can )", ""),
     (r"^.* (?=is distributed in hope that )", ""),
@@ -218,6 +222,11 @@ REDUCTIONS = [
 ]
 
 
+#: Between the licences of a list, and between the names of a choice.
+BETWEEN = r" (?:and or|or|and) (?!later\b|any later\b|at your\b|newer\b)"
+CHOICE = " / "
+
+
 def _reduced(sentence: str) -> str:
     sentence = sentence.lower()
     for pattern, instead in REDUCTIONS:
@@ -243,7 +252,21 @@ def _names(text: Column, border: str, known: Column) -> Column:
             sentence = F.regexp_replace(sentence, pattern, instead)
         return sentence
 
-    return F.filter(F.transform(F.split(text, border), lambda s: F.try_element_at(known, reduced(s))), lambda x: x.isNotNull())
+    def named(sentence: Column) -> Column:
+        """Name of a sentence; of one that lists known licences all their names, joined as a choice or as a row."""
+        each = F.transform(F.split(F.regexp_replace(sentence, "^(?:under|dual) ", ""), BETWEEN), lambda x: F.try_element_at(
+            known, F.concat(F.lit("under "), F.regexp_replace(x, "^under ", ""))))
+        choice = sentence.rlike(f"^dual |{BETWEEN.replace('and or|or|and', 'and or|or')}")
+        listed = F.when(F.forall(each, lambda x: x.isNotNull()), F.when(choice, F.array_join(each, CHOICE)).otherwise(F.array_join(each, "|")))
+        return F.coalesce(F.try_element_at(known, sentence), F.when(sentence.rlike(f"^(?:under|dual) .*{BETWEEN}"), listed))
+
+    sentences = F.transform(F.transform(F.split(text, border), reduced), named)
+    return F.flatten(F.transform(F.filter(sentences, lambda x: x.isNotNull()), lambda x: F.split(x, r"\|")))
+
+
+def _apart(names: Column) -> Column:
+    """All names, those of choices one by one."""
+    return F.flatten(F.transform(names, lambda x: F.split(x, CHOICE)))
 
 
 def _met(names: Column, rules: list[tuple[str, list[str], bool]]) -> Column:
@@ -258,7 +281,8 @@ def find_licences(docs: DataFrame, text: str = "text", sentences: DataFrame | No
 
     Sentences may be wrapped over lines or stand on lines of their own; both readings are
     looked up.  Titles, copyright lines and comment marks around them don't matter.
-    `any_use` is null without a licence and false if any licence restricts use.  A null
+    `any_use` is null without a licence and false if any licence restricts use, unless the text
+    leaves the choice of another that doesn't ("MIT or GPL-2.0", "dual licensed under").  A null
     text counts as empty.  Columns that bear one of the new names are replaced.
 
     Small tables, read from a file for example, can add to the built-in ones: `sentences`
@@ -272,7 +296,8 @@ def find_licences(docs: DataFrame, text: str = "text", sentences: DataFrame | No
     known = F.create_map(*(F.lit(x) for pair in {_reduced(form): name for form, name in forms}.items() for x in pair))
     rows = docs.drop("licence_sentences", "licences", "any_use")
     hinted = F.col(text) if sentences else F.when(F.col(text).rlike(HINT), F.col(text))
-    free = list({licence for licence, _, any_use in every_rule if any_use})
+    binding = [rule for rule in every_rule if not rule[2]]
+    allowing = F.array(*(F.lit(names[0]) for _, names, any_use in every_rule if any_use and len(names) == 1))
     ends = r"(?<=[.!?]|[.!?][)\"'])(?<!\b[A-Za-z]\.)\s+"  # initials and "v. 2" end nothing
     paragraphs = rf"{ends}|\n[^A-Za-z0-9\n]*\n|{_openings(form for form, _ in forms)}"
     readings = F.array(_names(hinted, paragraphs, known), _names(hinted, rf"{ends}|\s*\n\s*", known))
@@ -281,13 +306,16 @@ def find_licences(docs: DataFrame, text: str = "text", sentences: DataFrame | No
         F.array(F.coalesce(F.when(hinted.isNotNull(), readings), F.array().cast("array<array<string>>"))),
         lambda both: F.struct(
             F.array_sort(both, lambda a, b: F.size(b) - F.size(a)).alias("names"),
-            F.array_distinct(F.flatten(F.transform(both, lambda names: _met(names, every_rule)))).alias("licences"),
+            F.array_distinct(F.flatten(F.transform(both, lambda names: _met(_apart(names), every_rule)))).alias("licences"),
+            F.forall(F.flatten(both), lambda name: ~F.contains(name, F.lit(CHOICE)) | F.arrays_overlap(F.split(name, CHOICE), allowing)).alias("choices"),
+            F.flatten(F.transform(both, lambda names: _met(F.filter(names, lambda x: ~F.contains(x, F.lit(CHOICE))), binding))).alias("bound"),
         ),
     )[0]
-    every = F.forall("licences", lambda x: x.isin(*free))
+    every = F.col("licence_sentences.choices") & (F.size("licence_sentences.bound") == 0)
     return (
         rows.withColumn("licence_sentences", found)
         .withColumn("licences", F.col("licence_sentences.licences"))
-        .withColumn("licence_sentences", F.coalesce(F.get("licence_sentences.names", F.lit(0)), F.array().cast("array<string>")))
         .withColumn("any_use", F.when(F.size("licences") > 0, every))
+        .withColumn("licence_sentences", F.coalesce(_apart(F.get("licence_sentences.names", F.lit(0))), F.array().cast("array<string>")))
+        .select(*rows.columns, "licence_sentences", "licences", "any_use")
     )
