@@ -9,6 +9,8 @@ only a flag.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,8 +94,9 @@ def find_secrets(
     return rows.select("row", "own").join(found, "row", "left").select("own.*", F.coalesce("found", nothing).alias("found"))
 
 
-def _count(test) -> Column:
-    return F.size(F.filter("found", test)).cast("long")
+def _count(test: Callable[[Column], Column]) -> Column:
+    # one parameter only: Spark fills a second one with the place in the array
+    return F.size(F.filter("found", lambda span: test(span))).cast("long")
 
 
 def secret_report(docs: DataFrame, repository: str, owner: str, key: str = "doc_id", text: str = "text") -> DataFrame:
