@@ -11,9 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from capacity_planner.operators import forecast
 from capacity_planner.operators.forecast import forecast_errors
+from capacity_planner.operators.series import zero_fill
+from capacity_planner.params import PlanParams
 from capacity_planner.plans import forecast_jobs, report_jobs
-from capacity_planner.plans.series_sets import history_series
+from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_series, span_series
 from capacity_planner.sources.tables import scratch_path
 from tests.conftest import data_dir
 
@@ -140,3 +143,24 @@ def test_forecast_uses_the_whole_history(spark, tables, span):
     hours = forecast_jobs.forecast_hourly_usage(spark, folder).agg(F.min("hour"), F.max("hour")).first()
     assert tuple(hours) == (span[1] + dt.timedelta(days=10), span[1] + dt.timedelta(days=40, hours=-1))
     assert history_series(spark, folder).params.start_ts == span[0] - dt.timedelta(days=60)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def filled_hours(spark):
+    """Two made-up series over six weeks, one of them without a region, filled up with idle hours."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [("1", region, "W", start + dt.timedelta(hours=h), 5.0 + h % 7) for region in ("us", None) for h in range(0, 1008, 3)]
+    hourly = spark.createDataFrame(rows, "line_item_usage_account_id string, product_region string, product_usagetype string, hour timestamp_ntz, usage double")
+    params = PlanParams(start=start.date(), end=start.date() + dt.timedelta(days=42))
+    filled = zero_fill(hourly, params, ACCOUNT_SERIES)
+    assert filled.groupBy("product_region").agg(F.count("*"), F.sum("usage"), F.count_distinct("hour")).count() == 2
+    assert filled.count() == 2016 and filled.where("usage > 0").count() == 672 and filled.distinct().count() == 2016
+    return filled, start
+
+
+def test_level_shifts_shuffle_billed_hours_only(spark):
+    filled, _ = filled_hours(spark)
+    assert shuffles(forecast.level_shifts(filled, ACCOUNT_SERIES)) == 1
