@@ -164,3 +164,8 @@ def filled_hours(spark):
 def test_level_shifts_shuffle_billed_hours_only(spark):
     filled, _ = filled_hours(spark)
     assert shuffles(forecast.level_shifts(filled, ACCOUNT_SERIES)) == 1
+
+
+def test_forecast_errors_shuffle_billed_hours_only(spark):
+    filled, start = filled_hours(spark)
+    assert shuffles(forecast.forecast_errors(filled, start, 1008, ACCOUNT_SERIES)) == 1
