@@ -169,3 +169,8 @@ def test_level_shifts_shuffle_billed_hours_only(spark):
 def test_forecast_errors_shuffle_billed_hours_only(spark):
     filled, start = filled_hours(spark)
     assert shuffles(forecast.forecast_errors(filled, start, 1008, ACCOUNT_SERIES)) == 1
+
+
+def test_account_hours_are_stored_without_their_lines(spark, sf0001):
+    stored = span_series(spark, sf0001).hourly.inputFiles()
+    assert "line_item_resource_id" not in spark.read.parquet(*stored).columns
