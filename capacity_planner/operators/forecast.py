@@ -1,8 +1,8 @@
 """Forecasts and level shifts of hourly capacity series.
 
 The forecast is each hour of the week's mean usage, moved on by the series'
-growth; both come from grouped means -- no series is sorted or collected --
-and are projected over future hours generated per series.  Level shifts compare the mean daily usage of the weeks before and
+growth; both come from grouped means and are projected over future hours
+generated per series.  Level shifts compare the mean daily usage of the weeks before and
 after each day.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.columns import ntz_literal, safe_divide
-from capacity_planner.functions.joins import join_keys
 
 WEEK = 7 * 24
 
@@ -44,14 +43,16 @@ def forecast_hours(
         (F.covar_pop(F.col("usage"), t) * F.count(F.lit(1))).alias("together"),
         (F.var_pop(t) * F.count(F.lit(1))).alias("spread"),
     )
-    growth = slots.groupBy(*keys).agg(
-        F.coalesce(safe_divide(F.sum("together"), F.sum("spread")), F.lit(0.0)).alias("growth"), F.avg("level").alias("mean")
-    )
+    known = F.map_from_entries(F.collect_list(F.struct("how", F.struct("level", "middle"))))
+    growth = F.coalesce(safe_divide(F.sum("together"), F.sum("spread")), F.lit(0.0))
+    series = slots.groupBy(*keys).agg(growth.alias("growth"), F.avg("level").alias("mean"), known.alias("known"))
+    # a series' 168 slots stay in its row, so that future hours need no join
+    slot = F.transform(F.sequence(F.lit(0), F.lit(WEEK - 1)), lambda how: F.try_element_at("known", how))
     start = ntz_literal(horizon_start)
     last = ntz_literal(horizon_start + dt.timedelta(hours=horizon_hours - 1))
-    future = growth.select("*", F.explode(F.sequence(start, last, hour_step())).alias("hour")).withColumn("how", _how())
-    projected = join_keys(future, slots.select(*keys, "how", "level", "middle"), [*keys, "how"], "left")
-    value = F.coalesce(F.col("level") + F.col("growth") * (t - F.col("middle")), F.col("mean"))
+    future = series.withColumn("slot", slot).select("*", F.explode(F.sequence(start, last, hour_step())).alias("hour"))
+    projected = future.withColumn("slot", F.get("slot", _how()))
+    value = F.coalesce(F.col("slot.level") + F.col("growth") * (t - F.col("slot.middle")), F.col("mean"))
     return projected.select(*keys, "hour", F.greatest(value, F.lit(0.0)).alias("usage"))
 
 

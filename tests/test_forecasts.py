@@ -174,3 +174,9 @@ def test_forecast_errors_shuffle_billed_hours_only(spark):
 def test_account_hours_are_stored_without_their_lines(spark, sf0001):
     stored = span_series(spark, sf0001).hourly.inputFiles()
     assert "line_item_resource_id" not in spark.read.parquet(*stored).columns
+
+
+def test_future_hours_need_no_shuffle(spark):
+    filled, start = filled_hours(spark)
+    future = forecast.forecast_hours(filled, start, start + dt.timedelta(days=42), 720, ACCOUNT_SERIES)
+    assert shuffles(future) == 1 and future.count() == 1440
