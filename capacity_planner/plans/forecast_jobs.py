@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from capacity_planner.functions.joins import join_keys
 from capacity_planner.operators.forecast import forecast_errors, forecast_hours, level_shifts
 from capacity_planner.operators.series import SERIES, with_window
-from capacity_planner.operators.sizing import breakeven_levels as size_rows
-from capacity_planner.operators.sizing import rank_hours
+from capacity_planner.operators.sizing import blocks, level_from_ranked
 from capacity_planner.operators.sizing import series_offers as attach_offers
 from capacity_planner.params import PlanParams, STANDARD_PLAN
 from capacity_planner.plans import inputs
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES, history_series
-from capacity_planner.sources.tables import materialize
 
 HORIZON_DAYS = 30
 
@@ -24,7 +22,7 @@ HORIZON_DAYS = 30
 def _forecast(spark: SparkSession, tables_dir: str):
     s = history_series(spark, tables_dir)
     horizon_start = s.params.end_ts
-    projected = forecast_hours(materialize(s.filled, "span-hours"), s.params.start_ts, horizon_start, HORIZON_DAYS * 24, ACCOUNT_SERIES)
+    projected = forecast_hours(s.filled, s.params.start_ts, horizon_start, HORIZON_DAYS * 24, ACCOUNT_SERIES)
     return s, projected, horizon_start
 
 
@@ -44,9 +42,11 @@ def forecast_based_recommendation(spark: SparkSession, tables_dir: str) -> DataF
         end=horizon_start.date() + dt.timedelta(days=HORIZON_DAYS),
         block_size=STANDARD_PLAN.block_size,
     )
-    totals = projected.groupBy(*ACCOUNT_SERIES).agg(F.sum("usage").alias("forecast_total"))
+    ranked = F.sort_array(F.collect_list("usage"), asc=False).alias("ranked")
+    totals = projected.groupBy(*ACCOUNT_SERIES).agg(F.sum("usage").alias("forecast_total"), ranked)
     summary = join_keys(with_window(s.summary.select(*ACCOUNT_SERIES, "sku"), horizon), totals, ACCOUNT_SERIES)
-    sized = size_rows(attach_offers(summary, inputs.offers(spark, tables_dir), ACCOUNT_SERIES), rank_hours(projected, ACCOUNT_SERIES), ACCOUNT_SERIES)
+    offered = attach_offers(summary, inputs.offers(spark, tables_dir), ACCOUNT_SERIES)
+    sized = offered.withColumn("level", level_from_ranked()).withColumn("blocks", blocks(F.col("level"), F.col("block_size")))
     return sized.select(
         F.col("line_item_usage_account_id").alias("account_id"),
         *SERIES,

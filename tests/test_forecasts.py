@@ -180,3 +180,8 @@ def test_future_hours_need_no_shuffle(spark):
     filled, start = filled_hours(spark)
     future = forecast.forecast_hours(filled, start, start + dt.timedelta(days=42), 720, ACCOUNT_SERIES)
     assert shuffles(future) == 1 and future.count() == 1440
+
+
+def test_forecast_hours_are_ranked_within_their_series(spark, sf0001):
+    sized = forecast_jobs.forecast_based_recommendation(spark, sf0001)
+    assert "Window" not in sized._jdf.queryExecution().executedPlan().toString()
