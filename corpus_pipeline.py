@@ -31,9 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with masks in place of the secrets found in them and their lengths set anew."""
-    masked = secrets.redacted(F.col("text"))
-    length = F.when(masked != F.col("text"), F.char_length(masked)).otherwise(F.col("n_chars"))
-    return docs.withColumns({"text": masked, "n_chars": length.cast(docs.schema["n_chars"].dataType)})
+    whole = docs.select("text", "doc_id", "source", F.struct(*docs.columns).alias("doc"))
+    found = secrets.find_secrets(whole, repository="doc_id", owner="source")
+    text = F.col("doc.text")
+    found = found.withColumn("masked", F.when(F.size("found") > 0, secrets.redacted(text)).otherwise(text))
+    length = F.when(F.col("masked") != text, F.char_length("masked")).otherwise(F.col("doc.n_chars"))
+    new = {"text": F.col("masked"), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
+    return found.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
