@@ -164,3 +164,16 @@ def test_a_restatement_after_a_restart_moves_its_amount(spark):
     assert got == {
         ("us-west-2", start): (7.0, 1), (None, start): (0.0, 1), ("us-west-2", start + dt.timedelta(hours=3)): (6.0, 1),
     }
+
+
+def test_hourly_stream_keeps_one_state_row_per_line_item(spark):
+    """Made-up lines in two deliveries: only the line items are remembered, not every change to an hour."""
+    start = dt.datetime(2026, 1, 1)
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
+    for i in range(2):
+        rows = [line(n, start, 1.0 + i, delivered=start + dt.timedelta(days=i)) for n in range(20)]
+        lines_df(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"delivery-{i}"))
+    found = jobs.stream_hourly_usage(spark, os.path.join(landing, "*", "*.parquet"), state).collect()
+    assert [(r.usage, r.lines) for r in found] == [(40.0, 20)]
+    stores = [os.path.join(state, x) for x in os.listdir(state) if os.path.isdir(os.path.join(state, x, "state"))]
+    assert sum(spark.read.format("statestore").load(x).count() for x in stores) == 20
