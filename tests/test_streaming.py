@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from capacity_planner.functions.columns import ntz_literal
-from capacity_planner.plans import ingest_jobs, report_jobs
+from capacity_planner.params import STANDARD_PLAN
+from capacity_planner.plans import ingest_jobs, inputs, report_jobs
 from capacity_planner.schemas import USAGE_LINE_COLUMNS
 from capacity_planner.sources.tables import new_version, scratch_path
 from capacity_planner.streaming import jobs
@@ -177,3 +178,14 @@ def test_hourly_stream_keeps_one_state_row_per_line_item(spark):
     assert [(r.usage, r.lines) for r in found] == [(40.0, 20)]
     stores = [os.path.join(state, x) for x in os.listdir(state) if os.path.isdir(os.path.join(state, x, "state"))]
     assert sum(spark.read.format("statestore").load(x).count() for x in stores) == 20
+
+
+def test_recommendation_stream_remembers_only_versions_of_other_lines(spark, tables):
+    """Made-up lines of the sized account and of another one."""
+    start = dt.datetime(2026, 1, 1)
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
+    rows = [line(1, start, 5.0, account=STANDARD_PLAN.account_id, resource="own"), line(2, start, 7.0, resource="foreign")]
+    lines_df(spark, rows).coalesce(1).write.parquet(os.path.join(landing, "delivery-0"))
+    jobs.stream_recommendation_refresh(spark, os.path.join(landing, "*", "*.parquet"), state, inputs.offers(spark, tables))
+    known = str(spark.read.format("statestore").load(os.path.join(state, "checkpoint")).collect())
+    assert "own" in known and "foreign" not in known
