@@ -19,6 +19,7 @@ from capacity_planner.sources.tables import newest_version, read_table, scratch_
 from capacity_planner.sources.usage_report import read_usage_report
 
 MONTH_PARTITION = "usage_month"
+CLEAN_PARTITION = "clean"
 
 
 def curate(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
@@ -69,38 +70,30 @@ def read_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_usage_report(spark, table_path(tables_dir, "usage_lines"))
 
 
-def publish_checked_lines(current: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean current lines for downstream jobs and the quarantined ones with their reason.
+def publish_checked_lines(current: DataFrame, path: str) -> DataFrame:
+    """Store current lines at a new ``path``: clean ones for downstream jobs, quarantined ones with their reason.
 
-    Both outputs come from one pass: every current line gets its first
-    failed check (or none), and the split is written partitioned by usage
-    month.  Returns the quarantined rows as stored.
+    Every line gets its first failed check (or none) and is written once,
+    into the part of the table for clean or for quarantined lines, by usage
+    month.  Returns the whole stored table; a reader of one part opens no file of the other.
     """
-    checked = current.withColumn("reason", line_ops.line_quality_reason()).withColumn(
-        MONTH_PARTITION, month_of("line_item_usage_start_date")
+    reason = line_ops.line_quality_reason()
+    checked = current.withColumns(
+        {"reason": reason, CLEAN_PARTITION: reason.isNull(), MONTH_PARTITION: month_of("line_item_usage_start_date")}
     )
-    spark = current.sparkSession
-    staged = scratch_path(spark, "checked-lines")
-    checked.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    rows.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
-        MONTH_PARTITION
-    ).parquet(clean_path)
-    rows.where(F.col("reason").isNotNull()).select("line_item_id", "line_item_usage_account_id", "reason").write.mode(
-        "errorifexists"
-    ).parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    checked.write.mode("errorifexists").partitionBy(CLEAN_PARTITION, MONTH_PARTITION).parquet(path)
+    return current.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def quarantine_usage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current line items a capacity analysis must not trust, with the first failed check.
 
-    Clean lines are written for downstream jobs and the quarantined ones
+    Clean lines are stored for downstream jobs and the quarantined ones
     next to them; the quarantined rows are returned.
     """
     current = line_ops.current_lines(inputs.usage_lines(spark, tables_dir))
-    root = scratch_path(spark, "line-checks")
-    return publish_checked_lines(current, f"{root}/clean", f"{root}/quarantine")
+    stored = publish_checked_lines(current, scratch_path(spark, "line-checks"))
+    return stored.where(~F.col(CLEAN_PARTITION)).select("line_item_id", "line_item_usage_account_id", "reason")
 
 
 def duplicate_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,3 +189,13 @@ def test_recommendation_stream_remembers_only_versions_of_other_lines(spark, tab
     jobs.stream_recommendation_refresh(spark, os.path.join(landing, "*", "*.parquet"), state, inputs.offers(spark, tables))
     known = str(spark.read.format("statestore").load(os.path.join(state, "checkpoint")).collect())
     assert "own" in known and "foreign" not in known
+
+
+def test_checked_lines_are_stored_once(spark):
+    """Made-up lines, one of them without an amount."""
+    start = dt.datetime(2026, 1, 1)
+    path = scratch_path(spark, "checked")
+    lines = lines_df(spark, [line(1, start, 5.0, resource="table"), line(2, start, None, resource="table")])
+    stored = report_jobs.publish_checked_lines(lines, path)
+    assert sorted((r.line_item_id, r.clean, r.reason) for r in stored.collect()) == [(1, True, None), (2, False, "null_amount")]
+    assert set(lines.columns) <= set(stored.columns)
