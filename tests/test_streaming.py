@@ -191,6 +191,22 @@ def test_recommendation_stream_remembers_only_versions_of_other_lines(spark, tab
     assert "own" in known and "foreign" not in known
 
 
+def test_current_lines_stream_merges_restatements_without_state(spark):
+    """Made-up lines: one is restated, one arrives again in a later delivery."""
+    start = dt.datetime(2026, 1, 1)
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
+    deliveries = [
+        [line(1, start, 5.0), line(1, start, 5.0), line(2, start, 7.0)],
+        [line(1, start, 6.0, delivered=start + dt.timedelta(days=1)), line(2, start, 7.0)],
+        [line(1, start, 5.0)],
+    ]
+    for i, rows in enumerate(deliveries):
+        lines_df(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"delivery-{i}"))
+        found = jobs.stream_current_line_items(spark, os.path.join(landing, "*", "*.parquet"), state)
+    assert sorted((r.line_item_id, r.line_item_usage_amount) for r in found.collect()) == [(1, 6.0), (2, 7.0)]
+    assert not os.path.exists(os.path.join(state, "checkpoint", "state"))
+
+
 def test_checked_lines_are_stored_once(spark):
     """Made-up lines, one of them without an amount."""
     start = dt.datetime(2026, 1, 1)
