@@ -191,6 +191,19 @@ def test_recommendation_stream_remembers_only_versions_of_other_lines(spark, tab
     assert "own" in known and "foreign" not in known
 
 
+def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark):
+    """Made-up lines in one delivery."""
+    start = dt.datetime(2026, 1, 1)
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
+    lines_df(spark, [line(n, start, 1.0) for n in range(3)]).coalesce(1).write.parquet(os.path.join(landing, "delivery-0"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    jobs.stream_hourly_usage(spark, os.path.join(landing, "*", "*.parquet"), state)
+    progress = spark.read.text(os.path.join(state, "checkpoint", "offsets")).collect()
+    assert any("RocksDBStateStoreProvider" in r.value for r in progress)
+    assert spark.conf.get(provider) == before
+
+
 def test_current_lines_stream_merges_restatements_without_state(spark):
     """Made-up lines: one is restated, one arrives again in a later delivery."""
     start = dt.datetime(2026, 1, 1)
