@@ -8,9 +8,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from capacity_planner.functions import joins
+from capacity_planner.operators import lines, series
 from capacity_planner.params import STANDARD_PLAN, PlanParams
 from capacity_planner.plans import inputs, report_jobs, sizing_jobs
 from capacity_planner.plans.sizing_jobs import recommend_for_account
+from tests.builders import line, lines_df
 from tests.conftest import data_dir
 
 KEY = ["UsageRegion", "UsageType", "LeaseTerm", "PurchaseOption"]
@@ -109,3 +112,23 @@ def test_best_reservation_is_the_largest_saving(spark, tables):
     assert got.keys() == best.keys()
     for k in best:
         assert math.isclose(got[k], best[k], rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_long_reports_are_dealt_over_more_tasks(spark, monkeypatch):
+    """Made-up lines, each restated once: tasks rank a bounded number of versions."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [line(n, start, 1.0 + i, delivered=start + dt.timedelta(days=i)) for n in range(100) for i in range(2)]
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    for where in (None, F.col("line_item_usage_amount") > 0):
+        current = lines.current_lines(lines_df(spark, rows), where)
+        assert ", 100), REPARTITION_BY_NUM" in current._jdf.queryExecution().executedPlan().toString()
+        assert current.count() == 100 and current.agg(F.sum("line_item_usage_amount")).first()[0] == 200.0
+
+
+def test_hourly_usage_keeps_sums_in_a_hash_table(spark):
+    """Made-up lines of one hour under two SKUs."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [line(1, start, 1.0, sku="A"), line(2, start, 2.0, sku="B"), line(3, start, None, sku=None)]
+    hourly = series.hourly_usage(lines_df(spark, rows).withColumn("hour", F.col("line_item_usage_start_date")))
+    assert "HashAggregate(keys=[product_region" in hourly._jdf.queryExecution().executedPlan().toString()
+    assert [(r.usage, r.lines, r.sku, r.latest) for r in hourly.collect()] == [(3.0, 3, "B", start)]
