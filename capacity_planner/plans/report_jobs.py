@@ -160,40 +160,34 @@ def usage_type_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_lifespans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """When each key-value table first and last appears in the bill, and its billed hours."""
+    """When each key-value table first and last appears in the bill, and its billed hours.
+
+    Lines are first reduced to one row per table, day, account and usage type, whose billed hours are
+    the bits of a number: a hash table of numbers, where texts or lists would have all lines sorted.
+    """
     usage = inputs.usage_lines(spark, tables_dir)
     current = line_ops.current_lines(
         usage, (F.col("product_servicecode") == "KeyValueDB") & F.col("line_item_resource_id").isNotNull()
     )
-    hours = current.select(
-        "line_item_resource_id",
-        "line_item_usage_account_id",
-        "product_usagetype",
-        hour_of("line_item_usage_start_date").alias("hour"),
-    )
-    per_hour = hours.groupBy("line_item_resource_id", "hour").agg(
-        F.max("line_item_usage_account_id").alias("__acct")
-    )
-    spans = per_hour.groupBy("line_item_resource_id").agg(
-        F.max("__acct").alias("account_id"),
-        F.min("hour").alias("first_hour"),
-        F.max("hour").alias("last_hour"),
-        F.count(F.lit(1)).alias("billed_hours"),
-    )
-    types = (
-        hours.where(F.col("product_usagetype").isNotNull())
-        .select("line_item_resource_id", "product_usagetype")
-        .distinct()
-        .groupBy("line_item_resource_id")
-        .agg(F.sort_array(F.collect_list("product_usagetype")).alias("usage_types"))
+    hours = current.withColumn("hour", hour_of("line_item_usage_start_date"))
+    span = [F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour")]
+    by_type = hours.groupBy(
+        "line_item_resource_id", F.to_date("hour").alias("day"), "line_item_usage_account_id", "product_usagetype"
+    ).agg(*span, F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour("hour"))).alias("billed"))
+    by_day = by_type.groupBy("line_item_resource_id", "day").agg(
+        F.max("line_item_usage_account_id").alias("account_id"),
+        F.min("first_hour").alias("first_hour"),
+        F.max("last_hour").alias("last_hour"),
+        # lines without a start share one hour
+        F.coalesce(F.bit_count(F.bit_or("billed")), F.lit(1)).alias("hours"),
+        F.collect_set("product_usagetype").alias("types"),
     )
-    return spans.join(types, "line_item_resource_id", "left").select(
-        "line_item_resource_id",
-        "account_id",
-        "first_hour",
-        "last_hour",
-        "billed_hours",
-        F.coalesce(F.col("usage_types"), F.array().cast("array<string>")).alias("usage_types"),
+    return by_day.groupBy("line_item_resource_id").agg(
+        F.max("account_id").alias("account_id"),
+        F.min("first_hour").alias("first_hour"),
+        F.max("last_hour").alias("last_hour"),
+        F.sum("hours").alias("billed_hours"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("usage_types"),
     )
 
 

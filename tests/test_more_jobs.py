@@ -184,3 +184,8 @@ def test_current_table_versions_and_rerun(spark, tables):
     merged = report_jobs.curate(report_jobs.read_current_table(spark, path), usage)
     report_jobs.write_current_table(merged, path)
     assert Counter(map(tuple, report_jobs.read_current_table(spark, path).collect())) == first
+
+
+def test_table_lifespans_read_the_report_once(spark, sf0001):
+    plan = report_jobs.table_lifespans(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
