@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from capacity_planner.functions import joins
 from capacity_planner.operators import forecast
 from capacity_planner.operators.forecast import forecast_errors
 from capacity_planner.operators.series import zero_fill
@@ -185,3 +186,9 @@ def test_future_hours_need_no_shuffle(spark):
 def test_forecast_hours_are_ranked_within_their_series(spark, sf0001):
     sized = forecast_jobs.forecast_based_recommendation(spark, sf0001)
     assert "Window" not in sized._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_histories_are_dealt_over_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    plan = history_series(spark, sf0001).filled._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and plan.count("Exchange") == 1
