@@ -9,7 +9,7 @@ import pytest
 from capacity_planner.operators.sizing import AS_WRITTEN, DOCUMENTED, breakeven_levels, load_duration_curve, rank_hours
 from capacity_planner.params import PlanParams
 from capacity_planner.plans.sizing_jobs import recommend_for_account
-from capacity_planner.operators import pricing
+from capacity_planner.operators import pricing, sizing
 from capacity_planner.sources.regions import region_table
 from tests.builders import ACCOUNT, hours, line, lines_df, offer_rates, rates_df
 
@@ -150,3 +150,17 @@ def test_hour_truncation_keeps_sub_hour_items_in_their_hour(spark, offers):
     rows = [line(1, T0 + dt.timedelta(minutes=0), 30.0), line(2, T0 + dt.timedelta(minutes=37), 12.0)]
     (rec,) = recommend(spark, rows, offers)
     assert rec.UsagePerHour[T0] == 42.0
+
+
+def test_profiles_from_days_equal_those_from_hours(spark):
+    """Made-up usage over three days; a join with many windows repeats one row per day."""
+    start = dt.datetime(2026, 1, 1)
+    rows = [("us", "W", start + dt.timedelta(hours=h), float(h), "S", start) for h in range(0, 60, 2)]
+    hourly = spark.createDataFrame(
+        rows, "product_region string, product_usagetype string, hour timestamp_ntz, usage double, sku string, latest timestamp_ntz"
+    )
+    days = sizing.hours_by_day(hourly, sizing.SERIES)
+    assert days.count() == 3
+    params = PlanParams(start=start.date(), end=start.date() + dt.timedelta(days=3))
+    found = [sizing.series_profiles(table, params=params).collect() for table in (hourly, days.drop("__day"))]
+    assert found[0] == found[1] and found[0][0].total_usage == sum(range(0, 60, 2))
