@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from capacity_planner.functions.columns import hour_of
 from capacity_planner.operators.pricing import format_price_list
 from capacity_planner.operators.series import capacity_predicate, hourly_usage
-from capacity_planner.operators.sizing import offers_in_use
+from capacity_planner.operators.sizing import hours_by_day, offers_in_use
 from capacity_planner.operators.validation import rejected_rate_rows, usable_rate_rows, validate_requests
 from capacity_planner.plans.report_jobs import curate, read_current_table, write_current_table
 from capacity_planner.plans.series_sets import ACCOUNT_SERIES
@@ -86,9 +86,9 @@ def size_requests(spark: SparkSession, requests: DataFrame, tables: PlanningTabl
     lines = read_current_table(spark, tables.lines, months).where(capacity_predicate())
     asked = windows.select(F.col("account_id").alias("line_item_usage_account_id")).distinct()
     lines = lines.withColumn("hour", hour_of("line_item_usage_start_date")).join(asked, "line_item_usage_account_id", "left_semi")
-    hours = hourly_usage(lines, ACCOUNT_SERIES).withColumn("__day", F.to_date("hour"))
-    hours = hours.join(request_days(windows), ["line_item_usage_account_id", "__day"])
-    hourly = materialize(hours.select(*REQUEST_SERIES, "hour", "usage", "sku", "latest"), "request-hours")
+    on = ["line_item_usage_account_id", "__day"]
+    days = hours_by_day(hourly_usage(lines, ACCOUNT_SERIES), ACCOUNT_SERIES)
+    hourly = materialize(days.join(request_days(windows), on).drop(*on), "request-days")
     sized = sized_windows(hourly, windows, offers_in_use(hourly, current_offers(spark, tables.offers)), REQUEST_SERIES)
     offered = [F.col(f"o_{c}").alias(c) for c in ("leaseterm", "purchaseoption", "breakevenpercentage", "percentsavings")]
     advice = sized.select(*REQUEST_SERIES, "sku", *offered, "total_usage", "blocks")

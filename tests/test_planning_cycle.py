@@ -127,3 +127,19 @@ def test_dense_levels_of_a_huge_hour_are_made_in_ranges(spark, monkeypatch):
         for level in range(int(min(own) // 1), int(max(own) // 1) + 1):
             want[k, level, sum(u >= level for u in own)] += 1
     assert Counter(map(tuple, found)) == want
+
+
+def test_requests_meet_days_rather_than_hours(spark, monkeypatch):
+    tables, stored = data_dir("sf0.01"), {}
+
+    def kept(df, purpose):
+        stored[purpose] = materialize(df, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(planning_cycle, "materialize", kept)
+    under = PlanningTables.under(scratch_path(spark, "cycle"))
+    write_current_table(curate(None, inputs.usage_lines(spark, tables)), under.lines)
+    load_edition(inputs.offers(spark, tables), under.offers)
+    planning_cycle.size_requests(spark, read_table(spark, tables, "plan_requests"), under)
+    days = stored["request-days"]
+    assert 0 < days.count() < days.agg(F.sum("busy_hours")).first()[0]
