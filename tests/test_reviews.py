@@ -96,3 +96,12 @@ def test_an_empty_version_replaces_the_result_before(spark):
     for rows in (3, 0):
         write_version(spark.range(rows), path)
         assert spark.read.parquet(newest_version(spark, path)).count() == rows
+
+
+def test_replay_joins_requests_with_days(spark):
+    """Made-up usage of one day, half of it restated later."""
+    usage = steady(0, JANUARY, 24, 300.0, delivered=dt.datetime(2024, 1, 3))
+    usage += steady(0, JANUARY, 12, 700.0, delivered=dt.datetime(2024, 1, 20))
+    accounts = spark.createDataFrame([(ACCOUNT,)], "line_item_usage_account_id string")
+    (day,) = review_jobs._dated_days(lines_df(spark, usage), accounts).collect()
+    assert len(day.parts) == 36 and sum(p.usage for p in day.parts if p.until is None) == 12 * 1000.0
