@@ -189,6 +189,7 @@ def test_recommendation_stream_remembers_only_versions_of_other_lines(spark, tab
     jobs.stream_recommendation_refresh(spark, os.path.join(landing, "*", "*.parquet"), state, inputs.offers(spark, tables))
     known = str(spark.read.format("statestore").load(os.path.join(state, "checkpoint")).collect())
     assert "own" in known and "foreign" not in known
+    assert known.count("rest=None") == 1
 
 
 def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark):
