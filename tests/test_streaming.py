@@ -192,6 +192,17 @@ def test_recommendation_stream_remembers_only_versions_of_other_lines(spark, tab
     assert known.count("rest=None") == 1
 
 
+def test_hourly_stream_remembers_only_ranks_of_other_lines(spark):
+    """Made-up lines: one of capacity, one of another service."""
+    start = dt.datetime(2026, 1, 1)
+    landing, state = scratch_path(spark, "landing"), scratch_path(spark, "state")
+    rows = [line(1, start, 5.0), line(2, start, 7.0, service="Other", region="foreign")]
+    lines_df(spark, rows).coalesce(1).write.parquet(os.path.join(landing, "delivery-0"))
+    found = jobs.stream_hourly_usage(spark, os.path.join(landing, "*", "*.parquet"), state).collect()
+    known = str(spark.read.format("statestore").load(os.path.join(state, "checkpoint")).collect())
+    assert [r.usage for r in found] == [5.0] and "us-west-2" in known and "foreign" not in known
+
+
 def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark):
     """Made-up lines in one delivery."""
     start = dt.datetime(2026, 1, 1)
