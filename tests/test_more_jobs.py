@@ -186,6 +186,7 @@ def test_current_table_versions_and_rerun(spark, tables):
     assert Counter(map(tuple, report_jobs.read_current_table(spark, path).collect())) == first
 
 
-def test_table_lifespans_read_the_report_once(spark, sf0001):
+def test_table_lifespans_rank_the_report_once(spark, sf0001):
+    """One scan for the tables' lines, one for the versions of others."""
     plan = report_jobs.table_lifespans(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    assert plan.count("FileScan parquet") == 2 and plan.count("Window ") == 1 and "Join" not in plan
